@@ -82,3 +82,211 @@ def country_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 def payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean ticket and share of tickets per payment method."""
     return sales.payment_mix(Tables(spark, base_dir).transactions)
+
+
+# ------------------------------------------------------------------ profiling
+
+from shelfscope.operators import profile, quality  # noqa: E402
+from shelfscope.session import run_dir  # noqa: E402
+
+
+def profile_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, type and non-null count of every column of the tickets table."""
+    return profile.profile_schema(Tables(spark, base_dir).transactions)
+
+
+def profile_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Descriptive statistics of ticket amounts, line quantities and line prices."""
+    t = Tables(spark, base_dir)
+    return profile.profile_numeric(
+        {
+            "transactions": (t.transactions, ["total_amount"]),
+            "transaction_items": (t.transaction_items, ["quantity", "unit_price"]),
+        }
+    )
+
+
+def profile_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct values and most frequent value of the main text columns."""
+    t = Tables(spark, base_dir)
+    return profile.profile_categorical(
+        {
+            "transactions": (t.transactions, ["store_id", "payment_method", "status"]),
+            "stores": (t.stores, ["country", "format", "region"]),
+            "products": (t.products, ["category", "brand", "vendor_id"]),
+        }
+    )
+
+
+def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequencies of payment method, status, store format and country, and vendor tier."""
+    t = Tables(spark, base_dir)
+    return profile.value_counts(
+        {
+            "transactions": (t.transactions, ["payment_method", "status"]),
+            "stores": (t.stores, ["format", "country"]),
+            "vendor_master": (t.vendors, ["tier"]),
+        }
+    )
+
+
+def completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values (NULL or blank) per column of tickets and lines."""
+    t = Tables(spark, base_dir)
+    return profile.completeness({"transactions": t.transactions, "transaction_items": t.transaction_items})
+
+
+# -------------------------------------------------------------------- quality
+
+
+def loyalty_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets whose card flag and customer id disagree."""
+    return quality.loyalty_consistency(Tables(spark, base_dir).transactions)
+
+
+def loyalty_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets by card flag and presence of a customer id."""
+    return quality.loyalty_crosstab(Tables(spark, base_dir).transactions)
+
+
+def loyalty_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets by payment method and card flag."""
+    return quality.loyalty_by_payment(Tables(spark, base_dir).transactions)
+
+
+def reconcile_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header amount against line subtotal per ticket."""
+    t = Tables(spark, base_dir)
+    return quality.reconcile_totals(t.transactions, t.transaction_items)
+
+
+def mismatch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header-versus-lines mismatches per status and overall."""
+    t = Tables(spark, base_dir)
+    return quality.mismatch_summary(quality.reconcile_totals(t.transactions, t.transaction_items))
+
+
+def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Surplus rows of the primary keys and of the (ticket, item) pair."""
+    t = Tables(spark, base_dir)
+    return quality.duplicate_keys(t.transactions, t.transaction_items)
+
+
+def duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines whose (ticket, item) pair repeats."""
+    return quality.duplicate_lines(Tables(spark, base_dir).transaction_items)
+
+
+def duplicate_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge-or-keep decision for repeated lines."""
+    return quality.duplicate_diagnosis(Tables(spark, base_dir).transaction_items)
+
+
+def collapse_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated lines merged by ticket, item, price and promo flag."""
+    return quality.collapse_duplicate_lines(Tables(spark, base_dir).transaction_items)
+
+
+def amount_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zero and negative ticket totals."""
+    return quality.amount_validity(Tables(spark, base_dir).transactions)
+
+
+def line_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid line prices and quantities and non-positive costs."""
+    t = Tables(spark, base_dir)
+    return quality.line_validity(t.transaction_items, t.products)
+
+
+def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Foreign-key values without a parent row."""
+    t = Tables(spark, base_dir)
+    return quality.orphan_keys(t.transactions, t.transaction_items, t.products, t.vendors, t.stores, t.promotions)
+
+
+def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue items never sold."""
+    t = Tables(spark, base_dir)
+    return quality.unsold_products(t.products, t.transaction_items)
+
+
+def daily_store_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed tickets per store-day with the data set's span."""
+    return quality.daily_store_activity(Tables(spark, base_dir).transactions)
+
+
+def activity_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of days with completed sales per store."""
+    return quality.activity_coverage(Tables(spark, base_dir).transactions)
+
+
+def max_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest run of days without completed sales per store."""
+    return quality.store_max_gap(Tables(spark, base_dir).transactions)
+
+
+def gap_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores classed by their longest sales gap."""
+    t = Tables(spark, base_dir)
+    return quality.gap_alerts(t.transactions, t.stores)
+
+
+def weekly_store_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly completed tickets of the 20 most active stores, zero-filled."""
+    return quality.weekly_store_activity(Tables(spark, base_dir).transactions)
+
+
+def pre_opening_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets dated before their store opened."""
+    t = Tables(spark, base_dir)
+    return quality.pre_opening_sales(t.transactions, t.stores)
+
+
+def new_stores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores opened after the first sale in the data."""
+    t = Tables(spark, base_dir)
+    return quality.new_stores(t.transactions, t.stores)
+
+
+def experiment_design(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores and dates per experiment arm."""
+    return quality.experiment_design(Tables(spark, base_dir).promotions)
+
+
+def double_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assignment rows of stores in two arms of one experiment."""
+    return quality.double_assignment(Tables(spark, base_dir).promotions)
+
+
+def assignment_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overlapping assignment rows of one store."""
+    return quality.assignment_overlaps(Tables(spark, base_dir).promotions)
+
+
+def pretest_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean store GMV and tickets per arm before each experiment."""
+    t = Tables(spark, base_dir)
+    return quality.pretest_totals(t.transactions, t.promotions)
+
+
+def ticket_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality rules broken by each ticket."""
+    t = Tables(spark, base_dir)
+    return quality.ticket_quality_flags(t.transactions, t.stores)
+
+
+def line_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality rules broken by each line."""
+    t = Tables(spark, base_dir)
+    return quality.line_quality_flags(t.transaction_items, t.products)
+
+
+def quality_audit_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole audit, write the findings table and return it."""
+    t = Tables(spark, base_dir)
+    findings = quality.quality_audit_findings(
+        t.transactions, t.transaction_items, t.stores, t.products, t.vendors, t.promotions
+    )
+    path = run_dir(spark, "quality_audit_findings")
+    findings.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
