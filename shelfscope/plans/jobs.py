@@ -290,3 +290,127 @@ def quality_audit_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     path = run_dir(spark, "quality_audit_findings")
     findings.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------- cohorts and merchandise
+
+from shelfscope.operators import availability, cohorts, merchandise  # noqa: E402
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loyal retention and ticket by cohort at offsets 0, 1, 2, 3 and 6."""
+    return cohorts.cohort_retention(Tables(spark, base_dir).transactions)
+
+
+def cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active loyal customers per cohort and month offset."""
+    return cohorts.cohort_activity(Tables(spark, base_dir).transactions)
+
+
+def retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort retention in wide form, offsets 0 to 6."""
+    return cohorts.retention_matrix(cohorts.cohort_activity(Tables(spark, base_dir).transactions))
+
+
+def retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average retention per month offset."""
+    return cohorts.retention_curve(cohorts.cohort_activity(Tables(spark, base_dir).transactions))
+
+
+def cohort_ticket(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean loyal ticket per cohort and offset."""
+    return cohorts.cohort_ticket(Tables(spark, base_dir).transactions)
+
+
+def ticket_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average loyal ticket per offset and its change from the first month."""
+    return cohorts.ticket_trend(cohorts.cohort_ticket(Tables(spark, base_dir).transactions))
+
+
+def customer_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct loyal customers per store and month."""
+    return cohorts.customer_reach_approx(Tables(spark, base_dir).transactions)
+
+
+def ticket_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate ticket quantiles per format and month."""
+    t = Tables(spark, base_dir)
+    return merchandise.ticket_quantiles_approx(t.transactions, t.stores)
+
+
+def vendor_category_gmroi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Margin, GMROI and risk band per vendor and category."""
+    t = Tables(spark, base_dir)
+    return merchandise.vendor_category_gmroi(t.transaction_items, t.transactions, t.products, t.vendors)
+
+
+def promo_basket_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Basket value and units with and without promotion per category."""
+    t = Tables(spark, base_dir)
+    return merchandise.promo_basket_uplift(t.transaction_items, t.transactions, t.products)
+
+
+def category_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category revenue Pareto."""
+    t = Tables(spark, base_dir)
+    return merchandise.category_pareto(t.transaction_items, t.transactions, t.products)
+
+
+def category_pareto_by_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category revenue Pareto within each format."""
+    t = Tables(spark, base_dir)
+    return merchandise.category_pareto_by_format(t.transaction_items, t.transactions, t.products, t.stores)
+
+
+def category_traffic_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of lines against share of revenue per category."""
+    t = Tables(spark, base_dir)
+    return merchandise.category_traffic_mix(t.transaction_items, t.transactions, t.products)
+
+
+def stockout_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of days without sales per store and item, with lost GMV."""
+    t = Tables(spark, base_dir)
+    return availability.stockout_events(t.transaction_items, t.transactions, t.stores, t.products, t.vendors)
+
+
+def dense_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap-free daily revenue per store-item pair."""
+    t = Tables(spark, base_dir)
+    return availability.dense_daily_sales(t.transaction_items, t.transactions)
+
+
+def _coverage(t: Tables) -> DataFrame:
+    return availability.item_coverage(t.transaction_items, t.transactions, t.stores, t.products, t.vendors)
+
+
+def item_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale-day coverage per store and item."""
+    return _coverage(Tables(spark, base_dir))
+
+
+def low_coverage_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-item pairs selling on under half their active days."""
+    return availability.low_coverage_pairs(_coverage(Tables(spark, base_dir)))
+
+
+def gmv_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lost GMV of low-coverage pairs per category."""
+    return availability.gmv_at_risk(availability.low_coverage_pairs(_coverage(Tables(spark, base_dir))))
+
+
+def coverage_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histogram of store-item coverage."""
+    return availability.coverage_histogram(_coverage(Tables(spark, base_dir)))
+
+
+def stockout_cause(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items with low coverage in some stores, classed supply or demand."""
+    t = Tables(spark, base_dir)
+    return availability.stockout_cause(_coverage(t), t.products, t.vendors)
+
+
+def top_supply_problems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten supply-class items with the most affected stores."""
+    t = Tables(spark, base_dir)
+    return availability.top_supply_problems(availability.stockout_cause(_coverage(t), t.products, t.vendors))
