@@ -414,3 +414,99 @@ def top_supply_problems(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten supply-class items with the most affected stores."""
     t = Tables(spark, base_dir)
     return availability.top_supply_problems(availability.stockout_cause(_coverage(t), t.products, t.vendors))
+
+
+# ---------------------------------------------------------------- experiments
+
+from shelfscope.operators import experiments  # noqa: E402
+
+
+def _arms(t: Tables) -> DataFrame:
+    return experiments.clean_arms(t.promotions, t.stores)
+
+
+def _panel(t: Tables) -> DataFrame:
+    return experiments.store_week_panel(t.transactions, _arms(t))
+
+
+def clean_arms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-to-arm table without doubly assigned or unknown stores."""
+    return _arms(Tables(spark, base_dir))
+
+
+def covariate_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Format mix and floor area per experiment arm."""
+    t = Tables(spark, base_dir)
+    return experiments.covariate_balance(_arms(t), t.stores)
+
+
+def store_week_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-week GMV during each experiment."""
+    return _panel(Tables(spark, base_dir))
+
+
+def ab_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch test on store-week GMV."""
+    return experiments.ab_effect(_panel(Tables(spark, base_dir)))
+
+
+def ab_effect_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch test on one mean weekly GMV per store."""
+    return experiments.ab_effect_by_store(_panel(Tables(spark, base_dir)))
+
+
+def pretest_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch test on the six weeks before each experiment."""
+    t = Tables(spark, base_dir)
+    return experiments.pretest_balance(experiments.pretest_panel(t.transactions, _arms(t)))
+
+
+def ab_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Achieved power and stores needed."""
+    return experiments.ab_power(experiments.ab_effect_by_store(_panel(Tables(spark, base_dir))))
+
+
+def arm_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of store-week GMV per arm."""
+    return experiments.arm_distribution(_panel(Tables(spark, base_dir)))
+
+
+def arm_weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean store GMV per week and arm."""
+    return experiments.arm_weekly_trend(_panel(Tables(spark, base_dir)))
+
+
+def effect_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticket size against ticket count as driver of the effect."""
+    return experiments.effect_decomposition(_panel(Tables(spark, base_dir)))
+
+
+def ab_decision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict per experiment from the store-level test."""
+    return experiments.ab_decision(experiments.ab_effect_by_store(_panel(Tables(spark, base_dir))))
+
+
+def ab_effect_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-week Welch test within each store format."""
+    t = Tables(spark, base_dir)
+    return experiments.ab_effect_by_segment(_panel(t), t.stores)
+
+
+def diff_in_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch test on each store's change from pre-test to test weeks."""
+    t = Tables(spark, base_dir)
+    arms = _arms(t)
+    return experiments.diff_in_diff(
+        experiments.pretest_panel(t.transactions, arms), experiments.store_week_panel(t.transactions, arms)
+    )
+
+
+def stratified_assignment(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Balanced control and treatment arms within each format."""
+    return experiments.stratified_assignment(Tables(spark, base_dir).stores, seed)
+
+
+def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full readout of each promotion experiment."""
+    t = Tables(spark, base_dir)
+    return experiments.experiment_readout(t.transactions, t.promotions, t.stores)
