@@ -510,3 +510,256 @@ def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full readout of each promotion experiment."""
     t = Tables(spark, base_dir)
     return experiments.experiment_readout(t.transactions, t.promotions, t.stores)
+
+
+# ------------------------------------------------------- warehouse and loads
+
+import datetime as dt  # noqa: E402
+import os  # noqa: E402
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from shelfscope.operators import governance, loads, monitoring, warehouse  # noqa: E402
+from shelfscope.streaming import tickets as ticket_streams  # noqa: E402
+
+MART_LOADED_AT = dt.datetime(2025, 6, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
+FEED_RUN_AT = dt.datetime(2025, 6, 8, 12, 0, 0, tzinfo=dt.timezone.utc)
+PSEUDONYM_SALT = "retail-salt-01"
+
+
+def _dim_store(t: Tables) -> DataFrame:
+    return warehouse.dim_store_scd2(t.stores, t.snapshots)
+
+
+def dim_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar 2020-2030 with holiday flags per country."""
+    return warehouse.dim_date(spark, Tables(spark, base_dir).holidays)
+
+
+def dim_store_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versioned store dimension."""
+    return _dim_store(Tables(spark, base_dir))
+
+
+def store_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store version in force on each ticket's sale date."""
+    t = Tables(spark, base_dir)
+    return warehouse.store_as_of(t.transactions, _dim_store(t))
+
+
+def dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer dimension with the anonymous member."""
+    return warehouse.dim_customer(Tables(spark, base_dir).transactions)
+
+
+def dim_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor dimension."""
+    return warehouse.dim_vendor(Tables(spark, base_dir).vendors)
+
+
+def dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product dimension with vendor keys."""
+    t = Tables(spark, base_dir)
+    return warehouse.dim_product(t.products, t.vendors)
+
+
+def dim_promotion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promotion assignment dimension."""
+    t = Tables(spark, base_dir)
+    return warehouse.dim_promotion(t.promotions, _dim_store(t))
+
+
+def fact_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the header fact partitioned by sale month and return it."""
+    t = Tables(spark, base_dir)
+    path = os.path.join(run_dir(spark, "fact_transactions"), "fact_transactions")
+    fact = warehouse.fact_transactions(t.transactions, _dim_store(t), MART_LOADED_AT)
+    fact.write.mode("overwrite").partitionBy("sale_month").parquet(path)
+    return spark.read.parquet(path).drop("sale_month")
+
+
+def fact_transaction_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the line fact partitioned by sale month, reload it keeping frozen costs, and return it."""
+    t = Tables(spark, base_dir)
+    root = run_dir(spark, "fact_transaction_items")
+    heads = warehouse.fact_transactions(t.transactions, _dim_store(t), MART_LOADED_AT)
+    first = os.path.join(root, "load-1")
+    warehouse.fact_transaction_items(t.transaction_items, heads, t.products).write.mode("overwrite").partitionBy(
+        "sale_month"
+    ).parquet(first)
+    second = os.path.join(root, "load-2")
+    warehouse.fact_transaction_items(
+        t.transaction_items, heads, t.products, stored=spark.read.parquet(first)
+    ).write.mode("overwrite").partitionBy("sale_month").parquet(second)
+    return spark.read.parquet(second).drop("sale_month")
+
+
+def load_star_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and write the whole star schema; return one row per table with its row count."""
+    t = Tables(spark, base_dir)
+    root = run_dir(spark, "load_star_marts")
+    dim_store = _dim_store(t)
+    dims = {
+        "dim_date": warehouse.dim_date(spark, t.holidays),
+        "dim_store": dim_store,
+        "dim_customer": warehouse.dim_customer(t.transactions),
+        "dim_vendor": warehouse.dim_vendor(t.vendors),
+        "dim_product": warehouse.dim_product(t.products, t.vendors),
+        "dim_promotion": warehouse.dim_promotion(t.promotions, dim_store),
+    }
+    for name, df in dims.items():
+        df.write.mode("overwrite").parquet(os.path.join(root, name))
+    stored_store = spark.read.parquet(os.path.join(root, "dim_store"))
+    heads_path = os.path.join(root, "fact_transactions")
+    warehouse.fact_transactions(t.transactions, stored_store, MART_LOADED_AT).write.mode("overwrite").partitionBy(
+        "sale_month"
+    ).parquet(heads_path)
+    heads = spark.read.parquet(heads_path)
+    lines_path = os.path.join(root, "fact_transaction_items")
+    warehouse.fact_transaction_items(t.transaction_items, heads, t.products).write.mode("overwrite").partitionBy(
+        "sale_month"
+    ).parquet(lines_path)
+    out = None
+    for name in [*dims, "fact_transactions", "fact_transaction_items"]:
+        part = spark.read.parquet(os.path.join(root, name)).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")
+        ).withColumn("path", F.lit(os.path.join(root, name)))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def stage_feed_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the quarantine and the staged feed; return the staged tickets."""
+    feed = Tables(spark, base_dir).ticket_feed
+    root = run_dir(spark, "stage_feed_tickets")
+    loads.feed_quarantine(feed).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    loads.stage_feed_tickets(feed).write.mode("overwrite").parquet(os.path.join(root, "staged"))
+    return spark.read.parquet(os.path.join(root, "staged"))
+
+
+def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows that cannot be loaded, with reasons."""
+    return loads.feed_quarantine(Tables(spark, base_dir).ticket_feed)
+
+
+def lookback_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows loaded in the 48 hours before the run time."""
+    return loads.lookback_batch(Tables(spark, base_dir).ticket_feed, FEED_RUN_AT)
+
+
+def land_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the feed into the raw layer with a streaming copy, twice; the second run adds nothing."""
+    root = run_dir(spark, "land_raw")
+    raw, checkpoint = os.path.join(root, "raw"), os.path.join(root, "_checkpoint")
+    for _ in range(2):
+        ticket_streams.land_raw_stream(
+            ticket_streams.feed_stream(spark, base_dir, "ticket_feed.parquet"), raw, checkpoint
+        ).awaitTermination()
+    return spark.read.parquet(raw).select(*loads.FEED_COLUMNS, "_loaded_date")
+
+
+def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the staged feed into the header table at a fixed run time; applied twice, same rows."""
+    t = Tables(spark, base_dir)
+    root = run_dir(spark, "upsert_transactions")
+    table = os.path.join(root, "transactions")
+    loads.write_header_table(loads.header_target(t.transactions), table)
+    batch_path = os.path.join(root, "batch")
+    loads.stage_feed_tickets(t.ticket_feed).write.mode("overwrite").parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
+    run_at = warehouse.loaded_at_literal(FEED_RUN_AT)
+    for attempt in range(2):
+        loads.upsert_partitions(spark, table, batch, run_at, loads.staging(root, f"attempt-{attempt}"))
+    return loads.table_rows(spark, table)
+
+
+def hourly_ticket_load(spark: SparkSession, base_dir: str, enforce_gate: bool = False) -> DataFrame:
+    """Land raw, stage, quarantine, upsert into the header table and gate; return the header table.
+
+    The GMV consistency gate (header against line GMV of valid tickets) is
+    computed on the loaded table and written beside it. With ``enforce_gate``
+    a failing gate stops the load before the header table is changed.
+    """
+    t = Tables(spark, base_dir)
+    root = run_dir(spark, "hourly_ticket_load")
+    raw = os.path.join(root, "raw")
+    landed = loads.land_raw(t.ticket_feed, raw, loads.staging(root, "landing"))
+    loads.feed_quarantine(landed).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    staged_path = os.path.join(root, "staged")
+    loads.newest_per_ticket(loads.typed_feed(landed)).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    table = os.path.join(root, "transactions")
+    loads.write_header_table(loads.header_target(t.transactions), table)
+    merged = loads.merge_tickets(loads.table_rows(spark, table), staged, F.col("_loaded_at"), newer_only=True)
+    gate = loads.gmv_consistency_gate(merged, t.transaction_items)
+    gate.write.mode("overwrite").parquet(os.path.join(root, "gate"))
+    if enforce_gate:
+        loads.enforce_gate(spark.read.parquet(os.path.join(root, "gate")))
+    loads.upsert_partitions(spark, table, staged, F.col("_loaded_at"), loads.staging(root, "upsert"), newer_only=True)
+    return loads.table_rows(spark, table)
+
+
+def stream_ticket_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landing feed into the header table, stopping and restarting once; return the table."""
+    t = Tables(spark, base_dir)
+    root = run_dir(spark, "stream_ticket_upsert")
+    table = os.path.join(root, "transactions")
+    loads.write_header_table(loads.header_target(t.transactions), table)
+    checkpoint = os.path.join(root, "_checkpoint")
+    for _ in range(2):
+        ticket_streams.stream_ticket_upsert(
+            ticket_streams.feed_stream(spark, base_dir, "ticket_feed.parquet"),
+            table, os.path.join(root, "quarantine"), checkpoint, os.path.join(root, "_work"),
+        ).awaitTermination()
+    return loads.table_rows(spark, table).select(*loads.HEADER_COLUMNS)
+
+
+def stream_store_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed into the store-day activity monitor; return the monitor table."""
+    root = run_dir(spark, "stream_store_daily_activity")
+    monitor = os.path.join(root, "monitor")
+    for _ in range(2):
+        ticket_streams.stream_store_daily_activity(
+            ticket_streams.feed_stream(spark, base_dir, "ticket_feed.parquet"),
+            os.path.join(root, "counted"), monitor, os.path.join(root, "_checkpoint"), os.path.join(root, "_work"),
+        ).awaitTermination()
+    return spark.read.parquet(monitor).select("store_id", "sale_day", "tickets", "rows")
+
+
+def gmv_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-day GMV under each rival definition."""
+    t = Tables(spark, base_dir)
+    return loads.gmv_reconciliation(t.transactions, t.transaction_items)
+
+
+def gmv_consistency_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header against line GMV of valid tickets, pass or fail."""
+    t = Tables(spark, base_dir)
+    return loads.gmv_consistency_gate(t.transactions, t.transaction_items)
+
+
+def store_activity_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-days under 20% of the trailing 30-day mean."""
+    t = Tables(spark, base_dir)
+    return monitoring.store_activity_monitor(t.transactions, t.stores)
+
+
+def pseudonymize_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets with hashed customer ids; the mapping is written apart."""
+    data, mapping = governance.pseudonymize(Tables(spark, base_dir).transactions, PSEUDONYM_SALT)
+    mapping.write.mode("overwrite").parquet(os.path.join(run_dir(spark, "pseudonymize_customers"), "mapping"))
+    return data
+
+
+def mask_columns(spark: SparkSession, base_dir: str, user: str = "usr_001") -> DataFrame:
+    """Tickets with customer id and payment method redacted for non-stewards."""
+    t = Tables(spark, base_dir)
+    tx = t.transactions.select("transaction_id", "transaction_date", "store_id", "customer_id", "payment_method", "total_amount", "status")
+    return governance.mask_columns(tx, t.grants, user)
+
+
+def scope_rows(spark: SparkSession, base_dir: str, user: str = "usr_001") -> DataFrame:
+    """Tickets a user may see through their grants."""
+    t = Tables(spark, base_dir)
+    tx = t.transactions.select("transaction_id", "transaction_date", "store_id", "total_amount", "status")
+    return governance.scope_rows(tx, t.stores, t.grants, user)
