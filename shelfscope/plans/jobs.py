@@ -8,10 +8,29 @@ folder and return the written result read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import os
 
-from shelfscope.operators import sales
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfscope.operators import (
+    availability,
+    cohorts,
+    experiments,
+    governance,
+    kpis,
+    loads,
+    merchandise,
+    monitoring,
+    profile,
+    quality,
+    sales,
+    warehouse,
+)
+from shelfscope.session import run_dir
 from shelfscope.sources import Tables
+from shelfscope.streaming import tickets as ticket_streams
 
 
 def reporting_periods(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,9 +105,6 @@ def payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ profiling
 
-from shelfscope.operators import profile, quality  # noqa: E402
-from shelfscope.session import run_dir  # noqa: E402
-
 
 def profile_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count, type and non-null count of every column of the tickets table."""
@@ -294,8 +310,6 @@ def quality_audit_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------- cohorts and merchandise
 
-from shelfscope.operators import availability, cohorts, merchandise  # noqa: E402
-
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loyal retention and ticket by cohort at offsets 0, 1, 2, 3 and 6."""
@@ -418,8 +432,6 @@ def top_supply_problems(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- experiments
 
-from shelfscope.operators import experiments  # noqa: E402
-
 
 def _arms(t: Tables) -> DataFrame:
     return experiments.clean_arms(t.promotions, t.stores)
@@ -514,13 +526,6 @@ def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- warehouse and loads
 
-import datetime as dt  # noqa: E402
-import os  # noqa: E402
-
-from pyspark.sql import functions as F  # noqa: E402
-
-from shelfscope.operators import governance, loads, monitoring, warehouse  # noqa: E402
-from shelfscope.streaming import tickets as ticket_streams  # noqa: E402
 
 MART_LOADED_AT = dt.datetime(2025, 6, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 FEED_RUN_AT = dt.datetime(2025, 6, 8, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -763,3 +768,67 @@ def scope_rows(spark: SparkSession, base_dir: str, user: str = "usr_001") -> Dat
     t = Tables(spark, base_dir)
     tx = t.transactions.select("transaction_id", "transaction_date", "store_id", "total_amount", "status")
     return governance.scope_rows(tx, t.stores, t.grants, user)
+
+
+def kpi_gmv_per_sqm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly GMV per m² per store against a +5% yearly target."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_gmv_per_sqm(t.transactions, t.stores)
+
+
+def kpi_comp_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly same-store growth with target status."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_comp_growth(t.transactions, t.stores)
+
+
+def kpi_avg_ticket(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly average ticket per format against format targets."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_avg_ticket(t.transactions, t.stores)
+
+
+def kpi_m1_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-month retention of each loyal cohort."""
+    return kpis.kpi_m1_retention(Tables(spark, base_dir).transactions)
+
+
+def kpi_loyalty_penetration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of card tickets per store and month."""
+    return kpis.kpi_loyalty_penetration(Tables(spark, base_dir).transactions)
+
+
+def kpi_health_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly store health index."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_health_index(t.transactions, t.stores)
+
+
+def kpi_vendor_gmroi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly GMROI per vendor."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_vendor_gmroi(t.transaction_items, t.transactions, t.products, t.vendors)
+
+
+def kpi_stockout_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly stock-out rate per vendor."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_stockout_rate(t.transaction_items, t.transactions, t.stores, t.products, t.vendors)
+
+
+def kpi_p75_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baseline GMV per m² target per format."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_p75_targets(t.transactions, t.stores)
+
+
+def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight KPIs with targets and status in one long table."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_scorecard(t.transactions, t.transaction_items, t.stores, t.products, t.vendors)
+
+
+def kpi_guardrails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breaches of the bad-data checks guarding the KPIs."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_guardrails(t.transactions, t.transaction_items, t.stores, t.products, t.vendors)
