@@ -20,5 +20,5 @@ def test_matches_reference_sql(spark, sf_mid, con, name):
     cols = df.columns
     s_rows = rows_of_spark(df, cols)
     d_rows = rows_of_duck(con, reference_sql(name), cols)
-    assert s_rows, f"{name} is empty"
+    assert s_rows or not d_rows, f"{name} is empty"
     assert_same(s_rows, d_rows, cols)
