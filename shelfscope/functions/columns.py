@@ -105,3 +105,12 @@ def utc_date(ts: str | Column) -> Column:
 
 def days_between(later: str | Column, earlier: str | Column) -> Column:
     return F.datediff(c(later), c(earlier)).cast("int")
+
+
+def money_mean(total: str | Column, count: str | Column) -> Column:
+    """``total / count`` in decimal arithmetic (exact to 6 places), then as double.
+
+    Dividing the doubles instead can land just under a half cent and round
+    the wrong way.
+    """
+    return F.try_divide(c(total).cast(MONEY38), c(count).cast("decimal(38,0)")).cast("double")

@@ -14,6 +14,7 @@ from shelfscope.functions.columns import (
     completed,
     loyal,
     month_label,
+    money_mean,
     month_start,
     months_apart,
     pct,
@@ -95,9 +96,7 @@ def cohort_ticket(tx: DataFrame) -> DataFrame:
         .agg(F.sum("tickets").cast("bigint").alias("tickets"), F.sum("amount").alias("_amount"))
         .select(
             month_label("cohort_month").alias("cohort"), "offset", "tickets",
-            round_half_up(F.try_divide(F.col("_amount").cast("double"), F.col("tickets").cast("double")), 2).alias(
-                "avg_ticket"
-            ),
+            round_half_up(money_mean("_amount", "tickets"), 2).alias("avg_ticket"),
         )
     )
 

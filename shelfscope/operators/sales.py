@@ -18,6 +18,7 @@ from shelfscope.functions.columns import (
     completed,
     iso_week,
     money,
+    money_mean,
     pct,
     ratio,
     round_half_up,
@@ -196,7 +197,7 @@ def space_productivity(tx: DataFrame, stores: DataFrame, p: float = 0.25, as_of=
         "store_id", "store_name", "country", "format", "region", "size_sqm", "gmv", "tickets",
         round_half_up("_gps", 2).alias("gmv_per_sqm"),
         round_half_up("_tps", 4).alias("tx_per_sqm"),
-        F.coalesce(round_half_up(ratio("gmv", "tickets"), 2), F.lit(0.0)).alias("avg_ticket"),
+        F.coalesce(round_half_up(money_mean("gmv", "tickets"), 2), F.lit(0.0)).alias("avg_ticket"),
         F.row_number()
         .over(fmt.orderBy(F.col("_gps").desc_nulls_last(), F.col("store_id")))
         .alias("format_rank"),
@@ -290,7 +291,7 @@ def country_concentration(tx: DataFrame, stores: DataFrame, top: int = 2) -> Dat
     )
     return ranked.select(
         "country", "gmv", "tickets",
-        round_half_up(ratio("gmv", "tickets"), 2).alias("avg_ticket"),
+        round_half_up(money_mean("gmv", "tickets"), 2).alias("avg_ticket"),
         "share_pct", "rank",
         round_half_up(F.sum(F.when(F.col("rank") <= top, F.col("share_pct"))).over(everything), 1).alias(
             "top_share_pct"

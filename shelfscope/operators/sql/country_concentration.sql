@@ -9,7 +9,7 @@ r AS (
          row_number() OVER (ORDER BY gmv DESC, country) AS rank
   FROM c)
 SELECT country, gmv, tickets,
-       floor(gmv::DOUBLE / tickets * 100 + 0.5) / 100 + 0.0 AS avg_ticket,
+       floor((gmv / tickets)::DOUBLE * 100 + 0.5) / 100 + 0.0 AS avg_ticket,
        share_pct, rank,
        floor(sum(CASE WHEN rank <= 2 THEN share_pct END) OVER () * 10 + 0.5) / 10 + 0.0 AS top_share_pct
 FROM r

@@ -21,7 +21,7 @@ r AS (
 SELECT store_id, store_name, country, format, region, size_sqm, gmv, tickets,
        sign(gps) * floor(abs(gps) * 100 + 0.5) / 100 + 0.0 AS gmv_per_sqm,
        sign(tps) * floor(abs(tps) * 10000 + 0.5) / 10000 + 0.0 AS tx_per_sqm,
-       coalesce(sign(gmv::DOUBLE / nullif(tickets, 0)) * floor(abs(gmv::DOUBLE / nullif(tickets, 0)) * 100 + 0.5) / 100 + 0.0, 0.0) AS avg_ticket,
+       coalesce(floor((gmv / nullif(tickets, 0))::DOUBLE * 100 + 0.5) / 100 + 0.0, 0.0) AS avg_ticket,
        rk AS format_rank,
        floor(prk * 100 * 10 + 0.5) / 10 + 0.0 AS format_percentile,
        CASE WHEN gps < p25 THEN 'BAJO_RENDIMIENTO' ELSE 'NORMAL' END AS class
