@@ -112,17 +112,19 @@ def ticket_trend(tickets: DataFrame, horizon: int = 6) -> DataFrame:
     return per.withColumn("change_pct", pct(F.col("mean_ticket") - base, base))
 
 
-def customer_reach_approx(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
+def customer_reach_approx(tx: DataFrame, lg_k: int = 14) -> DataFrame:
     """Tickets and approximate distinct loyal customers per store and month.
 
-    Distinct customers come from a HyperLogLog++ sketch (relative standard
-    deviation ``rsd``), merged across partitions, so no task holds a group's ids.
+    Distinct customers come from a mergeable HLL sketch (Apache DataSketches,
+    ``2^lg_k`` buckets, about 0.8% relative standard error at the default and
+    exact list mode for small groups); partial sketches merge across
+    partitions, so no task ever holds a group's ids.
     """
     return (
         tx.filter(completed() & loyal())
         .groupBy("store_id", month_start("transaction_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("tickets"),
-            F.approx_count_distinct("customer_id", rsd).alias("customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"),
         )
     )

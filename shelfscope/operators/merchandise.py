@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.quantiles import relative_quantiles
 from shelfscope.functions.columns import month_start, money, pct, ratio, round_half_up, valid
 from shelfscope.operators.sales import reporting_periods
 
@@ -170,21 +171,18 @@ def category_traffic_mix(items: DataFrame, tx: DataFrame, products: DataFrame) -
     )
 
 
-def ticket_quantiles_approx(tx: DataFrame, stores: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
+def ticket_quantiles_approx(tx: DataFrame, stores: DataFrame, rel_err: float = 0.005) -> DataFrame:
     """Ticket count and approximate quartiles and 95th percentile per format and month.
 
-    Quantiles come from Spark's mergeable quantile sketch, whose rank error is
-    at most ``1 / accuracy`` of the group; small groups are held exactly.
+    Quantiles come from a relative-error histogram (see
+    :mod:`shelfscope.functions.quantiles`): every value is within ``rel_err``
+    of the exact interpolated quantile, and no group is ever held whole.
     """
-    probs = F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.95)])
-    per = (
+    rows = (
         tx.filter(valid())
-        .select("store_id", "transaction_date", F.col("total_amount").cast("double").alias("amount"))
+        .select("store_id", "transaction_date", "total_amount")
         .join(stores.select("store_id", "format"), "store_id")
-        .groupBy("format", month_start("transaction_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("tickets"), F.percentile_approx("amount", probs, accuracy).alias("_q"))
-    )
-    return per.select(
-        "format", "month", "tickets",
-        *[F.col("_q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75", "p95"))],
+        .select("format", month_start("transaction_date").alias("month"), "total_amount")
     )
+    q = relative_quantiles(rows, ["format", "month"], "total_amount", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}, rel_err)
+    return q.select("format", "month", F.col("count").alias("tickets"), "p25", "p50", "p75", "p95")
