@@ -403,14 +403,18 @@ def item_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return _coverage(Tables(spark, base_dir))
 
 
+def _coverage_base(t: Tables) -> DataFrame:
+    return availability.coverage_base(t.transaction_items, t.transactions, t.stores, t.products, t.vendors)
+
+
 def low_coverage_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store-item pairs selling on under half their active days."""
-    return availability.low_coverage_pairs(_coverage(Tables(spark, base_dir)))
+    return availability.low_coverage_pairs(_coverage_base(Tables(spark, base_dir)))
 
 
 def gmv_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lost GMV of low-coverage pairs per category."""
-    return availability.gmv_at_risk(availability.low_coverage_pairs(_coverage(Tables(spark, base_dir))))
+    return availability.gmv_at_risk(availability.low_coverage_pairs(_coverage_base(Tables(spark, base_dir))))
 
 
 def coverage_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
