@@ -7,7 +7,7 @@ joins per grant type and applied to the tickets with a semi join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import present
@@ -27,24 +27,22 @@ def pseudonymize(df: DataFrame, salt: str, col: str = "customer_id") -> tuple[Da
     return data, mapping
 
 
-def is_steward(grants: DataFrame, user: str) -> DataFrame:
-    """One row: whether ``user`` holds the data steward role."""
+def is_steward(grants: DataFrame, user: str) -> Column:
+    """Whether ``user`` holds the data steward role, as a scalar subquery."""
     return grants.agg(
-        F.coalesce(F.max((F.col("user_name") == F.lit(user)) & (F.col("role") == F.lit("data_steward"))), F.lit(False)).alias(
-            "_steward"
-        )
-    )
+        F.coalesce(F.max((F.col("user_name") == F.lit(user)) & (F.col("role") == F.lit("data_steward"))), F.lit(False))
+    ).scalar()
 
 
 def mask_columns(df: DataFrame, grants: DataFrame, user: str, cols=("customer_id", "payment_method")) -> DataFrame:
     """Redact ``cols`` (non-NULL values) unless ``user`` is a data steward."""
-    flagged = df.crossJoin(F.broadcast(is_steward(grants, user)))
+    steward = is_steward(grants, user)
     out = [
-        F.when(F.col(c).isNotNull() & ~F.col("_steward"), F.lit(REDACTED)).otherwise(F.col(c)).alias(c)
+        F.when(F.col(c).isNotNull() & ~steward, F.lit(REDACTED)).otherwise(F.col(c)).alias(c)
         if c in cols else F.col(c)
         for c in df.columns
     ]
-    return flagged.select(*out)
+    return df.select(*out)
 
 
 def visible_stores(stores: DataFrame, grants: DataFrame, user: str) -> DataFrame:
@@ -60,12 +58,7 @@ def visible_stores(stores: DataFrame, grants: DataFrame, user: str) -> DataFrame
 def scope_rows(df: DataFrame, stores: DataFrame, grants: DataFrame, user: str) -> DataFrame:
     """The rows of stores the user may see; an ALL grant shows every row, unknown stores included."""
     everything = grants.agg(
-        F.coalesce(F.max((F.col("user_name") == F.lit(user)) & (F.col("scope_type") == F.lit("ALL"))), F.lit(False)).alias("_all")
-    )
+        F.coalesce(F.max((F.col("user_name") == F.lit(user)) & (F.col("scope_type") == F.lit("ALL"))), F.lit(False))
+    ).scalar()
     seen = visible_stores(stores, grants, user).withColumn("_seen", F.lit(True))
-    return (
-        df.join(seen, "store_id", "left")
-        .crossJoin(F.broadcast(everything))
-        .filter(F.col("_all") | F.col("_seen").isNotNull())
-        .select(*df.columns)
-    )
+    return df.join(seen, "store_id", "left").filter(everything | F.col("_seen").isNotNull()).select(*df.columns)

@@ -8,7 +8,7 @@ equi joins on a shifted period key, so a missing period is never bridged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import (
@@ -94,20 +94,19 @@ def kpi_avg_ticket(tx: DataFrame, stores: DataFrame, targets=None, fall: float =
     )
 
 
-def cutoff_date(tx: DataFrame) -> DataFrame:
-    return tx.filter(completed()).agg(F.max("transaction_date").alias("cutoff"))
+def cutoff_date(tx: DataFrame) -> Column:
+    """Latest completed ticket date, as a scalar subquery."""
+    return tx.filter(completed()).agg(F.max("transaction_date")).scalar()
 
 
-def _m1(cells: DataFrame, keys: list[str], cutoff: DataFrame) -> DataFrame:
+def _m1(cells: DataFrame, keys: list[str], cutoff: Column) -> DataFrame:
     """cohort_size, retained and m1 % per cohort; NULL when the next month is not observed yet."""
     per = cells.groupBy(*keys, "cohort_month").agg(
         F.count_if(F.col("offset") == 0).alias("cohort_size"),
         F.count_if(F.col("offset") == 1).alias("retained"),
     )
-    observed = F.add_months("cohort_month", 1) <= F.col("cutoff")
-    return per.crossJoin(F.broadcast(cutoff)).withColumn(
-        "m1_pct", F.when(observed, pct("retained", "cohort_size"))
-    ).drop("cutoff")
+    observed = F.add_months("cohort_month", 1) <= cutoff
+    return per.withColumn("m1_pct", F.when(observed, pct("retained", "cohort_size")))
 
 
 def kpi_m1_retention(tx: DataFrame) -> DataFrame:
@@ -242,13 +241,11 @@ def kpi_p75_targets(tx: DataFrame, stores: DataFrame, p: float = 0.75) -> DataFr
     first = tx.filter(valid()).agg(F.min("transaction_date").alias("_min")).select(
         F.when(F.col("_min") == F.trunc("_min", "quarter"), F.col("_min"))
         .otherwise(F.add_months(F.trunc("_min", "quarter"), 3))
-        .alias("_qs")
-    ).select("_qs", F.date_sub(F.add_months("_qs", 3), 1).alias("_qe"))
+    ).scalar()
     sold = (
         tx.filter(valid())
         .select("store_id", "transaction_date", "total_amount")
-        .crossJoin(F.broadcast(first))
-        .filter(F.col("transaction_date").between(F.col("_qs"), F.col("_qe")))
+        .filter(F.col("transaction_date").between(first, F.date_sub(F.add_months(first, 3), 1)))
         .groupBy("store_id")
         .agg(F.sum("total_amount").alias("_gmv"))
     )
@@ -349,10 +346,8 @@ def kpi_guardrails(
                        "area_zero_or_null", F.col("store_id"), F.lit(None), F.col("size_sqm")))
     # Comparable growth
     comp = kpi_comp_growth(tx, stores)
-    last_month = comp.agg(F.max("month").alias("_last"))
-    was = comp.select("store_id", F.add_months("month", 1).alias("month")).crossJoin(F.broadcast(last_month)).filter(
-        F.col("month") <= F.col("_last")
-    )
+    last_month = comp.agg(F.max("month")).scalar()
+    was = comp.select("store_id", F.add_months("month", 1).alias("month")).filter(F.col("month") <= last_month)
     stopped = was.join(comp.select("store_id", "month"), ["store_id", "month"], "left_anti")
     out.append(_breach(stopped, 4, "comp_growth", "store_stops_being_comparable", F.col("store_id"), month, F.lit(None)))
     out.append(_breach(comp.filter(F.abs(F.col("growth_pct")) > 50), 5, "comp_growth", "growth_beyond_50pct",
@@ -414,8 +409,8 @@ def kpi_guardrails(
     q = F.col("quarter")
     out.append(_breach(gm.filter(F.col("gmroi") < 0), 18, "vendor_gmroi", "negative", F.col("vendor_id"), q, F.col("gmroi")))
     out.append(_breach(gm.filter(F.col("gmroi") > 20), 19, "vendor_gmroi", "over_20", F.col("vendor_id"), q, F.col("gmroi")))
-    last_q = gm.agg(F.max("quarter").alias("_last"))
-    had = gm.select("vendor_id", F.add_months("quarter", 3).alias("quarter")).crossJoin(F.broadcast(last_q)).filter(q <= F.col("_last"))
+    last_q = gm.agg(F.max("quarter")).scalar()
+    had = gm.select("vendor_id", F.add_months("quarter", 3).alias("quarter")).filter(q <= last_q)
     gone = had.join(gm.select("vendor_id", "quarter"), ["vendor_id", "quarter"], "left_anti")
     out.append(_breach(gone, 20, "vendor_gmroi", "active_items_fall_to_0", F.col("vendor_id"), q, F.lit(0)))
     # Stock-out rate

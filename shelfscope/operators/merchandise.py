@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.quantiles import relative_quantiles
 from shelfscope.functions.columns import month_start, money, pct, ratio, round_half_up, valid
-from shelfscope.operators.sales import reporting_periods
+from shelfscope.operators.sales import cutoff, periods
 
 
 def _valid_heads(tx: DataFrame, *cols: str) -> DataFrame:
@@ -30,7 +30,7 @@ def vendor_category_gmroi(
     vendors. GMV and cost are rounded to cents before the ratios; the band uses
     the ratio before its own rounding.
     """
-    days = reporting_periods(tx, as_of).select("velocity_days")
+    days = periods(cutoff(tx, as_of))["velocity_days"]
     lines = (
         items.filter(F.col("unit_price") > 0)
         .join(_valid_heads(tx), "transaction_id", "left_semi")
@@ -45,12 +45,12 @@ def vendor_category_gmroi(
     )
     g = ratio(F.col("gmv") - F.col("cost"), "cost")
     lo, mid, hi = bands
-    return per.crossJoin(F.broadcast(days)).select(
+    return per.select(
         "vendor_id", "vendor_name", "vendor_tier", "category", "active_skus", "units", "gmv", "cost",
         money(F.col("gmv") - F.col("cost")).alias("margin"),
         round_half_up(g, 4).alias("gmroi"),
         round_half_up(pct(F.col("gmv") - F.col("cost"), "gmv"), 2).alias("margin_pct"),
-        round_half_up(ratio("units", "velocity_days"), 2).alias("units_per_day"),
+        round_half_up(ratio("units", days), 2).alias("units_per_day"),
         F.when(g < lo, F.lit("GMROI_CRITICO"))
         .when(g < mid, F.lit("GMROI_BAJO"))
         .when(g < hi, F.lit("GMROI_NORMAL"))

@@ -16,10 +16,10 @@ from shelfscope.functions.columns import completed
 def store_activity_monitor(tx: DataFrame, stores: DataFrame, days: int = 30, ratio: float = 0.2) -> DataFrame:
     """Store-days with completed tickets under ``ratio`` × the mean of the previous ``days`` grid days."""
     done = tx.filter(completed())
-    bounds = done.agg(F.min("transaction_date").alias("_first"), F.max("transaction_date").alias("_last"))
-    grid = stores.select("store_id", "opening_date").crossJoin(F.broadcast(bounds)).select(
+    bounds = done.agg(F.struct(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))).scalar()
+    grid = stores.select(
         "store_id",
-        F.explode(F.sequence(F.greatest("_first", "opening_date"), F.col("_last"))).alias("day"),
+        F.explode(F.sequence(F.greatest(bounds["first"], "opening_date"), bounds["last"])).alias("day"),
     )
     counts = done.groupBy("store_id", F.col("transaction_date").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
     trail = Window.partitionBy("store_id").orderBy("day").rowsBetween(-days, -1)

@@ -288,14 +288,17 @@ def daily_store_activity(tx: DataFrame) -> DataFrame:
     """Completed tickets per store-day with the data set's first and last day, span and active stores."""
     days = store_days(tx)
     span = days.agg(
-        F.min("transaction_date").alias("first_day"),
-        F.max("transaction_date").alias("last_day"),
-        F.count_distinct("store_id").alias("active_stores"),
-    )
-    return days.crossJoin(F.broadcast(span)).select(
-        "store_id", "transaction_date", "tickets", "first_day", "last_day",
-        (days_between("last_day", "first_day") + 1).alias("span_days"),
-        "active_stores",
+        F.struct(
+            F.min("transaction_date").alias("first_day"),
+            F.max("transaction_date").alias("last_day"),
+            F.count_distinct("store_id").alias("active_stores"),
+        )
+    ).scalar()
+    return days.select(
+        "store_id", "transaction_date", "tickets",
+        span["first_day"].alias("first_day"), span["last_day"].alias("last_day"),
+        (days_between(span["last_day"], span["first_day"]) + 1).alias("span_days"),
+        span["active_stores"].alias("active_stores"),
     )
 
 
@@ -380,11 +383,12 @@ def weekly_store_activity(tx: DataFrame, top: int = 20) -> DataFrame:
     )
     weeks = days.select(iso_week("transaction_date").alias("iso_week")).distinct()
     bounds = days.agg(
-        iso_week_monday(F.min("transaction_date")).alias("_lo"), iso_week_monday(F.max("transaction_date")).alias("_hi")
-    )
+        F.struct(
+            iso_week_monday(F.min("transaction_date")).alias("lo"), iso_week_monday(F.max("transaction_date")).alias("hi")
+        )
+    ).scalar()
     grid = (
-        kept.crossJoin(F.broadcast(bounds))
-        .select("store_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("_monday"))
+        kept.select("store_id", F.explode(F.sequence(bounds["lo"], bounds["hi"], F.expr("INTERVAL 7 DAYS"))).alias("_monday"))
         .select("store_id", iso_week("_monday").alias("iso_week"))
         .join(weeks, "iso_week")
     )
@@ -419,14 +423,10 @@ def pre_opening_sales(tx: DataFrame, stores: DataFrame) -> DataFrame:
 
 def new_stores(tx: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores that opened after the first completed sale in the data."""
-    first = tx.filter(completed()).agg(F.min("transaction_date").alias("_first"))
-    return (
-        stores.crossJoin(F.broadcast(first))
-        .filter(F.col("opening_date") > F.col("_first"))
-        .select(
-            "store_id", "store_name", "format", "country", "opening_date",
-            days_between("opening_date", "_first").alias("days_after"),
-        )
+    first = tx.filter(completed()).agg(F.min("transaction_date")).scalar()
+    return stores.filter(F.col("opening_date") > first).select(
+        "store_id", "store_name", "format", "country", "opening_date",
+        days_between("opening_date", first).alias("days_after"),
     )
 
 

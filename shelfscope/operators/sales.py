@@ -65,43 +65,52 @@ def enriched_lines(
     )
 
 
-def reporting_periods(tx: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """One row: the cutoff and the windows every report derives from it.
+def cutoff(tx: DataFrame, as_of: dt.date | str | None = None) -> Column:
+    """The reporting cutoff as a scalar column.
 
-    The cutoff is the latest date of any completed ticket (any amount), unless
-    ``as_of`` fixes it. Current window: 1 January of the cutoff year to the
-    cutoff. Prior window: 1 January a year earlier to the last day of the cutoff
-    month one year earlier. Quarter: the calendar quarter before the cutoff's.
-    Velocity days count from 1 January of the year before the cutoff year.
+    It is the latest date of any completed ticket (any amount), unless ``as_of``
+    fixes it. Computed once as a scalar subquery, so filters on it reach the scan.
     """
-    if as_of is None:
-        base = tx.filter(completed()).agg(F.max("transaction_date").alias("cutoff"))
-    else:
-        base = tx.sparkSession.range(1).select(F.lit(str(as_of)).cast("date").alias("cutoff"))
-    cut = F.col("cutoff")
-    return base.select(
-        cut.alias("cutoff"),
-        F.trunc(cut, "year").alias("cur_start"),
-        cut.alias("cur_end"),
-        F.add_months(F.trunc(cut, "year"), -12).alias("prior_start"),
-        F.last_day(F.add_months(cut, -12)).alias("prior_end"),
-        F.add_months(F.trunc(cut, "quarter"), -3).alias("quarter_start"),
-        F.date_sub(F.trunc(cut, "quarter"), 1).alias("quarter_end"),
-        F.add_months(F.trunc(cut, "year"), -12).alias("velocity_start"),
-        (F.datediff(cut, F.add_months(F.trunc(cut, "year"), -12)) + 1).cast("int").alias("velocity_days"),
-    )
+    if as_of is not None:
+        return F.lit(str(as_of)).cast("date")
+    return tx.filter(completed()).agg(F.max("transaction_date")).scalar()
+
+
+def periods(cut: Column) -> dict[str, Column]:
+    """The windows every report derives from the cutoff ``cut``.
+
+    Current window: 1 January of the cutoff year to the cutoff. Prior window:
+    1 January a year earlier to the last day of the cutoff month one year
+    earlier. Quarter: the calendar quarter before the cutoff's. Velocity days
+    count from 1 January of the year before the cutoff year.
+    """
+    return {
+        "cutoff": cut,
+        "cur_start": F.trunc(cut, "year"),
+        "cur_end": cut,
+        "prior_start": F.add_months(F.trunc(cut, "year"), -12),
+        "prior_end": F.last_day(F.add_months(cut, -12)),
+        "quarter_start": F.add_months(F.trunc(cut, "quarter"), -3),
+        "quarter_end": F.date_sub(F.trunc(cut, "quarter"), 1),
+        "velocity_start": F.add_months(F.trunc(cut, "year"), -12),
+        "velocity_days": (F.datediff(cut, F.add_months(F.trunc(cut, "year"), -12)) + 1).cast("int"),
+    }
+
+
+def reporting_periods(tx: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """One row: the cutoff and the windows every report derives from it (see ``periods``)."""
+    return tx.sparkSession.range(1).select(*[c.alias(n) for n, c in periods(cutoff(tx, as_of)).items()])
 
 
 def _comparable_stores(tx: DataFrame, stores: DataFrame, min_age_months: int, as_of) -> DataFrame:
     """Per qualifying store: prior and current year-to-date GMV."""
-    periods = reporting_periods(tx, as_of)
+    p = periods(cutoff(tx, as_of))
     d = F.col("transaction_date")
-    in_cur = d.between(F.col("cur_start"), F.col("cur_end"))
-    in_prior = d.between(F.col("prior_start"), F.col("prior_end"))
+    in_cur = d.between(p["cur_start"], p["cur_end"])
+    in_prior = d.between(p["prior_start"], p["prior_end"])
     sums = (
         tx.filter(valid())
         .select("store_id", "transaction_date", "total_amount")
-        .crossJoin(F.broadcast(periods))
         .filter(in_cur | in_prior)
         .groupBy("store_id")
         .agg(
@@ -109,9 +118,7 @@ def _comparable_stores(tx: DataFrame, stores: DataFrame, min_age_months: int, as
             money(F.sum(F.when(in_cur, F.col("total_amount")))).alias("gmv_current"),
         )
     )
-    eligible = stores.crossJoin(F.broadcast(periods.select("cutoff"))).filter(
-        F.col("opening_date") <= F.add_months(F.col("cutoff"), -min_age_months)
-    )
+    eligible = stores.filter(F.col("opening_date") <= F.add_months(p["cutoff"], -min_age_months))
     return sums.join(eligible.select("store_id", "store_name", "country", "format"), "store_id").filter(
         (F.col("gmv_prior") > 0) & (F.col("gmv_current") > 0)
     )
@@ -174,12 +181,11 @@ def space_productivity(tx: DataFrame, stores: DataFrame, p: float = 0.25, as_of=
     class is ``BAJO_RENDIMIENTO`` strictly below the format's interpolated
     ``p`` quantile of GMV per m² (NULLs ignored), else ``NORMAL``.
     """
-    periods = reporting_periods(tx, as_of).select("quarter_start", "quarter_end")
+    w = periods(cutoff(tx, as_of))
     sold = (
         tx.filter(valid())
         .select("store_id", "transaction_date", "total_amount")
-        .crossJoin(F.broadcast(periods))
-        .filter(F.col("transaction_date").between(F.col("quarter_start"), F.col("quarter_end")))
+        .filter(F.col("transaction_date").between(w["quarter_start"], w["quarter_end"]))
         .groupBy("store_id")
         .agg(F.sum("total_amount").alias("_gmv"), F.count(F.lit(1)).alias("_tickets"))
     )
