@@ -64,17 +64,24 @@ def promo_basket_uplift(items: DataFrame, tx: DataFrame, products: DataFrame) ->
 
     The unit is a valid ticket × category of its known items; it is promoted if
     any line of that category was on promotion. Measures are the whole ticket's
-    amount and units. Lines are clustered once on the ticket id; both the
-    per-category flags and the ticket units use that clustering.
+    amount and units. One grouped pass per ticket yields its units and the sets
+    of its categories and promoted categories; those sets are bounded by the
+    catalogue's categories and are combined map-side, so a ticket with a huge
+    number of lines is reduced before the shuffle.
     """
     lines = items.select("transaction_id", "item_id", "quantity", "was_on_promo").join(
         products.select("item_id", "category"), "item_id", "left"
-    ).repartition("transaction_id")
-    per_cat = lines.groupBy("transaction_id", "category").agg(
-        F.bool_or("was_on_promo").alias("promoted"), F.sum("quantity").alias("_q")
     )
-    per_cat = per_cat.withColumn("units", F.sum("_q").over(Window.partitionBy("transaction_id")))
-    units = per_cat.filter(F.col("category").isNotNull()).join(_valid_heads(tx, "total_amount"), "transaction_id")
+    per_ticket = lines.groupBy("transaction_id").agg(
+        F.sum("quantity").alias("units"),
+        F.collect_set("category").alias("_cats"),
+        F.collect_set(F.when(F.col("was_on_promo"), F.col("category"))).alias("_promo"),
+    )
+    units = (
+        per_ticket.join(_valid_heads(tx, "total_amount"), "transaction_id")
+        .select("total_amount", "units", "_promo", F.explode("_cats").alias("category"))
+        .withColumn("promoted", F.array_contains("_promo", F.col("category")))
+    )
     promoted = F.col("promoted")
     amount, u = F.col("total_amount").cast("double"), F.col("units").cast("double")
     per = units.groupBy("category").agg(

@@ -22,6 +22,7 @@ from shelfscope.functions.columns import (
     round_half_up,
     valid,
 )
+from shelfscope.operators.groups import first_in_group, group_sizes
 
 # ---------------------------------------------------------------- consistency
 
@@ -149,15 +150,13 @@ def duplicate_keys(tx: DataFrame, items: DataFrame) -> DataFrame:
 def duplicate_lines(items: DataFrame) -> DataFrame:
     """Every line whose (ticket, item) pair repeats, with the group size and an identical-twin flag.
 
-    Both windows are clustered on the pair, so one shuffle serves them; groups
-    are bounded by the lines of one ticket.
+    Group sizes are map-side-combined counts joined back to the lines, so a
+    pair repeated on a large share of all lines is not gathered into one task.
     """
-    pair = Window.partitionBy(*PAIR)
-    twins = Window.partitionBy(*PAIR, *LINE_VALUES)
+    dups = group_sizes(items, PAIR, "group_rows", min_rows=2)
     return (
-        items.withColumn("group_rows", F.count(F.lit(1)).over(pair))
-        .filter(F.col("group_rows") > 1)
-        .withColumn("identical_twin", F.count(F.lit(1)).over(twins) > 1)
+        group_sizes(dups, [*PAIR, *LINE_VALUES], "_twin_rows")
+        .withColumn("identical_twin", F.col("_twin_rows") > 1)
         .select(
             "transaction_item_id", "transaction_id", "item_id", "quantity", "unit_price", "was_on_promo",
             "group_rows", "identical_twin",
@@ -528,12 +527,13 @@ def _reasons(*pairs: tuple[F.Column, str]) -> F.Column:
 
 def ticket_quality_flags(tx: DataFrame, stores: DataFrame) -> DataFrame:
     """Every ticket with the quality rules it breaks, in a fixed order, and an exclude flag."""
-    first = Window.partitionBy("transaction_id").orderBy("transaction_date", "store_id", "total_amount", "status")
     st = stores.select("store_id", F.col("opening_date").alias("_open"), F.lit(True).alias("_known"))
     card = F.col("loyalty_card")
-    flagged = tx.join(st, "store_id", "left").withColumn("_rn", F.row_number().over(first))
+    heads = tx.select("transaction_id", "transaction_date", "store_id", "total_amount", "status", "loyalty_card", "customer_id")
+    firsts = first_in_group(heads, ["transaction_id"], ["transaction_date", "store_id", "total_amount", "status"], "_first")
+    flagged = firsts.join(st, "store_id", "left")
     reasons = _reasons(
-        (F.col("_rn") > 1, "DUP_KEY"),
+        (~F.col("_first"), "DUP_KEY"),
         (completed() & (F.col("total_amount") <= 0), "BAD_AMOUNT"),
         (F.col("_known").isNull(), "ORPHAN_STORE"),
         (F.col("transaction_date") < F.col("_open"), "PRE_OPENING"),
@@ -544,12 +544,12 @@ def ticket_quality_flags(tx: DataFrame, stores: DataFrame) -> DataFrame:
 
 def line_quality_flags(items: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with the quality rules it breaks, in a fixed order, and an exclude flag."""
-    first = Window.partitionBy(*PAIR).orderBy("transaction_item_id")
     prod = products.select("item_id", F.col("cost").alias("_cost"), F.lit(True).alias("_known"))
     p = F.col("unit_price")
-    flagged = items.join(prod, "item_id", "left").withColumn("_rn", F.row_number().over(first))
+    lines = items.select("transaction_item_id", *PAIR, "quantity", "unit_price", "was_on_promo")
+    flagged = first_in_group(lines, PAIR, ["transaction_item_id"], "_first").join(prod, "item_id", "left")
     reasons = _reasons(
-        (F.col("_rn") > 1, "DUP_PAIR"),
+        (~F.col("_first"), "DUP_PAIR"),
         ((p == 0) & ~F.coalesce(F.col("was_on_promo"), F.lit(False)), "ZERO_PRICE"),
         (p < 0, "NEG_PRICE"),
         (F.col("quantity") <= 0, "BAD_QTY"),
