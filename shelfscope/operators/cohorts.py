@@ -18,6 +18,7 @@ from shelfscope.functions.columns import (
     month_start,
     months_apart,
     pct,
+    quarter_start,
     round_half_up,
     valid,
 )
@@ -112,19 +113,46 @@ def ticket_trend(tickets: DataFrame, horizon: int = 6) -> DataFrame:
     return per.withColumn("change_pct", pct(F.col("mean_ticket") - base, base))
 
 
-def customer_reach_approx(tx: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Tickets and approximate distinct loyal customers per store and month.
+def reach_sketches(tx: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per store and month: completed loyal tickets and an HLL sketch of their distinct customers.
 
-    Distinct customers come from a mergeable HLL sketch (Apache DataSketches,
-    ``2^lg_k`` buckets, about 0.8% relative standard error at the default and
-    exact list mode for small groups); partial sketches merge across
-    partitions, so no task ever holds a group's ids.
+    The sketch (Apache DataSketches HLL, ``2^lg_k`` buckets, about 0.8%
+    relative standard error at the default and exact list mode for small
+    groups) is a small binary value that can be stored and merged later, so
+    reach over any set of stores and months is answered without rescanning
+    tickets. Partial sketches merge across partitions; no task holds a group's ids.
     """
     return (
         tx.filter(completed() & loyal())
         .groupBy("store_id", month_start("transaction_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("tickets"), F.hll_sketch_agg("customer_id", lg_k).alias("sketch"))
+    )
+
+
+def customer_reach_approx(tx: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Tickets and approximate distinct loyal customers per store and month (see :func:`reach_sketches`)."""
+    return reach_sketches(tx, lg_k).select(
+        "store_id", "month", "tickets", F.hll_sketch_estimate("sketch").alias("customers")
+    )
+
+
+def reach_rollup_by_region(sketches: DataFrame, stores: DataFrame) -> DataFrame:
+    """Approximate distinct loyal customers per region and quarter, merged from store-month sketches.
+
+    A customer who shops in several stores of a region, or in several months
+    of a quarter, counts once: the union of sketches is itself a sketch of the
+    distinct ids. Sketches of stores missing from the store table are kept
+    under a NULL region so no ticket is dropped; a store listed more than once
+    takes its smallest region, so every store lands in exactly one region. The
+    store table is a small dimension joined to already reduced rows.
+    """
+    regions = stores.groupBy("store_id").agg(F.min("region").alias("region"))
+    return (
+        sketches.join(regions, "store_id", "left")
+        .groupBy("region", quarter_start("month").alias("quarter"))
         .agg(
-            F.count(F.lit(1)).alias("tickets"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"),
+            F.count_distinct("store_id").alias("stores"),
+            F.sum("tickets").alias("tickets"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
         )
     )

@@ -346,6 +346,12 @@ def customer_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.customer_reach_approx(Tables(spark, base_dir).transactions)
 
 
+def reach_rollup_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct loyal customers per region and quarter, from store-month sketches."""
+    t = Tables(spark, base_dir)
+    return cohorts.reach_rollup_by_region(cohorts.reach_sketches(t.transactions), t.stores)
+
+
 def ticket_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate ticket quantiles per format and month."""
     t = Tables(spark, base_dir)

@@ -45,6 +45,22 @@ def test_customer_reach_within_five_percent(spark, sf_mid):
         assert row.tickets == n and abs(row.customers - k) <= 0.05 * k
 
 
+def test_reach_rollup_within_five_percent(spark, sf_mid):
+    got = {(r.region, r.quarter): r for r in jobs.reach_rollup_by_region(spark, sf_mid).collect()}
+    exact = duck(sf_mid).sql("""
+        WITH r AS (SELECT store_id, min(region) AS region FROM stores GROUP BY 1)
+        SELECT r.region, date_trunc('quarter', t.transaction_date)::DATE, count(DISTINCT t.store_id), count(*),
+               count(DISTINCT t.customer_id)
+        FROM transactions t LEFT JOIN r ON r.store_id = t.store_id
+        WHERE t.status = 'COMPLETED' AND coalesce(t.loyalty_card, false)
+          AND t.customer_id IS NOT NULL AND trim(t.customer_id) <> '' GROUP BY 1, 2""").fetchall()
+    assert len(exact) == len(got) > 0
+    for region, quarter, n_stores, n, k in exact:
+        row = got[(region, quarter)]
+        assert (row.stores, row.tickets) == (n_stores, n)
+        assert abs(row.customers - k) <= 0.05 * k
+
+
 def test_stream_upsert_equals_batch_load(spark, sf_small):
     streamed = sorted(map(tuple, jobs.stream_ticket_upsert(spark, sf_small).collect()))
     batch = sorted(map(tuple, jobs.hourly_ticket_load(spark, sf_small).select(*loads.HEADER_COLUMNS).collect()))

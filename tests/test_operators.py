@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.stats import arm_moments, welch_table
-from shelfscope.operators import availability, experiments, governance, loads, merchandise, monitoring, quality, warehouse
+from shelfscope.operators import availability, cohorts, experiments, governance, loads, merchandise, monitoring, quality, warehouse
 from shelfscope.sources.tables import SCHEMAS
 
 D = dt.date
@@ -65,6 +65,34 @@ def test_stockout_example(spark):
     assert sum(1 for r in dense if r.no_sale) == 5
 
 
+def test_reach_rollup_counts_a_customer_once_per_region(spark):
+    # C1 buys in two stores of one region and in two months of one quarter; C2
+    # buys in an unknown store; a blank id and an off-card ticket do not count.
+    rows = [
+        ("T1", D(2024, 1, 5), "S1", "C1", True, "CARD", Decimal("10.00"), "COMPLETED"),
+        ("T2", D(2024, 2, 5), "S2", "C1", True, "CARD", Decimal("12.00"), "COMPLETED"),
+        ("T3", D(2024, 2, 9), "S2", "C3", True, "CASH", Decimal("0.00"), "COMPLETED"),
+        ("T4", D(2024, 2, 9), "S2", " ", True, "CASH", Decimal("5.00"), "COMPLETED"),
+        ("T5", D(2024, 2, 9), "S2", "C4", False, "CASH", Decimal("5.00"), "COMPLETED"),
+        ("T6", D(2024, 3, 1), "S1", "C5", True, "CASH", Decimal("5.00"), "RETURNED"),
+        ("T7", D(2024, 4, 2), "S9", "C2", True, "CASH", Decimal("5.00"), "COMPLETED"),
+        ("T7", D(2024, 4, 2), "S9", "C2", True, "CASH", Decimal("5.00"), "COMPLETED"),
+    ]
+    stores = spark.createDataFrame(
+        [
+            ("S1", "a", "ES", "x", "express", 100, D(2020, 1, 1), "North"),
+            ("S2", "b", "ES", "y", "express", 100, D(2020, 1, 1), "North"),
+            ("S2", "b", "ES", "y", "express", 100, D(2020, 1, 1), "South"),
+        ],
+        SCHEMAS["stores"],
+    )
+    got = cohorts.reach_rollup_by_region(cohorts.reach_sketches(tx_rows(spark, rows)), stores)
+    assert sorted((r.region or "", r.quarter, r.stores, r.tickets, r.customers) for r in got.collect()) == [
+        ("", D(2024, 4, 1), 1, 2, 1),
+        ("North", D(2024, 1, 1), 2, 3, 2),
+    ]
+
+
 def test_pareto_example(spark):
     rev = spark.createDataFrame([("a", Decimal(50)), ("b", Decimal(25)), ("c", Decimal(15)), ("d", Decimal(10))], "category string, revenue decimal(38,2)")
     rows = merchandise._pareto(rev, [], 80.0).orderBy("position").collect()
