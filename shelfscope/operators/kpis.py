@@ -25,6 +25,7 @@ from shelfscope.functions.columns import (
 )
 from shelfscope.operators import availability
 from shelfscope.operators.cohorts import customer_months
+from shelfscope.session import shared_dir
 
 TICKET_TARGETS = {"HIPERMERCADO": 350.0, "SUPERMERCADO": 250.0, "DESCUENTO": 150.0, "EXPRESS": 120.0}
 
@@ -39,6 +40,17 @@ def _shifted(df: DataFrame, keys: list[str], period: str, value: str, shift: F.C
     return df.join(prev, [*keys, period], "left")
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the session's shared checkpoint folder.
+
+    Used for small intermediate results that several reports read: each is
+    computed once instead of once per use, and its lineage is cut, so a lost
+    executor does not re-read the facts behind it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def store_month_sales(tx: DataFrame, stores: DataFrame) -> DataFrame:
     """Valid GMV and tickets per known store and month, with the store's format and area."""
     return (
@@ -49,9 +61,14 @@ def store_month_sales(tx: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def kpi_gmv_per_sqm(tx: DataFrame, stores: DataFrame, target_pct: float = 5.0) -> DataFrame:
-    """Valid GMV per m² per store and month, against growth of ``target_pct`` % on the year before."""
-    per = store_month_sales(tx, stores).withColumn("gmv_per_sqm", ratio("gmv", "size_sqm"))
+def kpi_gmv_per_sqm(
+    tx: DataFrame, stores: DataFrame, target_pct: float = 5.0, store_months: DataFrame | None = None
+) -> DataFrame:
+    """Valid GMV per m² per store and month, against growth of ``target_pct`` % on the year before.
+
+    ``store_months`` may pass an already computed :func:`store_month_sales`.
+    """
+    per = (store_month_sales(tx, stores) if store_months is None else store_months).withColumn("gmv_per_sqm", ratio("gmv", "size_sqm"))
     per = _shifted(per, ["store_id"], "month", "gmv_per_sqm", F.add_months("month", 12), "prev_year")
     yoy = pct(F.col("gmv_per_sqm") - F.col("prev_year"), "prev_year")
     return per.select(
@@ -60,9 +77,11 @@ def kpi_gmv_per_sqm(tx: DataFrame, stores: DataFrame, target_pct: float = 5.0) -
     )
 
 
-def kpi_comp_growth(tx: DataFrame, stores: DataFrame, min_age_months: int = 13) -> DataFrame:
+def kpi_comp_growth(
+    tx: DataFrame, stores: DataFrame, min_age_months: int = 13, store_months: DataFrame | None = None
+) -> DataFrame:
     """Monthly same-store growth on the same month a year before, for stores old enough."""
-    per = store_month_sales(tx, stores)
+    per = store_month_sales(tx, stores) if store_months is None else store_months
     per = _shifted(per, ["store_id"], "month", "gmv", F.add_months("month", 12), "gmv_prev")
     g = pct(F.col("gmv") - F.col("gmv_prev"), "gmv_prev")
     return per.filter(
@@ -74,9 +93,9 @@ def kpi_comp_growth(tx: DataFrame, stores: DataFrame, min_age_months: int = 13)
     )
 
 
-def kpi_avg_ticket(tx: DataFrame, stores: DataFrame, targets=None, fall: float = 0.10) -> DataFrame:
-    """Weekly average ticket per format against format targets; alarm on a fall over ``fall``."""
-    targets = targets or TICKET_TARGETS
+def format_weeks(tx: DataFrame, stores: DataFrame) -> DataFrame:
+    """Valid GMV, distinct tickets and average ticket per format and ISO week (keyed by its Monday),
+    with the previous week's average ticket."""
     per = (
         tx.filter(valid())
         .select("transaction_id", "store_id", "transaction_date", "total_amount")
@@ -85,7 +104,18 @@ def kpi_avg_ticket(tx: DataFrame, stores: DataFrame, targets=None, fall: float =
         .agg(money(F.sum("total_amount")).alias("gmv"), F.count_distinct("transaction_id").alias("tickets"))
         .withColumn("avg_ticket", ratio("gmv", "tickets"))
     )
-    per = _shifted(per, ["format"], "_monday", "avg_ticket", F.date_add("_monday", 7), "prev_avg_ticket")
+    return _shifted(per, ["format"], "_monday", "avg_ticket", F.date_add("_monday", 7), "prev_avg_ticket")
+
+
+def kpi_avg_ticket(
+    tx: DataFrame, stores: DataFrame, targets=None, fall: float = 0.10, weeks: DataFrame | None = None
+) -> DataFrame:
+    """Weekly average ticket per format against format targets; alarm on a fall over ``fall``.
+
+    ``weeks`` may pass an already computed :func:`format_weeks`.
+    """
+    targets = targets or TICKET_TARGETS
+    per = format_weeks(tx, stores) if weeks is None else weeks
     target = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])[F.col("format")]
     return per.select(
         "format", iso_week("_monday").alias("iso_week"), "gmv", "tickets", "avg_ticket",
@@ -105,15 +135,30 @@ def _m1(cells: DataFrame, keys: list[str], cutoff: Column) -> DataFrame:
         F.count_if(F.col("offset") == 0).alias("cohort_size"),
         F.count_if(F.col("offset") == 1).alias("retained"),
     )
+    return _with_m1_pct(per, cutoff)
+
+
+def _with_m1_pct(per: DataFrame, cutoff: Column) -> DataFrame:
     observed = F.add_months("cohort_month", 1) <= cutoff
     return per.withColumn("m1_pct", F.when(observed, pct("retained", "cohort_size")))
 
 
-def kpi_m1_retention(tx: DataFrame) -> DataFrame:
-    """Share of each monthly loyal cohort buying again the next month (completed tickets, any amount)."""
-    cm = customer_months(tx, require_valid=False)
+def kpi_m1_retention(tx: DataFrame, store_cohorts: DataFrame | None = None) -> DataFrame:
+    """Share of each monthly loyal cohort buying again the next month (completed tickets, any amount).
+
+    ``store_cohorts`` may pass an already computed :func:`first_store_m1`; every
+    loyal customer has exactly one first store, so the chain's counts are the
+    sums of the stores' counts.
+    """
+    if store_cohorts is None:
+        per = _m1(customer_months(tx, require_valid=False), [], cutoff_date(tx))
+    else:
+        per = store_cohorts.groupBy("cohort_month").agg(
+            F.sum("cohort_size").alias("cohort_size"), F.sum("retained").alias("retained")
+        )
+        per = _with_m1_pct(per, cutoff_date(tx))
     m = F.col("m1_pct")
-    return _m1(cm, [], cutoff_date(tx)).select(
+    return per.select(
         "cohort_month", "cohort_size", "retained", "m1_pct", _status(m, m >= 40, m < 30).alias("status")
     )
 
@@ -148,13 +193,19 @@ def _minmax(x: str, by: list[str]) -> F.Column:
     return F.when(hi > lo, F.lit(100.0) * (F.col(x) - lo) / (hi - lo))
 
 
-def kpi_health_index(tx: DataFrame, stores: DataFrame) -> DataFrame:
-    """Mean of ticket, next-month retention and GMV per m², each scaled 0-100 within format and month."""
-    per = store_month_sales(tx, stores).select(
+def kpi_health_index(
+    tx: DataFrame, stores: DataFrame, store_months: DataFrame | None = None, store_cohorts: DataFrame | None = None
+) -> DataFrame:
+    """Mean of ticket, next-month retention and GMV per m², each scaled 0-100 within format and month.
+
+    ``store_months`` and ``store_cohorts`` may pass already computed
+    :func:`store_month_sales` and :func:`first_store_m1`.
+    """
+    per = (store_month_sales(tx, stores) if store_months is None else store_months).select(
         "store_id", "month", "format",
         ratio("gmv", "tickets").alias("_ticket"), ratio("gmv", "size_sqm").alias("_space"),
     )
-    m1 = first_store_m1(tx).select("store_id", F.col("cohort_month").alias("month"), F.col("m1_pct").alias("_ret"))
+    m1 = (first_store_m1(tx) if store_cohorts is None else store_cohorts).select("store_id", F.col("cohort_month").alias("month"), F.col("m1_pct").alias("_ret"))
     per = per.join(m1, ["store_id", "month"], "left")
     by = ["format", "month"]
     scored = per.select(
@@ -263,7 +314,11 @@ SCORECARD_COLUMNS = ["kpi", "entity_type", "entity_id", "period", "value", "targ
 def kpi_scorecard(
     tx: DataFrame, items: DataFrame, stores: DataFrame, products: DataFrame, vendors: DataFrame
 ) -> DataFrame:
-    """The eight KPIs per entity and month (quarter for GMROI) in one long table."""
+    """The eight KPIs per entity and month (quarter for GMROI) in one long table.
+
+    The store-month sales and store cohorts that several KPIs share are
+    computed once and kept (:func:`stored_once`).
+    """
 
     def rows(df, kpi, etype, eid, period, value, target, status):
         return df.select(
@@ -275,7 +330,9 @@ def kpi_scorecard(
     def on(flag: str) -> F.Column:
         return F.when(F.col(flag), F.lit("META")).when(~F.col(flag), F.lit("ALERTA"))
 
-    gps = kpi_gmv_per_sqm(tx, stores)
+    sm = stored_once(store_month_sales(tx, stores))
+    fs = stored_once(first_store_m1(tx))
+    gps = kpi_gmv_per_sqm(tx, stores, store_months=sm)
     ticket = (
         tx.filter(valid())
         .join(stores.select("store_id", "format"), "store_id")
@@ -286,11 +343,11 @@ def kpi_scorecard(
     ticket = ticket.withColumn("_t", target).withColumn("_ok", F.col("avg_ticket") > F.col("_t"))
     parts = [
         rows(gps, "gmv_per_sqm", "store", "store_id", "month", "gmv_per_sqm", F.col("prev_year") * 1.05, on("on_target")),
-        rows(kpi_comp_growth(tx, stores), "comp_growth", "store", "store_id", "month", "growth_pct", F.lit(5.0), F.col("status")),
+        rows(kpi_comp_growth(tx, stores, store_months=sm), "comp_growth", "store", "store_id", "month", "growth_pct", F.lit(5.0), F.col("status")),
         rows(ticket, "avg_ticket", "format", "format", "month", "avg_ticket", F.col("_t"), on("_ok")),
-        rows(kpi_m1_retention(tx).withColumn("_chain", F.lit("chain")), "m1_retention", "chain", "_chain", "cohort_month", "m1_pct", F.lit(40.0), F.col("status")),
+        rows(kpi_m1_retention(tx, fs).withColumn("_chain", F.lit("chain")), "m1_retention", "chain", "_chain", "cohort_month", "m1_pct", F.lit(40.0), F.col("status")),
         rows(kpi_loyalty_penetration(tx), "loyalty_penetration", "store", "store_id", "month", "penetration_pct", F.lit(45.0), on("on_target")),
-        rows(kpi_health_index(tx, stores), "health_index", "store", "store_id", "month", "health", F.lit(60.0), F.col("status")),
+        rows(kpi_health_index(tx, stores, sm, fs), "health_index", "store", "store_id", "month", "health", F.lit(60.0), F.col("status")),
         rows(kpi_vendor_gmroi(items, tx, products, vendors), "vendor_gmroi", "vendor", "vendor_id", "quarter", "gmroi", F.lit(1.5), F.col("status")),
         rows(kpi_stockout_rate(items, tx, stores, products, vendors), "stockout_rate", "vendor", "vendor_id", "month", "rate_pct", F.lit(5.0), F.col("status")),
     ]
@@ -324,13 +381,16 @@ def kpi_guardrails(
 
     Count shifts and the sharp ticket rise use ``shift`` (20 %); an unchanged
     category mix means no category share of line revenue moved more than
-    ``mix_points`` points on the previous week.
+    ``mix_points`` points on the previous week. Each KPI that several checks
+    read is computed once and kept (:func:`stored_once`).
     """
     out = []
     month = F.col("month")
     chain = F.lit("chain")
+    sm = stored_once(store_month_sales(tx, stores))
+    fs = stored_once(first_store_m1(tx))
     # GMV per square metre
-    gps = kpi_gmv_per_sqm(tx, stores)
+    gps = kpi_gmv_per_sqm(tx, stores, store_months=sm)
     out.append(_breach(gps.filter(F.col("gmv_per_sqm") < 0), 1, "gmv_per_sqm", "negative", F.col("store_id"), month, F.col("gmv_per_sqm")))
     weekly = (
         tx.filter(valid())
@@ -345,7 +405,7 @@ def kpi_guardrails(
     out.append(_breach(stores.filter(F.col("size_sqm").isNull() | (F.col("size_sqm") == 0)), 3, "gmv_per_sqm",
                        "area_zero_or_null", F.col("store_id"), F.lit(None), F.col("size_sqm")))
     # Comparable growth
-    comp = kpi_comp_growth(tx, stores)
+    comp = stored_once(kpi_comp_growth(tx, stores, store_months=sm))
     last_month = comp.agg(F.max("month")).scalar()
     was = comp.select("store_id", F.add_months("month", 1).alias("month")).filter(F.col("month") <= last_month)
     stopped = was.join(comp.select("store_id", "month"), ["store_id", "month"], "left_anti")
@@ -356,7 +416,8 @@ def kpi_guardrails(
     out.append(_breach(_count_shift(comp_n, "month", F.add_months("month", 1), shift), 6, "comp_growth",
                        "comparable_count_shift", chain, month, F.col("n")))
     # Average ticket
-    at_week = kpi_avg_ticket(tx, stores)
+    fw = stored_once(format_weeks(tx, stores))
+    at_week = kpi_avg_ticket(tx, stores, weeks=fw)
     out.append(_breach(at_week.filter(F.col("avg_ticket") < 1), 7, "avg_ticket", "ticket_under_1", F.col("format"), F.lit(None), F.col("avg_ticket")))
     big = (
         tx.filter(valid() & (F.col("total_amount") > 5000))
@@ -375,11 +436,11 @@ def kpi_guardrails(
     )
     mix = _shifted(mix, ["format", "category"], "week", "share", F.date_add("week", 7), "_prev_share")
     moved = mix.groupBy("format", "week").agg(F.max(F.abs(F.col("share") - F.coalesce(F.col("_prev_share"), F.lit(0.0)))).alias("_moved"))
-    rise = _ticket_weeks(tx, stores).filter(F.col("avg_ticket") > F.lit(1 + shift) * F.col("prev_avg_ticket")).join(moved, ["format", "week"])
+    rise = fw.withColumnRenamed("_monday", "week").filter(F.col("avg_ticket") > F.lit(1 + shift) * F.col("prev_avg_ticket")).join(moved, ["format", "week"])
     out.append(_breach(rise.filter(F.col("_moved") <= mix_points), 9, "avg_ticket", "sharp_rise_with_unchanged_mix",
                        F.col("format"), F.col("week"), pct(F.col("avg_ticket") - F.col("prev_avg_ticket"), "prev_avg_ticket")))
     # Retention
-    m1 = kpi_m1_retention(tx)
+    m1 = stored_once(kpi_m1_retention(tx, fs))
     cm = F.col("cohort_month")
     out.append(_breach(m1.filter(F.col("m1_pct") > 100), 10, "m1_retention", "over_100pct", chain, cm, F.col("m1_pct")))
     out.append(_breach(m1.filter(F.col("m1_pct") == 0), 11, "m1_retention", "zero", chain, cm, F.col("m1_pct")))
@@ -389,13 +450,13 @@ def kpi_guardrails(
     empty = span.join(m1.select("cohort_month"), "cohort_month", "left_anti")
     out.append(_breach(empty, 12, "m1_retention", "empty_cohort", chain, cm, F.lit(0)))
     # Loyalty penetration
-    pen = kpi_loyalty_penetration(tx)
+    pen = stored_once(kpi_loyalty_penetration(tx))
     p = F.col("penetration_pct")
     out.append(_breach(pen.filter((p < 0) | (p > 100)), 13, "loyalty_penetration", "outside_0_100", F.col("store_id"), month, p))
     out.append(_breach(pen.filter(F.col("change_pts") < -5), 14, "loyalty_penetration", "fall_over_5_points", F.col("store_id"), month, F.col("change_pts")))
     out.append(_breach(pen.filter(p == 100), 15, "loyalty_penetration", "store_at_100pct", F.col("store_id"), month, p))
     # Health index
-    hi = kpi_health_index(tx, stores)
+    hi = stored_once(kpi_health_index(tx, stores, sm, fs))
     h = F.col("health")
     extremes = hi.groupBy("format", "month").agg(
         F.bool_and(h.isin(0.0, 100.0)).alias("_all"), F.count(F.lit(1)).alias("n")
@@ -405,7 +466,7 @@ def kpi_guardrails(
     out.append(_breach(hi.filter(F.abs(h - F.col("_prev")) > 20), 17, "health_index", "monthly_move_over_20_points",
                        F.col("store_id"), month, h - F.col("_prev")))
     # GMROI
-    gm = kpi_vendor_gmroi(items, tx, products, vendors)
+    gm = stored_once(kpi_vendor_gmroi(items, tx, products, vendors))
     q = F.col("quarter")
     out.append(_breach(gm.filter(F.col("gmroi") < 0), 18, "vendor_gmroi", "negative", F.col("vendor_id"), q, F.col("gmroi")))
     out.append(_breach(gm.filter(F.col("gmroi") > 20), 19, "vendor_gmroi", "over_20", F.col("vendor_id"), q, F.col("gmroi")))
@@ -414,7 +475,7 @@ def kpi_guardrails(
     gone = had.join(gm.select("vendor_id", "quarter"), ["vendor_id", "quarter"], "left_anti")
     out.append(_breach(gone, 20, "vendor_gmroi", "active_items_fall_to_0", F.col("vendor_id"), q, F.lit(0)))
     # Stock-out rate
-    so = kpi_stockout_rate(items, tx, stores, products, vendors)
+    so = stored_once(kpi_stockout_rate(items, tx, stores, products, vendors))
     out.append(_breach(so.filter(F.col("rate_pct") >= 100), 21, "stockout_rate", "all_items_out", F.col("vendor_id"), month, F.col("rate_pct")))
     tot = so.groupBy("month").agg(F.sum("stockout_days").alias("_out"), F.sum("expected_days").alias("_exp"))
     out.append(_breach(tot.filter((F.col("_out") == 0) & (F.col("_exp") > 0)), 22, "stockout_rate", "zero_everywhere", chain, month, F.lit(0)))
@@ -427,14 +488,3 @@ def kpi_guardrails(
     for part in out[1:]:
         result = result.unionByName(part)
     return result
-
-
-def _ticket_weeks(tx: DataFrame, stores: DataFrame) -> DataFrame:
-    """Average ticket per format and ISO week keyed by the week's Monday, with the previous week's."""
-    per = (
-        tx.filter(valid())
-        .join(stores.select("store_id", "format"), "store_id")
-        .groupBy("format", iso_week_monday("transaction_date").alias("week"))
-        .agg(ratio(F.sum("total_amount"), F.count_distinct("transaction_id")).alias("avg_ticket"))
-    )
-    return _shifted(per, ["format"], "week", "avg_ticket", F.date_add("week", 7), "prev_avg_ticket")
