@@ -25,7 +25,7 @@ from shelfscope.functions.columns import (
 )
 from shelfscope.operators import availability
 from shelfscope.operators.cohorts import customer_months
-from shelfscope.session import shared_dir
+from shelfscope.session import stored_once
 
 TICKET_TARGETS = {"HIPERMERCADO": 350.0, "SUPERMERCADO": 250.0, "DESCUENTO": 150.0, "EXPRESS": 120.0}
 
@@ -40,17 +40,6 @@ def _shifted(df: DataFrame, keys: list[str], period: str, value: str, shift: F.C
     return df.join(prev, [*keys, period], "left")
 
 
-def stored_once(df: DataFrame) -> DataFrame:
-    """``df`` computed now and kept in the session's shared checkpoint folder.
-
-    Used for small intermediate results that several reports read: each is
-    computed once instead of once per use, and its lineage is cut, so a lost
-    executor does not re-read the facts behind it.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def store_month_sales(tx: DataFrame, stores: DataFrame) -> DataFrame:
     """Valid GMV and tickets per known store and month, with the store's format and area."""
     return (

@@ -23,6 +23,7 @@ from shelfscope.functions.columns import (
     valid,
 )
 from shelfscope.operators.groups import first_in_group, group_sizes
+from shelfscope.session import stored_once
 
 # ---------------------------------------------------------------- consistency
 
@@ -371,8 +372,9 @@ def weekly_store_activity(tx: DataFrame, top: int = 20) -> DataFrame:
 
     The grid is built per kept store by expanding its week range, then limited
     to weeks that hold any completed sale; no store-by-week cross product.
+    The store-day counts, read four times, are computed once and kept.
     """
-    days = store_days(tx)
+    days = stored_once(store_days(tx))
     kept = (
         days.groupBy("store_id")
         .agg(F.count(F.lit(1)).alias("_active"))

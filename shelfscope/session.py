@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelfscope") -> SparkSession:
@@ -19,6 +19,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shelf
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -48,3 +49,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a writing job, under the shared folder."""
     return os.path.join(shared_dir(spark), "shelfscope", job, uuid.uuid4().hex)
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the session's shared checkpoint folder.
+
+    Used for small intermediate results that several reports read: each is
+    computed once instead of once per use, and its lineage is cut, so a lost
+    executor does not re-read the facts behind it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
