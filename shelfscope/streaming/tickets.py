@@ -14,7 +14,9 @@
   A row counts only if it loaded at most ``max_delay`` after the sale, a rule
   on the row itself, so the result does not depend on arrival order. Each
   batch stores its counted rows under its batch id (a replay overwrites the
-  same folder) and recomputes only the sale days it touched.
+  same folder), partitioned by sale day, and recomputes only the sale days it
+  touched; reading those days prunes to their partitions, so a batch's cost
+  does not grow with the stream's history.
 """
 
 from __future__ import annotations
@@ -103,12 +105,14 @@ def stream_store_daily_activity(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counted_rows(batch, max_delay).write.mode("overwrite").parquet(
-            os.path.join(counted_path, f"batch={batch_id}")
-        )
-        everything = spark.read.parquet(counted_path)
-        touched = everything.filter(F.col("batch") == batch_id).select("sale_day").distinct()
-        fresh = daily_activity(everything.join(touched, "sale_day", "left_semi"))
+        own = os.path.join(counted_path, f"batch={batch_id}")
+        counted_rows(batch, max_delay).write.mode("overwrite").partitionBy("sale_day").parquet(own)
+        # The distinct sale days of one batch: a short list of dates, bounded by the calendar.
+        touched = [r.sale_day for r in spark.read.parquet(own).select("sale_day").distinct().collect()]
+        if not touched:
+            return
+        rows = spark.read.parquet(counted_path).filter(F.col("sale_day").isin(touched))
+        fresh = daily_activity(rows)
         stage = os.path.join(work_dir, f"staging-{batch_id}")
         fresh.write.mode("overwrite").parquet(stage)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

@@ -1,13 +1,18 @@
 """Job-level checks on the shipped tables: approximations, streams against batch, odd rows."""
 
+import glob
 import inspect
+import os
+import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators import loads
 from shelfscope.plans import jobs
 from shelfscope.sources import Tables
+from shelfscope.streaming import tickets as ticket_streams
 from tests.compare import duck
 
 JOB_NAMES = sorted(
@@ -78,6 +83,33 @@ def test_stream_daily_activity_matches_rule(spark, sf_small):
     assert got == sorted(map(tuple, expect.collect()))
 
 
+def test_stream_daily_activity_over_many_batches(spark, sf_small, tmp_path):
+    feed = Tables(spark, sf_small).ticket_feed
+    landing = str(tmp_path / "landing")
+    # Four landing files in sale order, one per trigger, so later batches revisit days of earlier ones.
+    parts = feed.withColumn("_part", F.ntile(4).over(Window.orderBy("_loaded_at", "transaction_id")))
+    for k in range(1, 5):
+        parts.filter(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(os.path.join(landing, f"part{k}"))
+    files = sorted(glob.glob(os.path.join(landing, "part*", "*.parquet")))
+    flat = str(tmp_path / "flat")
+    os.makedirs(flat)
+    for i, f in enumerate(files):
+        shutil.copy(f, os.path.join(flat, f"feed{i}.parquet"))
+    root = str(tmp_path / "run")
+    ticket_streams.stream_store_daily_activity(
+        ticket_streams.feed_stream(spark, flat, max_files=1),
+        os.path.join(root, "counted"), os.path.join(root, "monitor"), os.path.join(root, "_cp"), os.path.join(root, "_work"),
+    ).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(os.path.join(root, "monitor")).select("store_id", "sale_day", "tickets", "rows").collect()))
+    counted = feed.filter(F.col("store_id").isNotNull() & (F.col("_loaded_at") <= F.col("sold_at") + F.expr("INTERVAL 48 HOURS")))
+    expect = counted.groupBy("store_id", F.to_date(F.col("sold_at")).alias("sale_day")).agg(
+        F.count_distinct(F.when(F.col("status") == "COMPLETED", F.col("transaction_id"))).alias("tickets"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    assert len(files) == 4 == len(glob.glob(os.path.join(root, "counted", "batch=*")))
+    assert got == sorted(map(tuple, expect.collect()))
+
+
 def test_land_raw_keeps_feed_multiset(spark, sf_small):
     raw = jobs.land_raw(spark, sf_small).drop("_loaded_date")
     feed = Tables(spark, sf_small).ticket_feed
