@@ -1,4 +1,5 @@
-"""Store activity monitoring: days whose ticket count collapses against the trailing mean.
+"""Store activity monitoring: days whose ticket count collapses against the
+trailing mean, and how late each store's feed rows arrive.
 
 The store-day grid is generated per store from its own first eligible day, so
 stores that sent nothing still get zero rows to alert on. The trailing mean is
@@ -7,7 +8,7 @@ a row-frame window partitioned by store; each partition holds one row per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import completed
@@ -33,3 +34,75 @@ def store_activity_monitor(tx: DataFrame, stores: DataFrame, days: int = 30, rat
     return scored.select("store_id", "day", "tickets", baseline.alias("baseline")).filter(
         F.col("baseline").isNotNull() & (F.col("tickets") < F.lit(ratio) * F.col("baseline"))
     )
+
+
+def _lag_hours(later: str | Column, earlier: str | Column) -> Column:
+    later = F.col(later) if isinstance(later, str) else later
+    earlier = F.col(earlier) if isinstance(earlier, str) else earlier
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
+
+
+def feed_arrival_lag(feed: DataFrame, tx: DataFrame, on_time_hours: float = 2.0, lookback_hours: float = 48.0) -> DataFrame:
+    """Per store of the landing feed: how late rows load after the sale, against the load design.
+
+    The hourly load expects rows within ``on_time_hours`` of the sale and
+    recounts a sale day only for rows loaded within ``lookback_hours``; this
+    report measures both per store (NULL store kept as its own row).
+
+    * Row level, every feed row with a sale and load time: ``rows``,
+      ``rows_on_time``, ``rows_in_lookback`` and ``max_lag_hours``.
+    * New tickets (ids absent from the header table), placed at the store of
+      their first row (earliest load, then smallest file): ``new_tickets``,
+      ``first_on_time``, ``status_changes`` (tickets with a later row of another
+      status) and ``changes_after_lookback`` (those whose first such row loaded
+      more than ``lookback_hours`` after the ticket's sale).
+
+    Tickets are reduced in two grouped passes, per (ticket, status) and then
+    per ticket, both combined map-side, so a ticket repeated on many rows is
+    never gathered whole; existing ids are found with a semi join of the header
+    ids against the feed ids, so the header table is only scanned, not shuffled,
+    when the feed's ids are small enough to broadcast.
+    """
+    timed = feed.filter(F.col("sold_at").isNotNull() & F.col("_loaded_at").isNotNull())
+    lag = _lag_hours("_loaded_at", "sold_at")
+    row_level = timed.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag <= on_time_hours).alias("rows_on_time"),
+        F.count_if(lag <= lookback_hours).alias("rows_in_lookback"),
+        F.max(lag).alias("max_lag_hours"),
+    )
+    ids = timed.filter(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    known = tx.select("transaction_id").join(ids, "transaction_id", "left_semi").distinct()
+    fresh = timed.join(known, "transaction_id", "left_anti").filter(F.col("transaction_id").isNotNull())
+    first_of = F.struct("_loaded_at", "_source_file", "sold_at", "store_id", "status")
+    per_status = fresh.groupBy("transaction_id", "status").agg(
+        F.min("_loaded_at").alias("_at"), F.min(first_of).alias("_first")
+    )
+    per_ticket = per_status.groupBy("transaction_id").agg(
+        F.min("_first").alias("_f"), F.collect_list(F.struct("status", "_at")).alias("_by_status")
+    )
+    other = F.filter("_by_status", lambda x: ~x["status"].eqNullSafe(F.col("_f.status")))
+    changed_at = F.array_min(F.transform(other, lambda x: x["_at"]))
+    tickets = per_ticket.select(
+        F.col("_f.store_id").alias("store_id"),
+        (_lag_hours("_f._loaded_at", "_f.sold_at") <= on_time_hours).alias("_on_time"),
+        changed_at.alias("_changed_at"),
+        F.col("_f.sold_at").alias("_sold_at"),
+    )
+    changed = F.col("_changed_at").isNotNull()
+    ticket_level = tickets.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("new_tickets"),
+        F.count_if("_on_time").alias("first_on_time"),
+        F.count_if(changed).alias("status_changes"),
+        F.count_if(changed & (_lag_hours("_changed_at", "_sold_at") > lookback_hours)).alias("changes_after_lookback"),
+    )
+    t = ticket_level.withColumnRenamed("store_id", "_store")
+    # Every new ticket's first row is a timed row, so its store has a row-level entry.
+    joined = row_level.join(t, row_level["store_id"].eqNullSafe(t["_store"]), "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "store_id",
+        *[F.coalesce(c, zero).alias(c) for c in ("rows", "rows_on_time", "rows_in_lookback")],
+        "max_lag_hours",
+        *[F.coalesce(c, zero).alias(c) for c in ("new_tickets", "first_on_time", "status_changes", "changes_after_lookback")],
+    )

@@ -753,6 +753,12 @@ def gmv_consistency_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.gmv_consistency_gate(t.transactions, t.transaction_items)
 
 
+def feed_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store: how late landing-feed rows and new tickets arrive against the 2-hour and 48-hour design."""
+    t = Tables(spark, base_dir)
+    return monitoring.feed_arrival_lag(t.ticket_feed, t.transactions)
+
+
 def store_activity_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store-days under 20% of the trailing 30-day mean."""
     t = Tables(spark, base_dir)

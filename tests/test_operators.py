@@ -93,6 +93,36 @@ def test_reach_rollup_counts_a_customer_once_per_region(spark):
     ]
 
 
+def _june(day: int, hour: int) -> dt.datetime:
+    return dt.datetime(2025, 6, day, hour, tzinfo=dt.timezone.utc)
+
+
+def test_feed_arrival_lag_example(spark):
+    at = _june
+    feed = [
+        # N1: first row 1 h late (tie on load time broken by the smaller file), returned 3 days after the sale
+        ("N1", "S1", "COMPLETED", at(1, 10), at(1, 11), "b"),
+        ("N1", "S2", "COMPLETED", at(1, 10), at(1, 11), "a"),
+        ("N1", "S1", "RETURNED", at(1, 10), at(4, 10), "c"),
+        ("N1", "S1", "COMPLETED", at(1, 10), at(5, 10), "d"),
+        # N2: first row 30 h late, a NULL status a day later counts as a change within the lookback
+        ("N2", "S1", "COMPLETED", at(2, 0), at(3, 6), "e"),
+        ("N2", "S1", None, at(2, 0), at(3, 20), "f"),
+        # E1 is already in the header table: its rows count, the ticket does not
+        ("E1", "S1", "RETURNED", at(1, 0), at(7, 0), "g"),
+        # a row without a store
+        ("N3", None, "COMPLETED", at(3, 0), at(3, 1), "h"),
+    ]
+    schema = "transaction_id string, store_id string, status string, sold_at timestamp, _loaded_at timestamp, _source_file string"
+    tx = tx_rows(spark, [("E1", D(2025, 5, 31), "S1", None, False, "CASH", Decimal("5.00"), "COMPLETED")])
+    got = {r.store_id: r for r in monitoring.feed_arrival_lag(spark.createDataFrame(feed, schema), tx).collect()}
+    s1, s2, none = got["S1"], got["S2"], got[None]
+    assert (s1.rows, s1.rows_on_time, s1.rows_in_lookback, s1.max_lag_hours) == (6, 1, 3, 144.0)
+    assert (s1.new_tickets, s1.first_on_time, s1.status_changes, s1.changes_after_lookback) == (1, 0, 1, 0)
+    assert (s2.rows, s2.new_tickets, s2.first_on_time, s2.status_changes, s2.changes_after_lookback) == (1, 1, 1, 1, 1)
+    assert (none.rows, none.new_tickets, none.first_on_time) == (1, 1, 1)
+
+
 def test_pareto_example(spark):
     rev = spark.createDataFrame([("a", Decimal(50)), ("b", Decimal(25)), ("c", Decimal(15)), ("d", Decimal(10))], "category string, revenue decimal(38,2)")
     rows = merchandise._pareto(rev, [], 80.0).orderBy("position").collect()
