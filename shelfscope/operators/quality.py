@@ -22,7 +22,7 @@ from shelfscope.functions.columns import (
     round_half_up,
     valid,
 )
-from shelfscope.operators.groups import first_in_group, group_sizes
+from shelfscope.operators.groups import first_in_group, group_sizes, repeat_rows
 from shelfscope.session import stored_once
 
 # ---------------------------------------------------------------- consistency
@@ -466,27 +466,45 @@ def double_assignment(promos: DataFrame) -> DataFrame:
 def assignment_overlaps(promos: DataFrame) -> DataFrame:
     """Pairs of one store's assignment rows whose closed date intervals intersect.
 
-    The join keeps the store equality, so it only pairs rows of one store; a
-    store holds one row per experiment arm it was put in.
+    Rows are ordered by (start, end, experiment, variant, type); each pair is
+    reported once with the earlier row first, and identical rows are distinct
+    rows. The pairs come from an interval join instead of pairing all rows of
+    a store: identical rows are first collapsed with their copy count, each row
+    is spread over the calendar months between its lower and upper date, and
+    rows meet only on (store, month). A pair is kept in one month only, the
+    month of the later of the two lower dates, which both rows cover whenever
+    they intersect. Copies are expanded at the end (n_a x n_b for two distinct
+    rows, n(n-1)/2 among copies of one row) by the skew-safe row repeater.
     """
+    cols = ["store_id", "promo_name", "variant", "start_date", "end_date", "promo_type"]
     order = ["start_date", "end_date", "promo_name", "variant", "promo_type"]
-    numbered = promos.withColumn("_rn", F.row_number().over(Window.partitionBy("store_id").orderBy(*order)))
-    a = numbered.select(*[F.col(c).alias(f"a_{c}") for c in numbered.columns])
-    b = numbered.select(*[F.col(c).alias(f"b_{c}") for c in numbered.columns])
+    lo, hi = F.least("start_date", "end_date"), F.greatest("start_date", "end_date")
+    months = F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("INTERVAL 1 MONTH"))
+    spread = promos.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(
+        *cols, "_n", F.struct(*order).alias("_key"), lo.alias("_lo"), F.explode(months).alias("_month")
+    )
+    a = spread.select(*[F.col(c).alias(f"a_{c}") for c in spread.columns])
+    b = spread.select(*[F.col(c).alias(f"b_{c}") for c in spread.columns])
     cond = (
         (F.col("a_store_id") == F.col("b_store_id"))
-        & (F.col("a__rn") < F.col("b__rn"))
+        & (F.col("a__month") == F.col("b__month"))
+        & (F.col("a__key") <= F.col("b__key"))
         & (F.col("a_start_date") <= F.col("b_end_date"))
         & (F.col("b_start_date") <= F.col("a_end_date"))
+        & (F.col("a__month") == F.trunc(F.greatest("a__lo", "b__lo"), "month"))
     )
-    return a.join(b, cond).select(
+    same_row = F.col("a__key") == F.col("b__key")
+    copies = F.when(same_row, F.col("a__n") * (F.col("a__n") - 1) / 2).otherwise(F.col("a__n") * F.col("b__n"))
+    pairs = a.join(b, cond).select(
         F.col("a_store_id").alias("store_id"),
         F.col("a_promo_name").alias("promo_a"), F.col("a_variant").alias("variant_a"),
         F.col("a_start_date").alias("start_a"), F.col("a_end_date").alias("end_a"),
         F.col("b_promo_name").alias("promo_b"), F.col("b_variant").alias("variant_b"),
         F.col("b_start_date").alias("start_b"), F.col("b_end_date").alias("end_b"),
         (F.col("a_promo_name") == F.col("b_promo_name")).alias("same_experiment"),
+        copies.cast("long").alias("_copies"),
     )
+    return repeat_rows(pairs, "_copies")
 
 
 def pretest_totals(tx: DataFrame, promos: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hand-built cases for thresholds and formulas, with odd rows mixed in."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -123,6 +124,44 @@ def test_feed_arrival_lag_example(spark):
     assert (none.rows, none.new_tickets, none.first_on_time) == (1, 1, 1)
 
 
+def _overlaps_brute(rows):
+    """All pairs of a store's rows whose intervals meet, earlier row first, by plain Python loops."""
+    def key(r):
+        return tuple((v is not None, v) for v in (r[3], r[4], r[1], r[2], r[5]))
+    out = []
+    by_store = {}
+    for r in rows:
+        if r[0] is not None:
+            by_store.setdefault(r[0], []).append(r)
+    for store, rs in by_store.items():
+        rs = sorted(rs, key=key)
+        for i in range(len(rs)):
+            for j in range(i + 1, len(rs)):
+                a, b = rs[i], rs[j]
+                if None in (a[3], a[4], b[3], b[4]) or not (a[3] <= b[4] and b[3] <= a[4]):
+                    continue
+                same = None if a[1] is None or b[1] is None else a[1] == b[1]
+                out.append((store, a[1], a[2], a[3], a[4], b[1], b[2], b[3], b[4], same))
+    return sorted(out, key=repr)
+
+
+def test_assignment_overlaps_against_brute_force(spark):
+    rng = random.Random(7)
+    base = D(2024, 1, 1)
+    rows = []
+    for _ in range(160):
+        store = rng.choice(["S1", "S1", "S1", "S2", "S3", None])
+        start = base + dt.timedelta(days=rng.randrange(0, 200))
+        end = start + dt.timedelta(days=rng.randrange(-5, 90))  # some intervals are inverted
+        if rng.random() < 0.05:
+            start = None
+        rows.append((store, rng.choice(["P1", "P2", None]), rng.choice(["A", "B"]), start, end, rng.choice(["X", "Y"])))
+    rows += [rows[0], rows[0], rows[1]]  # identical rows are distinct rows
+    df = spark.createDataFrame(rows, SCHEMAS["store_promotions"])
+    got = sorted((tuple(r) for r in quality.assignment_overlaps(df).collect()), key=repr)
+    assert got == _overlaps_brute(rows)
+
+
 def test_pareto_example(spark):
     rev = spark.createDataFrame([("a", Decimal(50)), ("b", Decimal(25)), ("c", Decimal(15)), ("d", Decimal(10))], "category string, revenue decimal(38,2)")
     rows = merchandise._pareto(rev, [], 80.0).orderBy("position").collect()
