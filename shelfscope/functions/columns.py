@@ -9,13 +9,26 @@ Row filters used throughout:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY38 = T.DecimalType(38, 2)
 
 
+def value_now(one_row: DataFrame, type_name: str) -> Column:
+    """The single value of a one-row, one-column aggregate, as a literal of ``type_name``.
+
+    The aggregate runs right away and returns one value. Filters built on the
+    literal are plain constants, so they reach the Parquet scan as pushed
+    filters (row groups outside the window are skipped) and prune the
+    partitions of a date-partitioned table, which a filter on a scalar
+    subquery cannot do.
+    """
+    row = one_row.first()
+    return F.lit(None if row is None else row[0]).cast(type_name)
+
+
 def c(name: str | Column) -> Column:
     return F.col(name) if isinstance(name, str) else name
 

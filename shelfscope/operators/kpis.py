@@ -22,6 +22,7 @@ from shelfscope.functions.columns import (
     quarter_start,
     ratio,
     valid,
+    value_now,
 )
 from shelfscope.operators import availability
 from shelfscope.operators.cohorts import customer_months
@@ -114,8 +115,8 @@ def kpi_avg_ticket(
 
 
 def cutoff_date(tx: DataFrame) -> Column:
-    """Latest completed ticket date, as a scalar subquery."""
-    return tx.filter(completed()).agg(F.max("transaction_date")).scalar()
+    """Latest completed ticket date, computed first and used as a literal."""
+    return value_now(tx.filter(completed()).agg(F.max("transaction_date")), "date")
 
 
 def _m1(cells: DataFrame, keys: list[str], cutoff: Column) -> DataFrame:
@@ -281,7 +282,8 @@ def kpi_p75_targets(tx: DataFrame, stores: DataFrame, p: float = 0.75) -> DataFr
     first = tx.filter(valid()).agg(F.min("transaction_date").alias("_min")).select(
         F.when(F.col("_min") == F.trunc("_min", "quarter"), F.col("_min"))
         .otherwise(F.add_months(F.trunc("_min", "quarter"), 3))
-    ).scalar()
+    )
+    first = value_now(first, "date")
     sold = (
         tx.filter(valid())
         .select("store_id", "transaction_date", "total_amount")

@@ -23,6 +23,7 @@ from shelfscope.functions.columns import (
     ratio,
     round_half_up,
     valid,
+    value_now,
 )
 
 STORE_ATTRS = ["store_name", "country", "city", "format", "size_sqm", "region"]
@@ -69,11 +70,12 @@ def cutoff(tx: DataFrame, as_of: dt.date | str | None = None) -> Column:
     """The reporting cutoff as a scalar column.
 
     It is the latest date of any completed ticket (any amount), unless ``as_of``
-    fixes it. Computed once as a scalar subquery, so filters on it reach the scan.
+    fixes it. It is computed first (one pass over two columns) and used as a
+    literal, so the report windows derived from it reach the scan.
     """
     if as_of is not None:
         return F.lit(str(as_of)).cast("date")
-    return tx.filter(completed()).agg(F.max("transaction_date")).scalar()
+    return value_now(tx.filter(completed()).agg(F.max("transaction_date")), "date")
 
 
 def periods(cut: Column) -> dict[str, Column]:
