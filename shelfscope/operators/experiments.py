@@ -84,16 +84,30 @@ def week_panel(daily: DataFrame, arms: DataFrame, lo: F.Column, hi: F.Column) ->
     )
 
 
+def within_windows(tx: DataFrame, arms: DataFrame, lo: F.Column, hi: F.Column) -> DataFrame:
+    """Tickets dated between the earliest ``lo`` and the latest ``hi`` of all arms.
+
+    The two bounds come from the small assignment table and are used as
+    literals, so the date filter reaches the Parquet scan and the panel reads
+    only the weeks around the experiments, not the whole sales history. The
+    exact per-arm window is applied afterwards by :func:`week_panel`.
+    """
+    row = arms.agg(F.min(lo).alias("lo"), F.max(hi).alias("hi")).first()
+    first, last = (None, None) if row is None else (row["lo"], row["hi"])
+    d = F.col("transaction_date")
+    return tx.filter(d.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
 def store_week_panel(tx: DataFrame, arms: DataFrame) -> DataFrame:
     """Store-week panel during each experiment, [start, end] inclusive."""
-    return week_panel(store_daily_sales(tx), arms, F.col("start_date"), F.col("end_date"))
+    lo, hi = F.col("start_date"), F.col("end_date")
+    return week_panel(store_daily_sales(within_windows(tx, arms, lo, hi)), arms, lo, hi)
 
 
 def pretest_panel(tx: DataFrame, arms: DataFrame, weeks: int = 6) -> DataFrame:
     """Store-week panel over the ``weeks`` weeks before each experiment, [start - 7·weeks, start)."""
-    return week_panel(
-        store_daily_sales(tx), arms, F.date_sub("start_date", 7 * weeks), F.date_sub("start_date", 1)
-    )
+    lo, hi = F.date_sub("start_date", 7 * weeks), F.date_sub("start_date", 1)
+    return week_panel(store_daily_sales(within_windows(tx, arms, lo, hi)), arms, lo, hi)
 
 
 def ab_effect(panel: DataFrame, metric: str = "gmv") -> DataFrame:
