@@ -277,6 +277,44 @@ def kpi_stockout_rate(
     )
 
 
+def kpi_region_rollup(tx: DataFrame, stores: DataFrame) -> DataFrame:
+    """GMV per m², average ticket and loyalty penetration per region and month.
+
+    Tickets are reduced to store-month rows in one pass (valid GMV and ticket
+    rows for the sales KPIs, all ticket rows and card tickets for
+    penetration, which takes every status as the store-level KPI does), then
+    summed per region, so each store's area counts once per month and only
+    for stores with valid sales that month. GMV per m² divides the GMV of the
+    selling stores with a positive area by their area, as the store-level KPI
+    leaves stores without an area out. Known stores only; a store listed more
+    than once takes its smallest region and area. Ticket counts are rows.
+    """
+    st = stores.groupBy("store_id").agg(F.min("region").alias("region"), F.min("size_sqm").alias("size_sqm"))
+    per_store = tx.groupBy("store_id", month_start("transaction_date").alias("month")).agg(
+        money(F.sum(F.when(valid(), F.col("total_amount")))).alias("gmv"),
+        F.count_if(valid()).alias("valid_tickets"),
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("loyalty_card") == F.lit(True)).alias("card_tickets"),
+    ).join(st, "store_id")
+    selling = F.col("valid_tickets") > 0
+    with_area = selling & (F.col("size_sqm") > 0)
+    per = per_store.groupBy("region", "month").agg(
+        F.count_if(selling).alias("selling_stores"),
+        money(F.coalesce(F.sum("gmv"), F.lit(0))).alias("gmv"),
+        F.sum(F.when(with_area, F.col("size_sqm"))).cast("bigint").alias("area_sqm"),
+        F.sum(F.when(with_area, F.col("gmv"))).alias("_gmv_area"),
+        F.sum("valid_tickets").cast("bigint").alias("valid_tickets"),
+        F.sum("tickets").cast("bigint").alias("tickets"),
+        F.sum("card_tickets").cast("bigint").alias("card_tickets"),
+    )
+    return per.select(
+        "region", "month", "selling_stores", "gmv", "area_sqm",
+        ratio("_gmv_area", "area_sqm").alias("gmv_per_sqm"),
+        "valid_tickets", ratio("gmv", "valid_tickets").alias("avg_ticket"),
+        "tickets", "card_tickets", pct("card_tickets", "tickets").alias("penetration_pct"),
+    )
+
+
 def kpi_p75_targets(tx: DataFrame, stores: DataFrame, p: float = 0.75) -> DataFrame:
     """Per format, the ``p`` quantile of store GMV per m² in the first full quarter of data."""
     first = tx.filter(valid()).agg(F.min("transaction_date").alias("_min")).select(

@@ -838,6 +838,12 @@ def kpi_p75_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.kpi_p75_targets(t.transactions, t.stores)
 
 
+def kpi_region_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GMV per m², average ticket and loyalty penetration per region and month."""
+    t = Tables(spark, base_dir)
+    return kpis.kpi_region_rollup(t.transactions, t.stores)
+
+
 def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight KPIs with targets and status in one long table."""
     t = Tables(spark, base_dir)

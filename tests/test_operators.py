@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.stats import arm_moments, welch_table
-from shelfscope.operators import availability, cohorts, experiments, governance, loads, merchandise, monitoring, quality, warehouse
+from shelfscope.operators import (
+    availability, cohorts, experiments, governance, kpis, loads, merchandise, monitoring, quality, warehouse,
+)
 from shelfscope.sources.tables import SCHEMAS
 
 D = dt.date
@@ -162,6 +164,31 @@ def test_assignment_overlaps_against_brute_force(spark):
     assert got == _overlaps_brute(rows)
 
 
+def test_region_rollup_counts_each_area_once(spark):
+    jan = D(2024, 1, 5)
+    rows = [
+        ("T1", jan, "S1", None, True, "CARD", Decimal("100.00"), "COMPLETED"),
+        ("T2", jan, "S1", None, None, "CASH", Decimal("50.00"), "COMPLETED"),
+        ("T3", jan, "S2", None, False, "CASH", Decimal("30.00"), "COMPLETED"),
+        ("T4", jan, "S3", None, True, "CASH", Decimal("20.00"), "RETURNED"),
+        ("T5", jan, "S9", None, True, "CASH", Decimal("70.00"), "COMPLETED"),
+    ]
+    stores = spark.createDataFrame(
+        [
+            ("S1", "a", "ES", "x", "express", 100, D(2020, 1, 1), "North"),
+            ("S1", "a", "ES", "x", "express", 100, D(2020, 1, 1), "South"),
+            ("S2", "b", "ES", "y", "express", 0, D(2020, 1, 1), "North"),
+            ("S3", "c", "ES", "z", "express", 400, D(2020, 1, 1), "North"),
+        ],
+        SCHEMAS["stores"],
+    )
+    (r,) = kpis.kpi_region_rollup(tx_rows(spark, rows), stores).collect()
+    # S1 and S2 sell; S2 has no area; S3 only has a return; S9 is unknown.
+    assert (r.region, r.month, r.selling_stores, float(r.gmv), r.area_sqm) == ("North", D(2024, 1, 1), 2, 180.0, 100)
+    assert r.gmv_per_sqm == 1.5 and r.valid_tickets == 3 and r.avg_ticket == 60.0
+    assert (r.tickets, r.card_tickets, r.penetration_pct) == (4, 2, 50.0)
+
+
 def test_pareto_example(spark):
     rev = spark.createDataFrame([("a", Decimal(50)), ("b", Decimal(25)), ("c", Decimal(15)), ("d", Decimal(10))], "category string, revenue decimal(38,2)")
     rows = merchandise._pareto(rev, [], 80.0).orderBy("position").collect()
