@@ -20,7 +20,6 @@ from shelfscope.functions.columns import (
     pct,
     present,
     round_half_up,
-    valid,
 )
 from shelfscope.operators.groups import first_in_group, group_sizes, repeat_rows
 from shelfscope.session import stored_once
