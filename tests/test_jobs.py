@@ -129,3 +129,16 @@ def test_upsert_keeps_one_row_per_ticket(spark, sf_small):
 def test_every_job_runs_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert df.count() >= 0
+
+
+PLAN_NODES_RULED_OUT = (
+    "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+    "CartesianProduct", "BroadcastNestedLoopJoin",
+)
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_plan_has_no_python_or_nested_loop_nodes(spark, sf_small, name):
+    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    found = [node for node in PLAN_NODES_RULED_OUT if node in plan]
+    assert not found, f"{name} plans {found}"
