@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.stats import arm_moments, welch_table
 from shelfscope.operators import (
-    availability, cohorts, experiments, governance, kpis, loads, merchandise, monitoring, quality, warehouse,
+    availability, cohorts, experiments, governance, kpis, loads, merchandise, monitoring, quality, sales, warehouse,
 )
 from shelfscope.sources.tables import SCHEMAS
 
@@ -189,6 +189,15 @@ def test_region_rollup_counts_each_area_once(spark):
     assert (r.tickets, r.card_tickets, r.penetration_pct) == (4, 2, 50.0)
 
 
+def test_windows_of_an_empty_ticket_table_are_empty(spark):
+    tx = tx_rows(spark, [])
+    stores = spark.createDataFrame([("S1", "a", "ES", "x", "express", 100, D(2020, 1, 1), "North")], SCHEMAS["stores"])
+    promos = spark.createDataFrame([], SCHEMAS["store_promotions"])
+    assert sales.comp_sales(tx, stores).count() == 0
+    assert sales.reporting_periods(tx).first().cutoff is None
+    assert experiments.store_week_panel(tx, promos.select("promo_name", "store_id", "variant", "start_date", "end_date")).count() == 0
+
+
 def test_pareto_example(spark):
     rev = spark.createDataFrame([("a", Decimal(50)), ("b", Decimal(25)), ("c", Decimal(15)), ("d", Decimal(10))], "category string, revenue decimal(38,2)")
     rows = merchandise._pareto(rev, [], 80.0).orderBy("position").collect()
