@@ -193,3 +193,37 @@ def ticket_quantiles_approx(tx: DataFrame, stores: DataFrame, rel_err: float = 0
     )
     q = relative_quantiles(rows, ["format", "month"], "total_amount", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}, rel_err)
     return q.select("format", "month", F.col("count").alias("tickets"), "p25", "p50", "p75", "p95")
+
+
+def basket_size_distribution(items: DataFrame, tx: DataFrame, stores: DataFrame) -> DataFrame:
+    """Exact histograms of lines and units per valid ticket, per format and month.
+
+    One row per (format, month, measure, value): ``measure`` is ``lines``
+    (line rows of the ticket, repeats included) or ``units`` (sum of their
+    quantity); a ticket without lines has 0 of both. ``tickets`` counts the
+    valid ticket rows at that value and ``share_pct`` is their share of the
+    format-month's tickets. Stores missing from the store table keep a NULL
+    format; a store listed more than once takes its smallest format.
+
+    Lines are reduced per ticket with map-side combining, so a ticket with a
+    huge number of lines is never gathered whole; the share window runs over
+    the aggregated bins of one format-month only.
+    """
+    per_ticket = items.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")
+    )
+    fmt = stores.groupBy("store_id").agg(F.min("format").alias("format"))
+    heads = tx.filter(valid()).select("transaction_id", "store_id", month_start("transaction_date").alias("month"))
+    tickets = heads.join(per_ticket, "transaction_id", "left").join(fmt, "store_id", "left")
+    measures = F.array(
+        F.struct(F.lit("lines").alias("measure"), F.coalesce("_lines", F.lit(0)).cast("bigint").alias("value")),
+        F.struct(F.lit("units").alias("measure"), F.coalesce("_units", F.lit(0)).cast("bigint").alias("value")),
+    )
+    bins = (
+        tickets.select("format", "month", F.explode(measures).alias("_m"))
+        .groupBy("format", "month", F.col("_m.measure").alias("measure"), F.col("_m.value").alias("value"))
+        .agg(F.count(F.lit(1)).alias("tickets"))
+    )
+    total = F.sum("tickets").over(Window.partitionBy("format", "month", "measure"))
+    return bins.withColumn("share_pct", pct("tickets", total))
+

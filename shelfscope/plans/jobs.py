@@ -364,6 +364,12 @@ def vendor_category_gmroi(spark: SparkSession, base_dir: str) -> DataFrame:
     return merchandise.vendor_category_gmroi(t.transaction_items, t.transactions, t.products, t.vendors)
 
 
+def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histograms of lines and units per valid ticket, per format and month."""
+    t = Tables(spark, base_dir)
+    return merchandise.basket_size_distribution(t.transaction_items, t.transactions, t.stores)
+
+
 def promo_basket_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Basket value and units with and without promotion per category."""
     t = Tables(spark, base_dir)

@@ -198,6 +198,32 @@ def test_windows_of_an_empty_ticket_table_are_empty(spark):
     assert experiments.store_week_panel(tx, promos.select("promo_name", "store_id", "variant", "start_date", "end_date")).count() == 0
 
 
+def test_basket_size_distribution_example(spark):
+    jan = D(2024, 1, 5)
+    tx = tx_rows(spark, [
+        ("T1", jan, "S1", None, False, "CASH", Decimal("10.00"), "COMPLETED"),
+        ("T2", jan, "S1", None, False, "CASH", Decimal("10.00"), "COMPLETED"),
+        ("T3", jan, "S1", None, False, "CASH", Decimal("10.00"), "RETURNED"),
+        ("T4", jan, "S9", None, False, "CASH", Decimal("10.00"), "COMPLETED"),
+    ])
+    items = spark.createDataFrame(
+        [("L1", "T1", "I1", 2, Decimal("5.00"), False), ("L1", "T1", "I1", 2, Decimal("5.00"), False),
+         ("L3", "T3", "I1", 9, Decimal("5.00"), False), ("L4", "T4", "I2", 1, Decimal("5.00"), False)],
+        SCHEMAS["transaction_items"],
+    )
+    stores = spark.createDataFrame([("S1", "a", "ES", "x", "express", 100, D(2020, 1, 1), "North")], SCHEMAS["stores"])
+    got = sorted(
+        (r.format or "", r.measure, r.value, r.tickets, r.share_pct)
+        for r in merchandise.basket_size_distribution(items, tx, stores).collect()
+    )
+    # T1 has a repeated line (2 lines, 4 units); T2 has none; the returned T3 is out; T4's store is unknown.
+    assert got == [
+        ("", "lines", 1, 1, 100.0), ("", "units", 1, 1, 100.0),
+        ("express", "lines", 0, 1, 50.0), ("express", "lines", 2, 1, 50.0),
+        ("express", "units", 0, 1, 50.0), ("express", "units", 4, 1, 50.0),
+    ]
+
+
 def test_pareto_example(spark):
     rev = spark.createDataFrame([("a", Decimal(50)), ("b", Decimal(25)), ("c", Decimal(15)), ("d", Decimal(10))], "category string, revenue decimal(38,2)")
     rows = merchandise._pareto(rev, [], 80.0).orderBy("position").collect()
