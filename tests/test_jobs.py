@@ -158,3 +158,16 @@ def test_plan_has_no_python_or_nested_loop_nodes(spark, sf_small, name):
     plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     found = [node for node in PLAN_NODES_RULED_OUT if node in plan]
     assert not found, f"{name} plans {found}"
+
+
+@pytest.mark.parametrize("name", ["comp_sales", "space_productivity", "ab_effect_by_store", "pretest_balance"])
+def test_report_window_reaches_the_scan(spark, sf_small, name):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # print scan filters in full
+    try:
+        plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transactions.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(transaction_date" in line for line in scans), scans
+
