@@ -284,8 +284,12 @@ def store_days(tx: DataFrame) -> DataFrame:
 
 
 def daily_store_activity(tx: DataFrame) -> DataFrame:
-    """Completed tickets per store-day with the data set's first and last day, span and active stores."""
-    days = store_days(tx)
+    """Completed tickets per store-day with the data set's first and last day, span and active stores.
+
+    The store-day counts feed both the rows and the one-row span, so they are
+    computed once and kept.
+    """
+    days = stored_once(store_days(tx))
     span = days.agg(
         F.struct(
             F.min("transaction_date").alias("first_day"),
