@@ -6,10 +6,9 @@ means a smaller document id, then a smaller line number. Equal lines are found
 by hash. For the others, each line is cut into ``max_edits + 1`` segments: two
 lines within that distance share one segment unchanged, at places that differ by
 no more than their lengths allow. So each line is looked up under a few of its
-substrings only, by length and segment number. Pairs found are first compared by
-which letters occur an odd number of times, which any edit changes in at most
-two places, and then verified by a bit-parallel edit distance over the diagonal
-band that the threshold leaves.
+substrings only, by length and segment number. Pairs found are compared by which
+letters occur an odd number of times, and then verified by a bit-parallel edit
+distance over the diagonal band that the threshold leaves.
 
 Lines are trimmed for comparison. Lines shorter than ``min_chars`` are never
 removed and those shorter than ``near_chars`` only if they are equal. A null text
@@ -19,6 +18,7 @@ their lines. Every row is returned, with an empty text if nothing is left of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.session import stored_once
 
-MAX_EDITS = 2
+MAX_EDITS = 1
 MIN_CHARS = 10
 NEAR_CHARS = 40
 # Frequent letters of Latin-script text; the more of them, the fewer pairs need verifying.
@@ -45,10 +45,10 @@ def lookup(table: DataFrame, weight: Column | None = None) -> DataFrame:
 
 
 def letter_parity(line: Column) -> Column:
-    """One bit per letter of ``LETTERS``: whether it occurs an odd number of times."""
+    """One bit per letter of ``LETTERS``: whether it occurs an odd number of times. An edit changes two bits at most."""
     size = F.octet_length(line)
-    bits = [F.shiftleft((size - F.octet_length(F.replace(line, F.lit(c)))) % 2, n) for n, c in enumerate(LETTERS)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+    add = lambda bits, letter: F.shiftleft(bits, 1) + (size - F.octet_length(F.replace(line, letter))) % 2
+    return F.aggregate(F.array(*[F.lit(c) for c in LETTERS]), F.lit(0), add)
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -92,11 +92,16 @@ def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
     one from cell ``i - 1`` to cell ``i`` of the column. The distance is followed
     along the lower edge of the band and then along the last row.
     """
+    one = lambda value, f: F.get(F.transform(F.array(value), f), F.lit(0))  # names a value so that it is computed once
+    text = F.struct(F.split(a, "").alias("rows"), F.split(b, "").alias("columns"), F.char_length(a).alias("n_rows"), F.char_length(b).alias("n_columns"))
+    near = F.abs(F.char_length(a) - F.char_length(b)) <= max_edits
+    return F.when(near, one(text, lambda t: _banded(t["rows"], t["columns"], t["n_rows"], t["n_columns"], max_edits, one))).otherwise(max_edits + 1)
+
+
+def _banded(rows: Column, columns: Column, n_rows: Column, n_columns: Column, max_edits: int, one: Callable) -> Column:
     width = 2 * max_edits + 1
     full = F.lit((1 << width) - 1)
     invert = lambda x: x.bitwiseXOR(full)
-    rows, columns = F.split(a, ""), F.split(b, "")
-    n_rows, n_columns = F.char_length(a), F.char_length(b)
 
     def step(state: Column, column: Column) -> Column:
         letter = F.get(columns, column)
@@ -125,9 +130,8 @@ def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
         )
 
     start = F.struct(F.lit(((1 << (max_edits + 1)) - 1) << max_edits).alias("up"), F.lit(0).alias("down"), F.least(F.lit(max_edits), n_rows).alias("distance"))
-    one = lambda value, f: F.get(F.transform(F.array(value), f), F.lit(0))  # names a value so that it is computed once
     walk = F.aggregate(F.sequence(F.lit(0), n_columns - 1), start, lambda s, c: one(one(step(s, c), diagonal), across), lambda s: s["distance"])
-    return F.when(F.abs(n_rows - n_columns) > max_edits, max_edits + 1).when(n_columns == 0, n_rows).otherwise(walk)
+    return F.when(n_columns == 0, n_rows).otherwise(walk)
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -136,8 +140,10 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     ``at`` is the line's place (document id, text hash, line number), which also
     gives the order of lines. ``k1`` and ``k2`` together identify its content.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select(F.struct("doc_id", "hash", "number").alias("at"), F.btrim("line", F.lit(" \t\r")).alias("line"))
+    # Trimmed before the explode, so that later expressions read a finished column instead of trimming again.
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.posexplode(trimmed).alias("number", "line"))
+    lines = lines.select(F.struct("doc_id", "hash", "number").alias("at"), "line")
     return lines.filter(F.char_length("line") >= MIN_CHARS).select("at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), "line")
 
 
@@ -145,16 +151,18 @@ def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """(k1, k2) of the lines that are within ``max_edits`` of an earlier one. ``lines`` holds each content once."""
     lines = lines.filter(F.char_length("line") >= max(NEAR_CHARS, max_edits + 1))
     line, length = F.col("line"), F.char_length("line")
-    index = lines.select(F.col("k1").alias("a"), letter_parity(line).alias("parity_a"), F.explode(segment_keys(line, length, max_edits)).alias("key_a"))
-    probe = lines.select(F.col("k1").alias("b"), letter_parity(line).alias("parity_b"), F.explode(probe_keys(line, length, max_edits)).alias("key_b"))
-    likely = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * max_edits
-    pairs = index.join(probe, (F.col("key_a") == F.col("key_b")) & (F.col("a") != F.col("b")) & likely)
+    index = lines.select(F.col("k1").alias("a"), F.explode(segment_keys(line, length, max_edits)).alias("key_a"))
+    probe = lines.select(F.col("k1").alias("b"), F.posexplode(probe_keys(line, length, max_edits)).alias("place", "key_b"))
+    # The first keys lead to lines of the same length, which find each other; one direction is enough.
+    mutual = F.col("place") < sum(2 * min(n, max_edits - n) + 1 for n in range(max_edits + 1))
+    pairs = index.join(probe, (F.col("key_a") == F.col("key_b")) & ((F.col("a") < F.col("b")) | ~mutual))
     pairs = stored_once(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     wanted = stored_once(pairs.select(F.explode(F.array("a", "b")).alias("k")).distinct())
-    found = stored_once(lines.join(lookup(wanted), F.col("k1") == F.col("k")).select("k1", "k2", "at", "line"))
-    one, two = (found.select(F.col("k1").alias(f"k_{x}"), F.struct("at", "k1", "k2").alias(f"id_{x}"), F.col("line").alias(f"line_{x}")) for x in "ab")
-    close = pairs.join(one, F.col("a") == F.col("k_a")).join(two, F.col("b") == F.col("k_b"))
+    found = stored_once(lines.join(lookup(wanted), F.col("k1") == F.col("k")).select("k1", "k2", "at", "line", letter_parity(line).alias("parity")))
+    one, two = (found.select(*[F.col(c).alias(f"{c}_{x}") for c in ("k1", "line", "parity")], F.struct("at", "k1", "k2").alias(f"id_{x}")) for x in "ab")
+    close = pairs.join(one, F.col("a") == F.col("k1_a")).join(two, F.col("b") == F.col("k1_b"))
+    close = close.filter(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * max_edits)
     close = close.filter(edit_distance(F.col("line_a"), F.col("line_b"), max_edits) <= max_edits)
     return close.select(F.greatest("id_a", "id_b").alias("later")).select("later.k1", "later.k2").distinct()
 

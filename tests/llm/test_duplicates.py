@@ -114,7 +114,7 @@ def test_repeated_lines_go(spark):
         lines = []
         for _ in range(dice.randint(0, 6)):
             line = [*dice.choice(pool)]
-            for _ in range(dice.choice([0, 0, 1, 2, 3])):
+            for _ in range(dice.choice([0, 0, 1, 1, 2])):
                 line[dice.randrange(len(line))] = dice.choice("xyz")
             lines.append("".join(line) + dice.choice(["", "", " ", "\t"]))
         rows.append((number, "\n".join(lines), number))
@@ -127,7 +127,7 @@ def test_repeated_lines_go(spark):
         for line in (text or "").split("\n"):
             plain = line.strip(" \t\r")
             known = len(plain) >= 10 and any(
-                plain == s or (min(len(plain), len(s)) >= 40 and abs(len(s) - len(plain)) <= 2 and edits(plain, s) <= 2) for s in seen
+                plain == s or (min(len(plain), len(s)) >= 40 and abs(len(s) - len(plain)) <= 1 and edits(plain, s) <= 1) for s in seen
             )
             if len(plain) >= 10:
                 seen.append(plain)
