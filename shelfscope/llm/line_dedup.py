@@ -161,6 +161,8 @@ def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     wanted = stored_once(pairs.select(F.explode(F.array("a", "b")).alias("k")).distinct())
     found = stored_once(lines.join(lookup(wanted), F.col("k1") == F.col("k")).select("k1", "k2", "at", "line", letter_parity(line).alias("parity")))
     one, two = (found.select(*[F.col(c).alias(f"{c}_{x}") for c in ("k1", "line", "parity")], F.struct("at", "k1", "k2").alias(f"id_{x}")) for x in "ab")
+    # Verifying is slow for so few bytes, which would otherwise be read by one task.
+    pairs = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     close = pairs.join(one, F.col("a") == F.col("k1_a")).join(two, F.col("b") == F.col("k1_b"))
     close = close.filter(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * max_edits)
     close = close.filter(edit_distance(F.col("line_a"), F.col("line_b"), max_edits) <= max_edits)
