@@ -6,9 +6,8 @@ means a smaller document id, then a smaller line number. Equal lines are found
 by hash. For the others, each line is cut into ``max_edits + 1`` segments: two
 lines within that distance share one segment unchanged, at places that differ by
 no more than their lengths allow. So each line is looked up under a few of its
-substrings only, by length and segment number. Pairs found are compared by which
-letters occur an odd number of times, and then verified by a bit-parallel edit
-distance over the diagonal band that the threshold leaves.
+substrings only, by length and segment number. Pairs found are verified by their
+edit distance, computed over the diagonal band that the threshold leaves.
 
 Lines are trimmed for comparison. Lines shorter than ``min_chars`` are never
 removed and those shorter than ``near_chars`` only if they are equal. A null text
@@ -18,9 +17,6 @@ their lines. Every row is returned, with an empty text if nothing is left of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +25,6 @@ from shelfscope.session import stored_once
 MAX_EDITS = 1
 MIN_CHARS = 10
 NEAR_CHARS = 40
-# Frequent letters of Latin-script text; the more of them, the fewer pairs need verifying.
-LETTERS = "etaoinshrdlcumfpgwybvk"
 # A lookup table of at most this many rows (of a few numbers each) is sent to every task.
 BROADCAST_ROWS = 500_000
 
@@ -44,13 +38,6 @@ def lookup(table: DataFrame, weight: Column | None = None) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
-def letter_parity(line: Column) -> Column:
-    """One bit per letter of ``LETTERS``: whether it occurs an odd number of times. An edit changes two bits at most."""
-    size = F.octet_length(line)
-    add = lambda bits, letter: F.shiftleft(bits, 1) + (size - F.octet_length(F.replace(line, letter))) % 2
-    return F.aggregate(F.array(*[F.lit(c) for c in LETTERS]), F.lit(0), add)
-
-
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
     """Start (from 0) and size of segment ``number`` of a line of ``length``; the last segments are the longer ones."""
     size, longer = F.floor(length / parts).cast("int"), length % parts
@@ -84,56 +71,6 @@ def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
-def edit_distance(a: Column, b: Column, max_edits: int) -> Column:
-    """Edit distance of two strings, or any larger number than ``max_edits`` if it is larger.
-
-    Each step takes one character of ``b`` and updates all cells of the band at
-    once: bit ``i`` of ``up`` (``down``) says that the distance grows (falls) by
-    one from cell ``i - 1`` to cell ``i`` of the column. The distance is followed
-    along the lower edge of the band and then along the last row.
-    """
-    one = lambda value, f: F.get(F.transform(F.array(value), f), F.lit(0))  # names a value so that it is computed once
-    text = F.struct(F.split(a, "").alias("rows"), F.split(b, "").alias("columns"), F.char_length(a).alias("n_rows"), F.char_length(b).alias("n_columns"))
-    near = F.abs(F.char_length(a) - F.char_length(b)) <= max_edits
-    return F.when(near, one(text, lambda t: _banded(t["rows"], t["columns"], t["n_rows"], t["n_columns"], max_edits, one))).otherwise(max_edits + 1)
-
-
-def _banded(rows: Column, columns: Column, n_rows: Column, n_columns: Column, max_edits: int, one: Callable) -> Column:
-    width = 2 * max_edits + 1
-    full = F.lit((1 << width) - 1)
-    invert = lambda x: x.bitwiseXOR(full)
-
-    def step(state: Column, column: Column) -> Column:
-        letter = F.get(columns, column)
-        cells = [F.when(F.get(rows, column + (n - max_edits)) == letter, 1 << n).otherwise(0) for n in range(width)]
-        up, down, equal = state["up"], state["down"], reduce(lambda x, y: x + y, cells)
-        return F.struct(up.alias("up"), down.alias("down"), state["distance"].alias("distance"), equal.alias("equal"), column.alias("column"))
-
-    def diagonal(state: Column) -> Column:
-        up, equal = state["up"], state["equal"]
-        same = (equal.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(equal).bitwiseOR(state["down"]).bitwiseAND(full)
-        return F.struct(up.alias("up"), state["down"].alias("down"), state["distance"].alias("distance"), same.alias("same"), state["column"].alias("column"))
-
-    def across(state: Column) -> Column:
-        up, same = state["up"], state["same"]
-        right = state["down"].bitwiseOR(invert(same.bitwiseOR(up)))
-        left = same.bitwiseAND(up)
-        past = state["column"] + max_edits + 1 - n_rows  # rows of the band below the last one
-        edge = F.lit(width - 1)
-        at = lambda bits, place: F.getbit(bits, F.greatest(F.lit(0), place)).cast("int")
-        change = F.when(past <= 0, 1 - at(same, edge)).otherwise(at(right, edge - past) - at(left, edge - past))
-        moved = F.shiftright(same, 1)
-        return F.struct(
-            left.bitwiseOR(invert(moved.bitwiseOR(right))).alias("up"),
-            moved.bitwiseAND(right).alias("down"),
-            (state["distance"] + change).alias("distance"),
-        )
-
-    start = F.struct(F.lit(((1 << (max_edits + 1)) - 1) << max_edits).alias("up"), F.lit(0).alias("down"), F.least(F.lit(max_edits), n_rows).alias("distance"))
-    walk = F.aggregate(F.sequence(F.lit(0), n_columns - 1), start, lambda s, c: one(one(step(s, c), diagonal), across), lambda s: s["distance"])
-    return F.when(n_columns == 0, n_rows).otherwise(walk)
-
-
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """(at, k1, k2, line) for every line that can be removed.
 
@@ -159,13 +96,12 @@ def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     pairs = stored_once(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     wanted = stored_once(pairs.select(F.explode(F.array("a", "b")).alias("k")).distinct())
-    found = stored_once(lines.join(lookup(wanted), F.col("k1") == F.col("k")).select("k1", "k2", "at", "line", letter_parity(line).alias("parity")))
-    one, two = (found.select(*[F.col(c).alias(f"{c}_{x}") for c in ("k1", "line", "parity")], F.struct("at", "k1", "k2").alias(f"id_{x}")) for x in "ab")
+    found = stored_once(lines.join(lookup(wanted), F.col("k1") == F.col("k")).select("k1", "k2", "at", "line"))
+    one, two = (found.select(*[F.col(c).alias(f"{c}_{x}") for c in ("k1", "line")], F.struct("at", "k1", "k2").alias(f"id_{x}")) for x in "ab")
     # Verifying is slow for so few bytes, which would otherwise be read by one task.
     pairs = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     close = pairs.join(one, F.col("a") == F.col("k1_a")).join(two, F.col("b") == F.col("k1_b"))
-    close = close.filter(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * max_edits)
-    close = close.filter(edit_distance(F.col("line_a"), F.col("line_b"), max_edits) <= max_edits)
+    close = close.filter(F.levenshtein("line_a", "line_b", max_edits) >= 0)  # -1: farther apart
     return close.select(F.greatest("id_a", "id_b").alias("later")).select("later.k1", "later.k2").distinct()
 
 

@@ -77,7 +77,7 @@ def test_one_row_stays_per_group(odd_docs):
     assert len(rows) == len(groups) and {r.doc_id for r in rows} == groups
 
 
-def test_edit_distance_and_keys(spark):
+def test_close_lines_share_a_key(spark):
     dice, rows = random.Random(3), []
     for _ in range(800):
         a = [*dice.choices("abé", k=dice.randint(0, 14))]
@@ -89,12 +89,9 @@ def test_edit_distance_and_keys(spark):
     pairs = spark.createDataFrame(rows, "a string, b string")
     for most in (1, 2, 3):
         a, b = F.col("a"), F.col("b")
-        wrong = pairs.filter(F.least(F.levenshtein("a", "b"), F.lit(most + 1)) != F.least(line_dedup.edit_distance(a, b, most), F.lit(most + 1)))
-        assert wrong.count() == 0
         near = pairs.filter((F.levenshtein("a", "b") <= most) & (F.length("a") <= F.length("b")) & (F.length("a") > most))
         hit = F.arrays_overlap(line_dedup.segment_keys(a, F.length("a"), most), line_dedup.probe_keys(b, F.length("b"), most))
-        likely = F.bit_count(line_dedup.letter_parity(a).bitwiseXOR(line_dedup.letter_parity(b))) <= 2 * most
-        assert near.count() > 50 and near.filter(~(hit & likely)).count() == 0
+        assert near.count() > 50 and near.filter(~hit).count() == 0
 
 
 def edits(a, b):
