@@ -44,7 +44,7 @@ def valid(status: str = "status", amount: str = "total_amount") -> Column:
 def present(col: str | Column = "customer_id") -> Column:
     """The value is neither NULL nor blank after trimming white space."""
     x = c(col)
-    return x.isNotNull() & (F.trim(x) != F.lit(""))
+    return x.isNotNull() & (trimmed(x) != F.lit(""))
 
 
 def clean_id(col: str | Column = "customer_id") -> Column:
@@ -61,6 +61,11 @@ def money(x: Column) -> Column:
     return x.cast(MONEY38)
 
 
+def trimmed(x: str | Column) -> Column:
+    """Text without white space around it (``trim`` removes blanks only)."""
+    return F.btrim(c(x), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def round_half_up(x: str | Column, places: int) -> Column:
     """Round half away from zero on the double value, never giving ``-0.0``.
 
@@ -78,7 +83,8 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def pct(num: str | Column, den: str | Column) -> Column:
-    return F.lit(100.0) * ratio(num, den)
+    """``100 * num / den``, multiplied first so that exact halves stay exact before rounding."""
+    return ratio(F.lit(100.0) * c(num).cast("double"), den)
 
 
 def iso_week(d: str | Column) -> Column:

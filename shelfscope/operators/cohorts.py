@@ -38,12 +38,12 @@ def customer_months(tx: DataFrame, require_valid: bool) -> DataFrame:
     return per.withColumn("cohort_month", cohort).withColumn("offset", months_apart("cohort_month", "month"))
 
 
-def cohort_retention(tx: DataFrame, offsets=SQL_OFFSETS, horizon: int = 12) -> DataFrame:
+def cohort_retention(tx: DataFrame, offsets=SQL_OFFSETS) -> DataFrame:
     """Retention % and mean ticket (mean of each customer's monthly mean) at chosen month offsets.
 
     Completed loyal tickets of any amount; a cell without activity is NULL.
     """
-    cm = customer_months(tx, require_valid=False).filter(F.col("offset").between(0, horizon))
+    cm = customer_months(tx, require_valid=False).filter(F.col("offset").isin(0, *offsets))
     cells = cm.groupBy("cohort_month", "offset").agg(
         F.count(F.lit(1)).alias("active"), F.avg("mean_amount").alias("ticket")
     )
@@ -105,7 +105,7 @@ def cohort_ticket(tx: DataFrame) -> DataFrame:
 def ticket_trend(tickets: DataFrame, horizon: int = 6) -> DataFrame:
     """Mean of the cohorts' rounded mean tickets per offset, and change from offset 0."""
     per = (
-        tickets.filter(F.col("offset").between(0, horizon))
+        tickets.filter(F.col("offset").isin(0, *offsets))
         .groupBy("offset")
         .agg(F.count(F.lit(1)).alias("cohorts"), F.avg("avg_ticket").alias("mean_ticket"))
     )

@@ -34,22 +34,18 @@ def _same_keys(keys: list[str], prefix: str) -> Column:
 def repeat_rows(df: DataFrame, count: str, chunk: int = CHUNK_ROWS) -> DataFrame:
     """Each row of ``df`` repeated ``count`` times (rows with count <= 0 vanish); ``count`` is dropped.
 
-    Counts above ``chunk`` are cut into chunks first and the chunks are
+    Counts are cut into chunks of at most ``chunk`` first and the chunks are
     hash-partitioned over the session's shuffle partitions, so a very large
     count is expanded by many tasks.
     """
     cols = [c for c in df.columns if c != count]
     n = F.col(count).cast("long")
-    small = df.filter((n > 0) & (n <= chunk)).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), n)).alias("_i"))
-    big = df.filter(n > chunk).select(
+    chunks = df.filter(n > 0).select(
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("_chunk")
     )
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = big.repartition(parts, "_chunk", *cols).select(
-        *cols,
-        F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk))).alias("_i"),
-    )
-    return small.unionByName(spread).drop("_i")
+    here = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)
+    return chunks.repartition(parts, "_chunk", *cols).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), here)).alias("_i")).drop("_i")
 
 
 def first_in_group(df: DataFrame, keys: list[str], order: list[str], name: str = "is_first", chunk: int = CHUNK_ROWS) -> DataFrame:

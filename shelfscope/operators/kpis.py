@@ -91,7 +91,7 @@ def format_weeks(tx: DataFrame, stores: DataFrame) -> DataFrame:
         .select("transaction_id", "store_id", "transaction_date", "total_amount")
         .join(stores.select("store_id", "format"), "store_id")
         .groupBy("format", iso_week_monday("transaction_date").alias("_monday"))
-        .agg(money(F.sum("total_amount")).alias("gmv"), F.count_distinct("transaction_id").alias("tickets"))
+        .agg(money(F.sum("total_amount")).alias("gmv"), F.count(F.lit(1)).alias("tickets"))
         .withColumn("avg_ticket", ratio("gmv", "tickets"))
     )
     return _shifted(per, ["format"], "_monday", "avg_ticket", F.date_add("_monday", 7), "prev_avg_ticket")
@@ -366,7 +366,7 @@ def kpi_scorecard(
         tx.filter(valid())
         .join(stores.select("store_id", "format"), "store_id")
         .groupBy("format", month_start("transaction_date").alias("month"))
-        .agg(ratio(F.sum("total_amount"), F.count_distinct("transaction_id")).alias("avg_ticket"))
+        .agg(ratio(F.sum("total_amount"), F.count(F.lit(1))).alias("avg_ticket"))
     )
     target = F.create_map(*[x for k, v in TICKET_TARGETS.items() for x in (F.lit(k), F.lit(v))])[F.col("format")]
     ticket = ticket.withColumn("_t", target).withColumn("_ok", F.col("avg_ticket") > F.col("_t"))

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import money, pct, present, utc_date, valid
+from shelfscope.functions.columns import money, pct, present, trimmed, utc_date, valid
 from shelfscope.operators.warehouse import loaded_at_literal
 
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -32,7 +32,7 @@ FEED_COLUMNS = HEADER_COLUMNS + ["sold_at", "_loaded_at", "_source_file"]
 
 def typed_feed(feed: DataFrame) -> DataFrame:
     """The feed with typed columns and ``_reason`` (NULL when the row loads)."""
-    amount = F.trim(F.col("total_amount"))
+    amount = trimmed("total_amount")
     amount_ok = amount.rlike(AMOUNT_PATTERN)
     date_txt = F.col("transaction_date")
     parsed_date = F.when(date_txt.rlike(DATE_PATTERN), F.try_to_date(date_txt, "yyyy-MM-dd"))
@@ -57,7 +57,7 @@ def typed_feed(feed: DataFrame) -> DataFrame:
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be loaded, raw text unchanged, each with its reason."""
-    amount = F.trim(F.col("total_amount"))
+    amount = trimmed("total_amount")
     amount_ok = F.coalesce(amount.rlike(AMOUNT_PATTERN), F.lit(False))
     date_txt = F.col("transaction_date")
     date_ok = F.when(date_txt.rlike(DATE_PATTERN), F.try_to_date(date_txt, "yyyy-MM-dd")).isNotNull()

@@ -18,7 +18,8 @@ def store_activity_monitor(tx: DataFrame, stores: DataFrame, days: int = 30, rat
     """Store-days with completed tickets under ``ratio`` × the mean of the previous ``days`` grid days."""
     done = tx.filter(completed())
     bounds = done.agg(F.struct(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))).scalar()
-    grid = stores.select(
+    open_by_then = stores.filter(F.coalesce(F.col("opening_date") <= bounds["last"], F.lit(True)))
+    grid = open_by_then.select(
         "store_id",
         F.explode(F.sequence(F.greatest(bounds["first"], "opening_date"), bounds["last"])).alias("day"),
     )

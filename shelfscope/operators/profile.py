@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfscope.functions.columns import pct, round_half_up
+from shelfscope.functions.columns import pct, round_half_up, trimmed
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -130,7 +130,7 @@ def completeness(tables: dict[str, DataFrame]) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, f in enumerate(df.schema.fields):
             x = F.col(f.name)
-            miss = x.isNull() | (F.trim(x) == F.lit("")) if isinstance(f.dataType, T.StringType) else x.isNull()
+            miss = x.isNull() | (trimmed(x) == F.lit("")) if isinstance(f.dataType, T.StringType) else x.isNull()
             aggs.append(F.count_if(miss).alias(f"m{i}"))
         structs = [
             F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").alias("missing"))

@@ -266,7 +266,7 @@ def orphan_keys(
 
 def unsold_products(products: DataFrame, items: DataFrame) -> DataFrame:
     """Catalogue items that appear on no ticket line."""
-    return products.join(items.select("item_id"), "item_id", "left_anti").select(
+    return products.join(items.select("item_id").distinct(), "item_id", "left_anti").select(
         "item_id", "item_name", "category", "vendor_id"
     )
 

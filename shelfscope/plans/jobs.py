@@ -32,6 +32,9 @@ from shelfscope.session import run_dir
 from shelfscope.sources import Tables
 from shelfscope.streaming import tickets as ticket_streams
 
+# The feed as a pattern, which a stream can read whether it is one file or a folder of part files.
+FEED = "ticket_feed.parque[t]"
+
 
 def reporting_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reporting calendar derived from the data's cutoff."""
@@ -674,7 +677,7 @@ def land_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     raw, checkpoint = os.path.join(root, "raw"), os.path.join(root, "_checkpoint")
     for _ in range(2):
         ticket_streams.land_raw_stream(
-            ticket_streams.feed_stream(spark, base_dir, "ticket_feed.parquet"), raw, checkpoint
+            ticket_streams.feed_stream(spark, f"{base_dir}/{FEED}"), raw, checkpoint
         ).awaitTermination()
     return spark.read.parquet(raw).select(*loads.FEED_COLUMNS, "_loaded_date")
 
@@ -729,7 +732,7 @@ def stream_ticket_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint = os.path.join(root, "_checkpoint")
     for _ in range(2):
         ticket_streams.stream_ticket_upsert(
-            ticket_streams.feed_stream(spark, base_dir, "ticket_feed.parquet"),
+            ticket_streams.feed_stream(spark, f"{base_dir}/{FEED}"),
             table, os.path.join(root, "quarantine"), checkpoint, os.path.join(root, "_work"),
         ).awaitTermination()
     return loads.table_rows(spark, table).select(*loads.HEADER_COLUMNS)
@@ -741,7 +744,7 @@ def stream_store_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame
     monitor = os.path.join(root, "monitor")
     for _ in range(2):
         ticket_streams.stream_store_daily_activity(
-            ticket_streams.feed_stream(spark, base_dir, "ticket_feed.parquet"),
+            ticket_streams.feed_stream(spark, f"{base_dir}/{FEED}"),
             os.path.join(root, "counted"), monitor, os.path.join(root, "_checkpoint"), os.path.join(root, "_work"),
         ).awaitTermination()
     return spark.read.parquet(monitor).select("store_id", "sale_day", "tickets", "rows")
