@@ -192,12 +192,10 @@ def upsert_partitions(
     new_months = batch.join(ids, "transaction_id", "left_anti").select(
         F.trunc("transaction_date", "month").alias("sale_month")
     )
-    touched = matched_months.unionByName(new_months).distinct()
-    current = table.join(touched, "sale_month", "left_semi").drop("sale_month")
-    in_touched = batch.join(ids.join(touched, "sale_month", "left_semi"), "transaction_id", "left_semi").unionByName(
-        batch.join(ids, "transaction_id", "left_anti")
-    )
-    merged = merge_tickets(current, in_touched, updated_at, newer_only)
+    # A short list, bounded by the calendar; as literals the months prune the table's partitions.
+    touched = [r.sale_month for r in matched_months.unionByName(new_months).distinct().collect()]
+    in_touched = F.col("sale_month").isin([m for m in touched if m is not None]) | (F.col("sale_month").isNull() & F.lit(None in touched))
+    merged = merge_tickets(table.filter(in_touched).drop("sale_month"), batch, updated_at, newer_only)
     merged.withColumn("sale_month", F.trunc("transaction_date", "month")).write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

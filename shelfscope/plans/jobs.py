@@ -698,27 +698,30 @@ def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_ticket_load(spark: SparkSession, base_dir: str, enforce_gate: bool = False) -> DataFrame:
-    """Land raw, stage, quarantine, upsert into the header table and gate; return the header table.
+    """Gate, land raw, stage, quarantine and upsert into the header table; return the header table.
 
-    The GMV consistency gate (header against line GMV of valid tickets) is
-    computed on the loaded table and written beside it. With ``enforce_gate``
-    a failing gate stops the load before the header table is changed.
+    The GMV consistency gate (header against line GMV of valid tickets) judges
+    the tickets as they would be after the load, before anything is written.
+    With ``enforce_gate`` a failing gate stops the load there; otherwise its
+    result is written beside the table.
     """
     t = Tables(spark, base_dir)
+    arriving = loads.newest_per_ticket(loads.typed_feed(t.ticket_feed))
+    merged = loads.merge_tickets(loads.header_target(t.transactions), arriving, F.col("_loaded_at"), newer_only=True)
+    gate = loads.gmv_consistency_gate(merged, t.transaction_items)
+    gate = spark.createDataFrame([gate.first()], gate.schema)
+    if enforce_gate:
+        loads.enforce_gate(gate)
+
     root = run_dir(spark, "hourly_ticket_load")
-    raw = os.path.join(root, "raw")
-    landed = loads.land_raw(t.ticket_feed, raw, loads.staging(root, "landing"))
-    loads.feed_quarantine(landed).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    gate.write.parquet(os.path.join(root, "gate"))
+    landed = loads.land_raw(t.ticket_feed, os.path.join(root, "raw"), loads.staging(root, "landing"))
+    loads.feed_quarantine(landed).write.parquet(os.path.join(root, "quarantine"))
     staged_path = os.path.join(root, "staged")
-    loads.newest_per_ticket(loads.typed_feed(landed)).write.mode("overwrite").parquet(staged_path)
+    loads.newest_per_ticket(loads.typed_feed(landed)).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     table = os.path.join(root, "transactions")
     loads.write_header_table(loads.header_target(t.transactions), table)
-    merged = loads.merge_tickets(loads.table_rows(spark, table), staged, F.col("_loaded_at"), newer_only=True)
-    gate = loads.gmv_consistency_gate(merged, t.transaction_items)
-    gate.write.mode("overwrite").parquet(os.path.join(root, "gate"))
-    if enforce_gate:
-        loads.enforce_gate(spark.read.parquet(os.path.join(root, "gate")))
     loads.upsert_partitions(spark, table, staged, F.col("_loaded_at"), loads.staging(root, "upsert"), newer_only=True)
     return loads.table_rows(spark, table)
 
