@@ -29,13 +29,9 @@ NEAR_CHARS = 40
 BROADCAST_ROWS = 500_000
 
 
-def lookup(table: DataFrame, weight: Column | None = None) -> DataFrame:
-    """``table``, marked for broadcast if it is counted to be small; otherwise joins shuffle both sides.
-
-    ``weight`` counts a row of varying size as so many rows.
-    """
-    rows = table.agg(F.coalesce(F.sum(F.lit(1) if weight is None else weight), F.lit(0))).first()[0]
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+def lookup(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it is counted to be small; otherwise joins shuffle both sides."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -49,26 +45,24 @@ def _key(line: Column, length: Column, number: int, start: Column, size: Column)
     return F.xxhash64(length, F.lit(number), F.substring(line, start + 1, size))
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The keys under which a line is indexed, one per segment."""
-    parts = max_edits + 1
-    return F.array(*[_key(line, length, n, *_segment(length, n, parts)) for n in range(parts)])
-
+def line_keys(line: Column, length: Column, max_edits: int) -> tuple[list[Column], list[int], int]:
+    """The keys of a line, the places of those under which it is indexed, and how many lead to lines of its own length.
 
-def probe_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The keys under which lines of the same length or up to ``max_edits`` shorter can be found.
-
-    If segment ``n`` is the first one unchanged, at most ``n`` edits lie before
-    it and at most ``max_edits - n`` after it, which bounds its shift.
+    A line is indexed by its segments. All keys together find the lines of the
+    same length and those up to ``max_edits`` shorter. If segment ``n`` is the
+    first one unchanged, at most ``n`` edits lie before it and at most
+    ``max_edits - n`` after it, which bounds its shift.
     """
-    parts, keys = max_edits + 1, []
+    parts, keys, own, mutual = max_edits + 1, [], [], 0
     for shorter in range(max_edits + 1):
         other = length - shorter
         for n in range(parts):
             start, size = _segment(other, n, parts)
-            low, high = max(-n, shorter - (max_edits - n)), min(n, shorter + max_edits - n)
-            keys += [_key(line, other, n, start + shift, size) for shift in range(low, high + 1)]
-    return F.array(*keys)
+            for shift in range(max(-n, shorter - (max_edits - n)), min(n, shorter + max_edits - n) + 1):
+                own += [len(keys)] if shorter == shift == 0 else []
+                mutual += shorter == 0
+                keys.append(_key(line, other, n, start + shift, size))
+    return keys, own, mutual
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -84,19 +78,23 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.char_length("line") >= MIN_CHARS).select("at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), "line")
 
 
-def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """(k1, k2) of the lines that are within ``max_edits`` of an earlier one. ``lines`` holds each content once."""
-    lines = lines.filter(F.char_length("line") >= max(NEAR_CHARS, max_edits + 1))
-    line, length = F.col("line"), F.char_length("line")
-    index = lines.select(F.col("k1").alias("a"), F.explode(segment_keys(line, length, max_edits)).alias("key_a"))
-    probe = lines.select(F.col("k1").alias("b"), F.posexplode(probe_keys(line, length, max_edits)).alias("place", "key_b"))
-    # The first keys lead to lines of the same length, which find each other; one direction is enough.
-    mutual = F.col("place") < sum(2 * min(n, max_edits - n) + 1 for n in range(max_edits + 1))
-    pairs = index.join(probe, (F.col("key_a") == F.col("key_b")) & ((F.col("a") < F.col("b")) | ~mutual))
+def near_repeats(lines: DataFrame, contents: DataFrame, own: list[int], mutual: int, max_edits: int) -> DataFrame:
+    """(k1, k2) of the contents that are within ``max_edits`` of an earlier one.
+
+    ``contents`` holds each different line once, as (k1, k2, first, keys); ``own``
+    and ``mutual`` are described at ``line_keys``. Texts are read from ``lines``
+    for the pairs found only.
+    """
+    contents = contents.filter("keys[0] is not null")
+    index = contents.select(F.col("k1").alias("a"), F.explode(F.array(*[F.col("keys")[n] for n in own])).alias("key_a"))
+    probe = contents.select(F.col("k1").alias("b"), F.posexplode("keys").alias("place", "key_b"))
+    # Lines of the same length find each other; one direction is enough.
+    pairs = index.join(probe, (F.col("key_a") == F.col("key_b")) & ((F.col("a") < F.col("b")) | (F.col("place") >= mutual)))
     pairs = stored_once(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     wanted = stored_once(pairs.select(F.explode(F.array("a", "b")).alias("k")).distinct())
-    found = stored_once(lines.join(lookup(wanted), F.col("k1") == F.col("k")).select("k1", "k2", "at", "line"))
+    wanted = stored_once(contents.join(lookup(wanted), F.col("k1") == F.col("k")).select("first"))
+    found = stored_once(lines.join(lookup(wanted), F.col("at") == F.col("first")).select("k1", "k2", "at", "line"))
     one, two = (found.select(*[F.col(c).alias(f"{c}_{x}") for c in ("k1", "line")], F.struct("at", "k1", "k2").alias(f"id_{x}")) for x in "ab")
     # Verifying is slow for so few bytes, which would otherwise be read by one task.
     pairs = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -108,13 +106,20 @@ def near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """(doc_id, hash, removed): the numbers of the lines to remove, ascending, for each document that has any."""
     lines = corpus_lines(docs)
-    repeats = lines.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    repeats = stored_once(repeats.select(F.col("k1").alias("r1"), F.col("k2").alias("r2"), "first"))
-    same = (F.col("k1") == F.col("r1")) & (F.col("k2") == F.col("r2"))
-    once = lines.join(lookup(repeats), same, "left").filter("first is null or first = at").select(*lines.columns)
-
-    near = near_repeats(once, max_edits).select(F.col("k1").alias("r1"), F.col("k2").alias("r2"), F.lit(None).cast(repeats.schema["first"].dataType).alias("first"))
+    length = F.char_length("line")
+    keys, own, mutual = line_keys(F.col("line"), length, max_edits)
+    # Copies have equal keys, so one aggregate gives each content once with its keys, and no text is shuffled.
+    long_enough = length >= max(NEAR_CHARS, max_edits + 1)
+    keyed = lines.select("at", "k1", "k2", *[F.when(long_enough, key).alias(f"key{n}") for n, key in enumerate(keys)])
+    names = [f"key{n}" for n in range(len(keys))]
+    contents = keyed.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count("*").alias("n"), *[F.max(c).alias(c) for c in names])
+    contents = stored_once(contents.select("k1", "k2", "first", "n", F.array(*names).alias("keys")))
+
+    repeats = contents.filter("n > 1").select(F.col("k1").alias("r1"), F.col("k2").alias("r2"), "first")
+    near = near_repeats(lines, contents, own, mutual, max_edits)
+    near = near.select(F.col("k1").alias("r1"), F.col("k2").alias("r2"), F.lit(None).cast(repeats.schema["first"].dataType).alias("first"))
     verdicts = stored_once(repeats.unionByName(near))
+    same = (F.col("k1") == F.col("r1")) & (F.col("k2") == F.col("r2"))
     removed = lines.join(lookup(verdicts), same).filter("first is null or first <> at")
     return removed.groupBy("at.doc_id", "at.hash").agg(F.sort_array(F.collect_set("at.number")).alias("removed"))
 
@@ -129,4 +134,5 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     left, right = F.slice(bounds, 1, F.size(bounds) - 1), F.slice(bounds, 2, F.size(bounds) - 1)
     kept = F.flatten(F.transform(F.arrays_zip(left.alias("a"), right.alias("b")), lambda gap: F.slice(lines, gap["a"] + 2, gap["b"] - gap["a"] - 1)))
     text = F.when(F.col("_dedup_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(lookup(removed, F.size("_dedup_lines")), same, "left").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    # Both sides are dealt by document, so the plan is the same however many lines go.
+    return docs.join(removed.hint("merge"), same, "left").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])

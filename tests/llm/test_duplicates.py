@@ -90,7 +90,9 @@ def test_close_lines_share_a_key(spark):
     for most in (1, 2, 3):
         a, b = F.col("a"), F.col("b")
         near = pairs.filter((F.levenshtein("a", "b") <= most) & (F.length("a") <= F.length("b")) & (F.length("a") > most))
-        hit = F.arrays_overlap(line_dedup.segment_keys(a, F.length("a"), most), line_dedup.probe_keys(b, F.length("b"), most))
+        index, own, _ = line_dedup.line_keys(a, F.length("a"), most)
+        probe, _, _ = line_dedup.line_keys(b, F.length("b"), most)
+        hit = F.arrays_overlap(F.array(*[index[n] for n in own]), F.array(*probe))
         assert near.count() > 50 and near.filter(~hit).count() == 0
 
 
