@@ -163,15 +163,16 @@ def first_store_m1(tx: DataFrame) -> DataFrame:
     return _m1(cm, ["first_store"], cutoff_date(tx)).withColumnRenamed("first_store", "store_id")
 
 
-def kpi_loyalty_penetration(tx: DataFrame, target_pct: float = 45.0) -> DataFrame:
-    """Share of tickets with a loyalty card per store and month, with the change on the month before."""
-    per = tx.groupBy("store_id", month_start("transaction_date").alias("month")).agg(
+def kpi_loyalty_penetration(tx: DataFrame, target_pct: float = 45.0, grain: str = "month") -> DataFrame:
+    """Share of tickets with a loyalty card per store and ``grain`` (month or week), with the change on the period before."""
+    following = {"month": F.add_months("month", 1), "week": F.date_add("week", 7)}[grain]
+    per = tx.groupBy("store_id", F.trunc("transaction_date", grain).alias(grain)).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(F.col("loyalty_card") == F.lit(True)).alias("card_tickets"),
     ).withColumn("penetration_pct", pct("card_tickets", "tickets"))
-    per = _shifted(per, ["store_id"], "month", "penetration_pct", F.add_months("month", 1), "_prev")
+    per = _shifted(per, ["store_id"], grain, "penetration_pct", following, "_prev")
     return per.select(
-        "store_id", "month", "tickets", "card_tickets", "penetration_pct",
+        "store_id", grain, "tickets", "card_tickets", "penetration_pct",
         (F.col("penetration_pct") >= target_pct).alias("on_target"),
         (F.col("penetration_pct") - F.col("_prev")).alias("change_pts"),
     )
@@ -482,7 +483,8 @@ def kpi_guardrails(
     pen = stored_once(kpi_loyalty_penetration(tx))
     p = F.col("penetration_pct")
     out.append(_breach(pen.filter((p < 0) | (p > 100)), 13, "loyalty_penetration", "outside_0_100", F.col("store_id"), month, p))
-    out.append(_breach(pen.filter(F.col("change_pts") < -5), 14, "loyalty_penetration", "fall_over_5_points", F.col("store_id"), month, F.col("change_pts")))
+    weekly = kpi_loyalty_penetration(tx, grain="week").filter(F.col("change_pts") < -5)
+    out.append(_breach(weekly, 14, "loyalty_penetration", "fall_over_5_points", F.col("store_id"), F.col("week"), F.col("change_pts")))
     out.append(_breach(pen.filter(p == 100), 15, "loyalty_penetration", "store_at_100pct", F.col("store_id"), month, p))
     # Health index
     hi = stored_once(kpi_health_index(tx, stores, sm, fs))

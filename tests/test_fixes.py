@@ -1,13 +1,18 @@
 """Cases at the edge of a rule: exact halves, late offsets, white space, stores not open yet, feeds stored as folders."""
 
+import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import pct, present, round_half_up
 from shelfscope.operators.cohorts import cohort_retention
+from shelfscope.operators.kpis import kpi_loyalty_penetration
+from shelfscope.operators.loads import GateFailed
 from shelfscope.operators.monitoring import store_activity_monitor
 from shelfscope.plans import jobs
+from shelfscope.session import shared_dir
 from shelfscope.sources import Tables
 
 
@@ -46,3 +51,21 @@ def test_streams_read_a_feed_stored_as_folder(spark, sf_small, tmp_path):
         columns = [c for c in want.columns if c != "_source_file"]
         assert got.count() == want.count() > 0
         assert got.select(columns).exceptAll(want.select(columns)).count() == 0
+
+
+def test_failing_gate_writes_nothing(spark, sf_small):
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "shelfscope", "hourly_ticket_load")
+    runs = lambda: sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+    before = runs()
+    with pytest.raises(GateFailed):
+        jobs.hourly_ticket_load(spark, sf_small, enforce_gate=True)
+    assert runs() == before
+
+
+def test_weekly_loyalty_penetration(spark):
+    days = [(date(2024, 1, 1), True), (date(2024, 1, 7), True), (date(2024, 1, 8), True), (date(2024, 1, 9), False), (date(2024, 1, 22), False)]
+    tx = spark.createDataFrame([("s", *d) for d in days], "store_id string, transaction_date date, loyalty_card boolean")
+    rows = kpi_loyalty_penetration(tx, grain="week").orderBy("week").collect()
+    assert [(r.week, r.penetration_pct, r.change_pts) for r in rows] == [
+        (date(2024, 1, 1), 100.0, None), (date(2024, 1, 8), 50.0, -50.0), (date(2024, 1, 22), 0.0, None)
+    ]
