@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import money, pct, present, trimmed, utc_date, valid
+from shelfscope.functions.columns import money, pct, present, trimmed, valid
 from shelfscope.operators.warehouse import loaded_at_literal
 
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -105,43 +105,6 @@ def lookback_batch(feed: DataFrame, run_at: dt.datetime, hours: int = 48) -> Dat
     return rows.filter((F.col("_loaded_at") >= start) & (F.col("_loaded_at") < end)).select(*FEED_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def land_raw(feed: DataFrame, raw_path: str, staging_path: str) -> DataFrame:
-    """Append arriving rows to the raw layer, partitioned by UTC load date, each file once.
-
-    Files whose name is already in the raw layer are skipped, so landing the
-    same files again adds nothing. A file landed before carries the same rows
-    and load times, so it can only lie in the load-date partitions of the
-    arriving rows; only those partitions are read to find it, so the check
-    does not grow with the raw layer's history. The new rows are first
-    written to ``staging_path`` (a fresh folder), then appended from there.
-    """
-    spark = feed.sparkSession
-    rows = feed.select(*FEED_COLUMNS).withColumn("_loaded_date", utc_date("_loaded_at"))
-    if _exists(spark, raw_path):
-        # The distinct load dates of the arriving rows: a short list, bounded by the calendar.
-        dates = [r._loaded_date for r in rows.select("_loaded_date").distinct().collect()]
-        seen = (
-            spark.read.parquet(raw_path)
-            .filter(F.col("_loaded_date").isin([d for d in dates if d is not None]) | (
-                F.col("_loaded_date").isNull() & F.lit(None in dates)
-            ))
-            .select("_source_file")
-            .distinct()
-        )
-        rows = rows.join(seen, "_source_file", "left_anti")
-    rows.select(*FEED_COLUMNS, "_loaded_date").write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    staged.write.mode("append").partitionBy("_loaded_date").parquet(raw_path)
-    return spark.read.parquet(raw_path).select(*FEED_COLUMNS, "_loaded_date")
-
-
 def merge_tickets(target: DataFrame, batch: DataFrame, updated_at: F.Column, newer_only: bool = False) -> DataFrame:
     """Merge a staged batch into the header rows.
 

@@ -30,6 +30,7 @@ from shelfscope.operators import (
 )
 from shelfscope.session import run_dir
 from shelfscope.sources import Tables
+from shelfscope.streaming import hourly as ticket_loads
 from shelfscope.streaming import tickets as ticket_streams
 
 # The feed as a pattern, which a stream can read whether it is one file or a folder of part files.
@@ -698,32 +699,15 @@ def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_ticket_load(spark: SparkSession, base_dir: str, enforce_gate: bool = False) -> DataFrame:
-    """Gate, land raw, stage, quarantine and upsert into the header table; return the header table.
+    """Load the landing feed into a header table that starts as the extract; return the table.
 
-    The GMV consistency gate (header against line GMV of valid tickets) judges
-    the tickets as they would be after the load, before anything is written.
-    With ``enforce_gate`` a failing gate stops the load there; otherwise its
-    result is written beside the table.
+    With ``enforce_gate`` a failing GMV gate stops the load before it writes
+    anything; otherwise the gate's result is written beside the table.
     """
     t = Tables(spark, base_dir)
-    arriving = loads.newest_per_ticket(loads.typed_feed(t.ticket_feed))
-    merged = loads.merge_tickets(loads.header_target(t.transactions), arriving, F.col("_loaded_at"), newer_only=True)
-    gate = loads.gmv_consistency_gate(merged, t.transaction_items)
-    gate = spark.createDataFrame([gate.first()], gate.schema)
-    if enforce_gate:
-        loads.enforce_gate(gate)
-
     root = run_dir(spark, "hourly_ticket_load")
-    gate.write.parquet(os.path.join(root, "gate"))
-    landed = loads.land_raw(t.ticket_feed, os.path.join(root, "raw"), loads.staging(root, "landing"))
-    loads.feed_quarantine(landed).write.parquet(os.path.join(root, "quarantine"))
-    staged_path = os.path.join(root, "staged")
-    loads.newest_per_ticket(loads.typed_feed(landed)).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    table = os.path.join(root, "transactions")
-    loads.write_header_table(loads.header_target(t.transactions), table)
-    loads.upsert_partitions(spark, table, staged, F.col("_loaded_at"), loads.staging(root, "upsert"), newer_only=True)
-    return loads.table_rows(spark, table)
+    start = loads.header_target(t.transactions)
+    return ticket_loads.hourly_load(start, t.ticket_feed, f"{base_dir}/{FEED}", t.transaction_items, root, enforce_gate)
 
 
 def stream_ticket_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

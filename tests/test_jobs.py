@@ -116,22 +116,6 @@ def test_land_raw_keeps_feed_multiset(spark, sf_small):
     assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, feed.collect()))
 
 
-def test_land_raw_skips_files_already_landed(spark, sf_small, tmp_path):
-    feed = Tables(spark, sf_small).ticket_feed.select(*loads.FEED_COLUMNS)
-    # A made-up file whose rows have no load time, to check the NULL load-date partition.
-    untimed = feed.limit(2).withColumn("_loaded_at", F.lit(None).cast("timestamp")).withColumn(
-        "_source_file", F.lit("landing/untimed.parquet")
-    )
-    everything = feed.unionByName(untimed)
-    raw = str(tmp_path / "raw")
-    files = sorted(r._source_file for r in feed.select("_source_file").distinct().collect())
-    first = everything.filter(F.col("_source_file").isin(files[: len(files) // 2]))
-    for i, batch in enumerate([first, everything, everything]):
-        loads.land_raw(batch, raw, str(tmp_path / f"stage{i}"))
-    got = spark.read.parquet(raw).select(*loads.FEED_COLUMNS)
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, everything.collect()), key=repr)
-
-
 def test_upsert_keeps_one_row_per_ticket(spark, sf_small):
     df = jobs.upsert_transactions(spark, sf_small)
     assert df.count() == df.select("transaction_id").distinct().count()
