@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.line_dedup import lookup
 from shelfscope.session import stored_once
 
 # An absolute or protocol-relative link target up to the end of its host.
@@ -96,6 +97,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], rounds: int = 8, damping: f
     bad = distrust.join(trust.select(F.col("host").alias("_host"), F.col("score").alias("trust")), F.col("host") == F.col("_host"), "left")
     bad = bad.filter((F.col("score") >= threshold) & (F.col("score") > F.coalesce("trust", F.lit(0.0)))).select(F.col("host").alias("_host"))
 
-    judged = judged.join(bad, F.col("host") == F.col("_host"), "left")
+    # A popular host may have a large share of all pages; few blocked hosts leave the pages where they are.
+    judged = judged.join(lookup(stored_once(bad)), F.col("host") == F.col("_host"), "left")
     by_graph = F.when(F.col("_host").isNotNull(), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("_said", by_graph).alias("verdict"))
