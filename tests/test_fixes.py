@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import pct, present, round_half_up
-from shelfscope.operators.cohorts import cohort_retention
+from shelfscope.operators.cohorts import cohort_retention, ticket_trend
 from shelfscope.operators.kpis import kpi_loyalty_penetration
 from shelfscope.operators.loads import GateFailed
 from shelfscope.operators.monitoring import store_activity_monitor
@@ -35,6 +35,13 @@ def test_retention_reaches_any_offset(spark):
     assert (row.cohort_size, row.ret_m13, row.ticket_m13) == (2, 50.0, 30.0)
 
 
+def test_ticket_trend_covers_the_horizon(spark):
+    rows = [("2024-01", 0, 10.0), ("2024-02", 0, 30.0), ("2024-01", 2, 25.0), ("2024-01", 6, 10.0), ("2024-01", 7, 99.0)]
+    tickets = spark.createDataFrame(rows, "cohort string, offset int, avg_ticket double")
+    found = ticket_trend(tickets).orderBy("offset").collect()
+    assert [(r.offset, r.cohorts, r.mean_ticket, float(r.change_pct)) for r in found] == [(0, 2, 20.0, 0.0), (2, 1, 25.0, 25.0), (6, 1, 10.0, -50.0)]
+
+
 def test_monitor_ignores_stores_not_open_yet(spark):
     days = [(f"t{d}", "s1", date(2024, 1, d), "COMPLETED") for d in range(1, 20)]
     tx = spark.createDataFrame(days, "transaction_id string, store_id string, transaction_date date, status string")
