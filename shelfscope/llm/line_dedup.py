@@ -3,11 +3,11 @@
 A line is removed if it repeats an earlier one, or can be turned into an earlier
 one by at most ``max_edits`` insertions, deletions and substitutions. Earlier
 means a smaller document id, then a smaller line number. Equal lines are found
-by hash. For the others, each line is cut into ``max_edits + 1`` segments: two
+by hash. For the others, ``max_edits + 1`` segments are taken from each line: two
 lines within that distance share one segment unchanged, at places that differ by
-no more than their lengths allow. So each line is looked up under a few of its
-substrings only, by length and segment number. Pairs found are verified by their
-edit distance, computed over the diagonal band that the threshold leaves.
+a few characters. So each line is looked up under a few of its substrings only,
+by segment number and range of lengths. Pairs found are verified by their edit
+distance, computed over the diagonal band that the threshold leaves.
 
 Lines are trimmed for comparison. Lines shorter than ``min_chars`` are never
 removed and those shorter than ``near_chars`` only if they are equal. A null text
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.session import stored_once
 
-MAX_EDITS = 1
+MAX_EDITS = 2
 MIN_CHARS = 10
 NEAR_CHARS = 40
+# Lines whose lengths fall into the same range of so many have their segments at the same places.
+LENGTHS = 8
 # A lookup table of at most this many rows (of a few numbers each) is sent to every task.
 BROADCAST_ROWS = 500_000
 
@@ -34,35 +36,34 @@ def lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``number`` of a line of ``length``; the last segments are the longer ones."""
-    size, longer = F.floor(length / parts).cast("int"), length % parts
-    extra = F.greatest(F.lit(0), longer - (parts - number))
-    return size * number + extra, size + F.when(longer > parts - number - 1, 1).otherwise(0)
+def line_keys(line: Column, length: Column, max_edits: int, lengths: int = LENGTHS) -> tuple[Column, list[int], int]:
+    """The keys of a line, the places of those under which it is indexed, and how many lead to lines in its own range of lengths.
 
-
-def _key(line: Column, length: Column, number: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), F.substring(line, start + 1, size))
-
-
-def line_keys(line: Column, length: Column, max_edits: int) -> tuple[list[Column], list[int], int]:
-    """The keys of a line, the places of those under which it is indexed, and how many lead to lines of its own length.
-
-    A line is indexed by its segments. All keys together find the lines of the
-    same length and those up to ``max_edits`` shorter. If segment ``n`` is the
-    first one unchanged, at most ``n`` edits lie before it and at most
-    ``max_edits - n`` after it, which bounds its shift.
+    A line is indexed by its segments. All keys together find the lines in the
+    same range and those up to ``max_edits`` shorter in the range below. Of two
+    close lines, some segment ``n`` is unchanged with ``n`` edits before it and
+    at most ``max_edits - n`` after it. Its place is counted from the nearer end
+    in edits, which bounds its shift.
     """
-    parts, keys, own, mutual = max_edits + 1, [], [], 0
-    for shorter in range(max_edits + 1):
-        other = length - shorter
-        for n in range(parts):
-            start, size = _segment(other, n, parts)
-            for shift in range(max(-n, shorter - (max_edits - n)), min(n, shorter + max_edits - n) + 1):
-                own += [len(keys)] if shorter == shift == 0 else []
-                mutual += shorter == 0
-                keys.append(_key(line, other, n, start + shift, size))
-    return keys, own, mutual
+    if lengths < max_edits:
+        raise ValueError("a range must hold at least max_edits lengths")
+    parts, places, own = max_edits + 1, [], []
+    for n in range(parts):
+        after = max_edits - n
+        from_end, reach = n > after, min(n, after)
+        own.append(len(places))
+        shifts = sorted(range(-reach, reach + 1), key=abs)
+        places += [F.struct(F.lit(n).alias("n"), F.lit(int(from_end)).alias("from_end"), F.lit(shift).alias("shift")) for shift in shifts]
+
+    def keys(number: Column) -> Column:
+        """Keys for the range ``number``, whose shortest lines are just long enough for all segments."""
+        size = F.floor(number * lengths / parts).cast("int")
+        start = lambda p: p["from_end"] * (length - size * parts) + size * p["n"] + p["shift"]
+        return F.transform(F.array(*places), lambda p: F.xxhash64(number, p["n"], F.substring(line, start(p) + 1, size)))
+
+    number = F.floor(length / lengths).cast("int")
+    below = F.when(length % lengths < max_edits, keys(number - 1)).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(keys(number), below), own, len(places)
 
 
 def corpus_lines(docs: DataFrame) -> DataFrame:
@@ -85,10 +86,10 @@ def near_repeats(lines: DataFrame, contents: DataFrame, own: list[int], mutual:
     and ``mutual`` are described at ``line_keys``. Texts are read from ``lines``
     for the pairs found only.
     """
-    contents = contents.filter("keys[0] is not null")
+    contents = contents.filter("keys is not null")
     index = contents.select(F.col("k1").alias("a"), F.explode(F.array(*[F.col("keys")[n] for n in own])).alias("key_a"))
     probe = contents.select(F.col("k1").alias("b"), F.posexplode("keys").alias("place", "key_b"))
-    # Lines of the same length find each other; one direction is enough.
+    # Lines in the same range of lengths find each other; one direction is enough.
     pairs = index.join(probe, (F.col("key_a") == F.col("key_b")) & ((F.col("a") < F.col("b")) | (F.col("place") >= mutual)))
     pairs = stored_once(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -110,10 +111,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     keys, own, mutual = line_keys(F.col("line"), length, max_edits)
     # Copies have equal keys, so one aggregate gives each content once with its keys, and no text is shuffled.
     long_enough = length >= max(NEAR_CHARS, max_edits + 1)
-    keyed = lines.select("at", "k1", "k2", *[F.when(long_enough, key).alias(f"key{n}") for n, key in enumerate(keys)])
-    names = [f"key{n}" for n in range(len(keys))]
-    contents = keyed.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count("*").alias("n"), *[F.max(c).alias(c) for c in names])
-    contents = stored_once(contents.select("k1", "k2", "first", "n", F.array(*names).alias("keys")))
+    keyed = lines.select("at", "k1", "k2", F.when(long_enough, keys).alias("keys"))
+    contents = stored_once(keyed.groupBy("k1", "k2").agg(F.min("at").alias("first"), F.count("*").alias("n"), F.max("keys").alias("keys")))
 
     repeats = contents.filter("n > 1").select(F.col("k1").alias("r1"), F.col("k2").alias("r2"), "first")
     near = near_repeats(lines, contents, own, mutual, max_edits)

@@ -79,8 +79,8 @@ def test_one_row_stays_per_group(odd_docs):
 
 def test_close_lines_share_a_key(spark):
     dice, rows = random.Random(3), []
-    for _ in range(800):
-        a = [*dice.choices("abé", k=dice.randint(0, 14))]
+    for number in range(1600):
+        a = [*dice.choices("abé", k=dice.randint(0, 14) if number % 2 else dice.randint(15, 50))]
         b = a.copy()
         for _ in range(dice.randint(0, 4)):
             at = dice.randint(0, len(b))
@@ -90,10 +90,11 @@ def test_close_lines_share_a_key(spark):
     for most in (1, 2, 3):
         a, b = F.col("a"), F.col("b")
         near = pairs.filter((F.levenshtein("a", "b") <= most) & (F.length("a") <= F.length("b")) & (F.length("a") > most))
-        index, own, _ = line_dedup.line_keys(a, F.length("a"), most)
-        probe, _, _ = line_dedup.line_keys(b, F.length("b"), most)
-        hit = F.arrays_overlap(F.array(*[index[n] for n in own]), F.array(*probe))
-        assert near.count() > 50 and near.filter(~hit).count() == 0
+        for lengths in (most, 4, line_dedup.LENGTHS):
+            index, own, _ = line_dedup.line_keys(a, F.length("a"), most, lengths)
+            probe, _, _ = line_dedup.line_keys(b, F.length("b"), most, lengths)
+            hit = F.arrays_overlap(F.array(*[index[n] for n in own]), probe)
+            assert near.count() > 50 and near.filter(~hit).count() == 0
 
 
 def edits(a, b):
@@ -113,7 +114,7 @@ def test_repeated_lines_go(spark):
         lines = []
         for _ in range(dice.randint(0, 6)):
             line = [*dice.choice(pool)]
-            for _ in range(dice.choice([0, 0, 1, 1, 2])):
+            for _ in range(dice.choice([0, 0, 1, 2, 3])):
                 line[dice.randrange(len(line))] = dice.choice("xyz")
             lines.append("".join(line) + dice.choice(["", "", " ", "\t"]))
         rows.append((number, "\n".join(lines), number))
@@ -126,7 +127,7 @@ def test_repeated_lines_go(spark):
         for line in (text or "").split("\n"):
             plain = line.strip(" \t\r")
             known = len(plain) >= 10 and any(
-                plain == s or (min(len(plain), len(s)) >= 40 and abs(len(s) - len(plain)) <= 1 and edits(plain, s) <= 1) for s in seen
+                plain == s or (min(len(plain), len(s)) >= 40 and abs(len(s) - len(plain)) <= 2 and edits(plain, s) <= 2) for s in seen
             )
             if len(plain) >= 10:
                 seen.append(plain)
@@ -141,6 +142,13 @@ def test_repeated_lines_go(spark):
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
 
 
+def test_lines_two_edits_apart_are_repeats(spark):
+    line = "Delivered on day 14 of the month, 230 boxes in all"
+    rows = [(1, line), (2, line.replace("14", "25")), (3, line.replace("14", "1") + "."), (4, line.replace("boxes", "bags"))]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: bool(r.text) for r in got.collect()} == {1: True, 2: False, 3: False, 4: True}
+
+
 def test_line_dedup_of_odd_rows(odd_docs):
     assert line_dedup.dedup_lines(odd_docs).count() == odd_docs.count()
     assert line_dedup.dedup_lines(odd_docs.filter("false")).count() == 0
