@@ -105,6 +105,13 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     return merged.unionByName(bridges.select(F.col("node").alias("fingerprint"), "root")).distinct()
 
 
+def _rooted(marked: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, first_id, root) for each fingerprint in ``marked``: its smallest doc_id, and the fingerprint that names its group."""
+    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    groups = fingerprint_groups(first, max_distance).select(F.col("fingerprint").alias("_f"), "root")
+    return first.join(groups, F.col("fingerprint") == F.col("_f"), "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = MAX_DISTANCE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -113,9 +120,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = MAX_D
     an id take part and get the smallest id of their group, if it has one.
     """
     marked = stored_once(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("fingerprint")))
-    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = fingerprint_groups(first, max_distance).select(F.col("fingerprint").alias("_f"), "root")
-    rooted = first.join(groups, F.col("fingerprint") == F.col("_f"), "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _rooted(marked, max_distance)
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).withColumnRenamed("root", "_root")
     lookup = rooted.join(ids, F.col("root") == F.col("_root")).select(F.col("fingerprint").alias("_f"), "component_id")
     return marked.join(lookup, F.col("fingerprint") == F.col("_f")).select("doc_id", "fingerprint", "component_id")
@@ -123,10 +128,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = MAX_D
 
 def drop_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of ``docs`` per near-duplicate group: the one with the smallest doc_id; a row without an id only if none has one."""
-    groups = near_duplicates(docs, shingle, max_distance)
-    # Groups with an id are named by it; rows without one in groups without one are told apart by fingerprint.
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("fingerprint").alias("_kept_print"))
-    first = first.withColumnRenamed("component_id", "_kept_id")
+    rooted = _rooted(stored_once(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint"))), max_distance)
+    # Different groups can have the same smallest id, or none, so they are told apart by their root.
+    first = rooted.groupBy("root").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("kept"))
+    first = first.select(F.col("kept.first_id").alias("_kept_id"), F.col("kept.fingerprint").alias("_kept_print"))
     marked = docs.withColumn("_print", fingerprint(F.col("text"), shingle))
     kept = marked.join(first, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_print") == F.col("_kept_print")), "left_semi")
     return kept.dropDuplicates(["doc_id", "_print"]).drop("_print")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import xxhash
@@ -69,12 +70,20 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert all(r.component_id == lowest.get(root[r.fingerprint % 2**64]) for r in rows)
 
 
-def test_one_row_stays_per_group(odd_docs):
-    groups = {r.component_id for r in simhash.near_duplicates(odd_docs).collect()}
-    kept = simhash.drop_duplicates(odd_docs)
-    assert kept.columns == odd_docs.columns
+def test_one_row_stays_per_group(spark, odd_docs):
+    """Groups are counted over fingerprints, as unlike texts can have no id or the same one."""
+    more = [(None, "red green blue white black"), (None, "a wholly different set of words"), (None, "a wholly different set of words"), (35, "seven small boats left the harbour")]
+    docs = odd_docs.unionByName(spark.createDataFrame([(*r, "kept") for r in more], odd_docs.schema))
+    prints = [(d.doc_id, plain_fingerprint(d.text, 4)) for d in docs.collect()]
+    distinct = {p for _, p in prints}
+    root = groups_of(distinct, [(a, b) for a, b in combinations(distinct, 2) if (a ^ b).bit_count() <= 4])
+    lowest = [min((i for i, p in prints if root[p] == g and i is not None), default=None) for g in set(root.values())]
+    assert lowest.count(None) >= 3 and lowest.count(35) >= 3
+    kept = simhash.drop_duplicates(docs)
+    assert kept.columns == docs.columns
     rows = kept.collect()
-    assert len(rows) == len(groups) and {r.doc_id for r in rows} == groups
+    assert Counter(r.doc_id for r in rows) == Counter(lowest)
+    assert {root[plain_fingerprint(r.text, 4)] for r in rows} == set(root.values())
 
 
 def test_close_lines_share_a_key(spark):
