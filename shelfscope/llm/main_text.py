@@ -40,7 +40,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-HIDDEN = frozenset("button iframe noscript option script select style svg template textarea title".split())
+HIDDEN = frozenset("button datalist noscript option select svg template".split())
+# Elements that hold characters only, up to their own end tag; none of them is shown.
+RAW = frozenset("iframe script style textarea title".split())
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # Words in tags, classes, ids and roles that usually mark the main text, or what stands around it.
 MAIN_WORDS = frozenset("article main content post entry story text prose".split())
@@ -70,6 +73,7 @@ class Page:
         self.open: list[tuple[str, int]] = []
         self.run: list[str] = []
         self.linked, self.in_link = 0, False
+        self.hidden: list[str] = []  # open elements from the outermost hidden one on
         self._add("", "", None)
         self.open.append(("", 0))
         at = 0
@@ -79,9 +83,13 @@ class Page:
             if not (name := tag[2]):
                 continue
             name = name.lower()
-            if name in HIDDEN and not tag[1]:
+            if name in RAW and not tag[1]:
+                if "svg" in self.hidden and tag[3].endswith("/"):
+                    continue
                 close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
                 at = close.end() if close else len(html)
+            elif (self.hidden or name in HIDDEN) and self._hide(name, tag[3], bool(tag[1])):
+                continue
             elif name in BLOCKS:
                 self._block(name, tag[3], bool(tag[1]))
             elif name == "a":
@@ -100,12 +108,38 @@ class Page:
         self.attributes.append(attributes)
 
     def _write(self, piece: str) -> None:
-        if piece:
+        if piece and not self.hidden:
             piece = unescape(piece)
             self.run.append(piece)
             if self.in_link:
                 self.linked += len(piece)
 
+    def _hide(self, name: str, attributes: str, closing: bool) -> bool:
+        """Follow a tag at or in a hidden element; False if it ends that element and counts outside."""
+        hidden = self.hidden
+        if closing:
+            if name in hidden:
+                while hidden.pop() != name:
+                    pass
+                return True
+            # The end of an element around it ends a hidden one; inline elements end only those that browsers treat as inline.
+            outer = any(name == o for o, _ in self.open) if name in BLOCKS else bool(hidden) and hidden[0] in ("option", "svg")
+            if outer:
+                hidden.clear()
+            return not outer
+        if "svg" in hidden:
+            if name in BLOCKS and "foreignobject" not in hidden:  # not part of a drawing, so its end tag is missing
+                del hidden[hidden.index("svg") :]
+                if not hidden:
+                    return False
+            elif attributes.endswith("/"):
+                return True
+        if name in ("option", "button") and name in hidden:
+            del hidden[hidden.index(name) :]
+        if name not in VOID and not (name == "svg" and attributes.endswith("/")):
+            hidden.append(name)
+        return True
+
     def _flush(self) -> None:
         if self.run:
             if text := " ".join("".join(self.run).split()):

@@ -143,6 +143,21 @@ def test_main_text(spark):
     assert out[1] == out[2] == "" and len(out) == len(rows)
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    [
+        '<svg class="icon" />', '<svg><path d="M0"/><title/><text>no</text></svg>', "<div><svg><path></div>", "<svg><path>", "<span><svg><path></span>",
+        "<form><datalist><option value=x></datalist></form>", "<form><select><option>no<option>no</form>", "<div><button>no</div>",
+        "<template><div><p>no</p></div></template>", "<noscript><p>no</p></noscript>", "<button><span>no</span></button>",
+        "<select><optgroup><option>no</select>", "<script>'<p>no</p>'</script>", "<textarea><p>no</textarea>",
+    ],
+)
+def test_hidden_elements_take_no_other_text(hidden):
+    for later in ("", "<svg></svg><select><option>no</option></select><button>no</button>"):
+        page = main_text.Page(f"<body>{hidden}<p>First.</p><p>Second{hidden if hidden.endswith('/>') else ''} one.</p>{later}</body>")
+        assert [t for t in page.text if t] == ["First.", "Second one."]
+
+
 def test_main_text_of_unseen_layouts(spark):
     trees, dice, right = main_text.fit(spark), random.Random(77), 0
     for _ in range(200):
