@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -26,7 +25,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.session import stored_once
+from shelfscope.session import run_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -72,10 +71,13 @@ class ByteTokens(dict):
 
 
 def pieces(spark: SparkSession, text: Column, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> Column:
-    """Each text's tokens with ``end_id`` after them, cut into pieces: an array of (start, length, ids_crc32, doc_tokens)."""
+    """Each text's tokens with ``end_id`` after them, cut into pieces: an array of (start, length, ids, doc_tokens).
+
+    ``ids`` holds little-endian unsigned 32-bit numbers.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
-    kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "ids_crc32", "doc_tokens")]))
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens, end = ByteTokens(shared.value), array("I", [end_id]).tobytes()
@@ -84,10 +86,10 @@ def pieces(spark: SparkSession, text: Column, tokenizer_path: str, size: int = S
             for text in batch:
                 ids = tokens.of(text.as_py() or "") + end
                 cut = [ids[a : a + 4 * size] for a in range(0, len(ids), 4 * size)]
-                out.append([(n * size, len(c) // 4, zlib.crc32(c), len(ids) // 4) for n, c in enumerate(cut)])
+                out.append([(n * size, len(c) // 4, c, len(ids) // 4) for n, c in enumerate(cut)])
             yield pa.array(out, kind)
 
-    return F.arrow_udf(run, "array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long>>").asNondeterministic()(text)
+    return F.arrow_udf(run, "array<struct<start:long,length:long,ids:binary,doc_tokens:long>>").asNondeterministic()(text)
 
 
 def plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
@@ -130,21 +132,25 @@ def places(patterns: list[tuple[list[int], int]]) -> np.ndarray:
 
 def ranked(cut: DataFrame, buckets: int) -> DataFrame:
     """``cut`` with ``rank``: the position of a piece among those of its length, from 0."""
-    cut = cut.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(buckets)))
+    cut = cut.withColumn("_crc", F.crc32("ids"))
+    cut = cut.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start", "_crc"), F.lit(buckets)))
     sizes = cut.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(F.col("length").alias("_length"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("length", "_bucket").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
+    inside = Window.partitionBy("length", "_bucket").orderBy("doc_id", "start", "_crc", "doc_tokens")
     cut = cut.withColumn("_row", F.row_number().over(inside))
     cut = cut.join(sizes, (F.col("length") == F.col("_length")) & (F.col("_bucket") == F.col("_b")))
-    return cut.withColumn("rank", F.col("_before") + F.col("_row") - 1).drop("_bucket", "_length", "_b", "_before", "_row")
+    return cut.withColumn("rank", F.col("_before") + F.col("_row") - 1).drop("_crc", "_bucket", "_length", "_b", "_before", "_row")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Where each piece of each document goes: one row per piece with its sequence and offset."""
+    """The pieces of all documents with their token ids: one row per piece with its sequence and offset there."""
     spark = docs.sparkSession
     cut = docs.select(F.col(doc_id).alias("doc_id"), F.explode(pieces(spark, F.col(text), tokenizer_path, size)).alias("p"))
-    cut = stored_once(cut.select("doc_id", "p.*"))
+    # Written as a table, which is compressed and lets the histogram read the lengths only.
+    path = f"{run_dir(spark, 'packing')}/pieces"
+    cut.select("doc_id", "p.*").write.parquet(path)
+    cut = spark.read.parquet(path)
     counts = cut.groupBy("length").count().collect()  # at most one row per length up to ``size``
     table = places(plan({r["length"]: r["count"] for r in counts}, size))
     shared = spark.sparkContext.broadcast((table[:, 0] << 40 | table[:, 1], table))

@@ -88,8 +88,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Place of every document piece in training sequences of 2048 tokens."""
-    return packing.pack(_read(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    """Place of every document piece in training sequences of 2048 tokens, with the digest of its token ids."""
+    packed = packing.pack(_read(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packed.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import os
 import random
-import zlib
 from array import array
 from collections import Counter
 
@@ -77,8 +76,8 @@ def test_packed_sequences_are_gapless(spark, odd_docs, byte_file):
         ids = [*library.encode(doc.text or "", add_special_tokens=False).ids, packing.END_ID]
         for start in range(0, len(ids), size):
             piece = ids[start : start + size]
-            want[doc.doc_id, start, len(piece), zlib.crc32(array("I", piece).tobytes()), len(ids)] += 1
-    assert Counter(tuple(r)[:5] for r in rows) == want
+            want[doc.doc_id, start, len(piece), array("I", piece).tobytes(), len(ids)] += 1
+    assert Counter((r.doc_id, r.start, r.length, bytes(r.ids), r.doc_tokens) for r in rows) == want
     sequences = {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
