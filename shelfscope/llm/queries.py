@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, line_dedup, main_text, packing, phrases, quality_rules, simhash, token_counts, toxicity, url_filter
+from shelfscope.llm import bpe, line_dedup, main_text, packing, phrases, quality_rules, secret_scan, simhash, token_counts, toxicity, url_filter
 
 MAX_TOKENS = 2048
 TOXIC_SCORE = 0.7
@@ -129,3 +129,17 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         phrases.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         phrases.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and places of secrets in every document; ``base_sha256`` is the digest of the places that patterns alone find."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("found"))
+    kinds = [p.kind for p in secret_scan.PATTERNS]
+    of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    places = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return docs.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(places(of(*kinds)), 256).alias("base_sha256"),
+        places("found").alias("spans"),
+    )
