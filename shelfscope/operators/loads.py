@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import money, pct, present, trimmed, valid
 from shelfscope.operators.warehouse import loaded_at_literal
+from shelfscope.session import stored_once
 
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -27,6 +28,11 @@ HEADER_COLUMNS = [
     "transaction_id", "transaction_date", "store_id", "customer_id", "loyalty_card", "payment_method",
     "total_amount", "status",
 ]
+# The header table as a load keeps it: the time and file of the last update, and whether the ticket came with the feed.
+HEADER_TABLE = (
+    "transaction_id string, transaction_date date, store_id string, customer_id string, loyalty_card boolean, payment_method string, "
+    "total_amount decimal(18,2), status string, _updated_at timestamp, _updated_from string, _from_feed boolean, sale_month date"
+)
 FEED_COLUMNS = HEADER_COLUMNS + ["sold_at", "_loaded_at", "_source_file"]
 
 
@@ -105,68 +111,102 @@ def lookback_batch(feed: DataFrame, run_at: dt.datetime, hours: int = 48) -> Dat
     return rows.filter((F.col("_loaded_at") >= start) & (F.col("_loaded_at") < end)).select(*FEED_COLUMNS)
 
 
-def merge_tickets(target: DataFrame, batch: DataFrame, updated_at: F.Column, newer_only: bool = False) -> DataFrame:
+def merge_tickets(target: DataFrame, batch: DataFrame, run_at: F.Column | None = None) -> DataFrame:
     """Merge a staged batch into the header rows.
 
-    A ticket in both takes only the batch status and ``_updated_at``; a new
-    ticket is inserted whole; other rows are unchanged. ``updated_at`` is an
-    expression over the batch (a run time or the row's load time). With
-    ``newer_only`` a stored row changes only when the batch row is at least as
-    new as its last update, so batches may arrive in any order.
+    With ``run_at``, a ticket in both takes the batch's status and ``run_at`` as
+    its update time, and a new ticket is inserted whole; other rows are unchanged.
+
+    Without it, the newest feed row of a ticket decides (greatest load time,
+    then greatest file), whichever batch brings it: a ticket of the extract
+    takes its status, one that came with the feed is replaced whole. So the
+    result doesn't depend on how the feed is cut into batches.
     """
-    b = batch.select(
-        *[F.col(c).alias(f"_b_{c}") for c in HEADER_COLUMNS], updated_at.alias("_b_updated_at"),
-    )
+    arrival = ["_loaded_at", "_source_file"]
+    extra = [run_at.alias("_b_at"), F.lit(None).cast("string").alias("_b_file")] if run_at is not None else [F.col(c).alias(n) for c, n in zip(arrival, ["_b_at", "_b_file"])]
+    b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in HEADER_COLUMNS], *extra)
     joined = target.join(b, F.col("transaction_id") == F.col("_b_transaction_id"), "full_outer")
-    in_target = F.col("transaction_id").isNotNull()
-    in_batch = F.col("_b_transaction_id").isNotNull()
-    if newer_only:
-        stored = F.col("_updated_at")
-        in_batch = in_batch & (stored.isNull() | (F.col("_b_updated_at") >= stored) | ~in_target)
-    out = []
-    for c in HEADER_COLUMNS:
-        if c == "status":
-            out.append(F.when(in_batch, F.col("_b_status")).otherwise(F.col("status")).alias(c))
-        else:
-            out.append(F.when(in_target, F.col(c)).otherwise(F.col(f"_b_{c}")).alias(c))
-    out.append(F.when(in_batch, F.col("_b_updated_at")).otherwise(F.col("_updated_at")).alias("_updated_at"))
-    return joined.select(*out)
+    held = F.col("transaction_id").isNotNull()
+    applies, whole = F.col("_b_transaction_id").isNotNull(), ~held
+    if run_at is None:
+        # Rows without a load time count as oldest, as NULL is the least value of a struct's field.
+        applies = applies & (~held | (F.struct("_b_at", "_b_file") >= F.struct("_updated_at", "_updated_from")))
+        whole = ~held | F.col("_from_feed")
+    taken = lambda c: F.when(applies & (F.lit(True) if c == "status" else whole), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
+    return joined.select(
+        *[taken(c) for c in HEADER_COLUMNS],
+        F.when(applies, F.col("_b_at")).otherwise(F.col("_updated_at")).alias("_updated_at"),
+        F.when(applies, F.col("_b_file")).otherwise(F.col("_updated_from")).alias("_updated_from"),
+        F.coalesce("_from_feed", F.lit(True)).alias("_from_feed"),
+    )
 
 
 def write_header_table(df: DataFrame, path: str) -> None:
     """Write header rows partitioned by sale month (first day of the month)."""
-    df.withColumn("sale_month", F.trunc("transaction_date", "month")).write.mode("overwrite").partitionBy(
-        "sale_month"
-    ).parquet(path)
+    write_months(df.withColumn("sale_month", F.trunc("transaction_date", "month")), path)
 
 
-def upsert_partitions(
-    spark: SparkSession, table_path: str, batch: DataFrame, updated_at: F.Column, staging_path: str,
-    newer_only: bool = False,
-) -> None:
-    """Upsert ``batch`` into the month-partitioned header table at ``table_path``.
+def write_months(rows: DataFrame, path: str) -> None:
+    """Write rows partitioned by ``sale_month``, in files of the session's advisory partition size."""
+    rows.hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(path)
 
-    Only the months holding a matched ticket or a new ticket are rewritten.
-    Rerunning the same batch gives the same rows.
+
+def find_tickets(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """``ids(transaction_id)`` with the month under which ``table`` holds each ticket: (.., ``known``, ``sale_month``, ``_from_feed``).
+
+    The ids of the whole table are read once and, for a batch that is small
+    enough to broadcast, not shuffled.
     """
-    table = spark.read.parquet(table_path)
-    ids = table.select("transaction_id", "sale_month")
-    matched_months = ids.join(batch.select("transaction_id"), "transaction_id").select("sale_month")
-    new_months = batch.join(ids, "transaction_id", "left_anti").select(
-        F.trunc("transaction_date", "month").alias("sale_month")
-    )
-    # A short list, bounded by the calendar; as literals the months prune the table's partitions.
-    touched = [r.sale_month for r in matched_months.unionByName(new_months).distinct().collect()]
-    in_touched = F.col("sale_month").isin([m for m in touched if m is not None]) | (F.col("sale_month").isNull() & F.lit(None in touched))
-    merged = merge_tickets(table.filter(in_touched).drop("sale_month"), batch, updated_at, newer_only)
-    merged.withColumn("sale_month", F.trunc("transaction_date", "month")).write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    held = table.select("transaction_id", "sale_month", "_from_feed").join(ids, "transaction_id")
+    held = stored_once(held).select(F.col("transaction_id").alias("_id"), "sale_month", "_from_feed")
+    found = ids.join(held, F.col("transaction_id") == F.col("_id"), "left")
+    return found.select("transaction_id", F.col("_id").isNotNull().alias("known"), "sale_month", "_from_feed")
+
+
+def in_months(months: list[dt.date | None]) -> F.Column:
+    """Rows of the given sale months; as literals they prune the table's partitions."""
+    return F.col("sale_month").isin([m for m in months if m is not None]) | (F.col("sale_month").isNull() & F.lit(None in months))
+
+
+def replace_months(rows: DataFrame, table_path: str, staging_path: str, months: list[dt.date | None]) -> None:
+    """Replace the given months of a table partitioned by ``sale_month`` by ``rows``.
+
+    The rows are written to ``staging_path`` first, so they may come from the table itself.
+    """
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.schema(rows.schema).parquet(staging_path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy("sale_month").parquet(table_path)
+        write_months(staged, table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Dynamic overwrite leaves months alone that have no rows any more.
+    for month in set(months) - {r.sale_month for r in staged.select("sale_month").distinct().collect()}:
+        staged.drop("sale_month").limit(0).write.mode("overwrite").parquet(os.path.join(table_path, f"sale_month={month or '__HIVE_DEFAULT_PARTITION__'}"))
+
+
+def upsert_partitions(
+    spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str, run_at: F.Column | None = None, found: DataFrame | None = None,
+) -> None:
+    """Merge ``batch`` into the month-partitioned header table at ``table_path``; see :func:`merge_tickets`.
+
+    Only the months holding a matched ticket or a new ticket are rewritten.
+    Rerunning the same batch gives the same rows. ``found`` is the result of
+    :func:`find_tickets` for the batch, if the caller has it already.
+    """
+    table = header_table(spark, table_path)
+    found = (find_tickets(table, batch.select("transaction_id")) if found is None else found).withColumnRenamed("transaction_id", "_id")
+    months = batch.select("transaction_id", "transaction_date").join(found, F.col("transaction_id") == F.col("_id"))
+    # A ticket that is taken whole may have another date than before, which moves it.
+    arrives = ~F.col("known") | (F.col("_from_feed") & F.lit(run_at is None))
+    months = months.select(F.explode(F.array(
+        F.struct(F.col("known").alias("old"), F.lit(False).alias("new"), "sale_month"),
+        F.struct(F.lit(False).alias("old"), arrives.alias("new"), F.trunc("transaction_date", "month").alias("sale_month")),
+    )).alias("m")).select("m.*").filter("old or new").groupBy("sale_month").agg(F.max("old").alias("old")).collect()  # bounded by the calendar
+    merged = merge_tickets(table.filter(in_months([m.sale_month for m in months])).drop("sale_month"), batch, run_at)
+    replace_months(merged.withColumn("sale_month", F.trunc("transaction_date", "month")), table_path, staging_path, [m.sale_month for m in months if m.old])
 
 
 def gmv_consistency_gate(tx: DataFrame, items: DataFrame, tol_pct: float = 0.01) -> DataFrame:
@@ -215,13 +255,19 @@ def gmv_reconciliation(tx: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def header_target(tx: DataFrame) -> DataFrame:
-    """The tickets table as an upsert target, with ``_updated_at`` NULL."""
-    return tx.select(*HEADER_COLUMNS, F.lit(None).cast("timestamp").alias("_updated_at"))
+    """The tickets table as an upsert target: no ticket has been updated, and none came with the feed."""
+    unset = {"_updated_at": "timestamp", "_updated_from": "string"}
+    return tx.select(*HEADER_COLUMNS, *[F.lit(None).cast(kind).alias(c) for c, kind in unset.items()], F.lit(False).alias("_from_feed"))
+
+
+def header_table(spark: SparkSession, path: str) -> DataFrame:
+    """The header table at ``path`` with all that a load keeps."""
+    return spark.read.schema(HEADER_TABLE).parquet(path)
 
 
 def table_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The header table at ``path`` without its partition column."""
-    return spark.read.parquet(path).drop("sale_month")
+    """The tickets of the header table at ``path``, with their update time."""
+    return header_table(spark, path).select(*HEADER_COLUMNS, "_updated_at")
 
 
 def staging(root: str, name: str) -> str:

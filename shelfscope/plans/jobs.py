@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from shelfscope.operators import (
     availability,
     cohorts,
+    dashboard,
     experiments,
     governance,
     kpis,
     loads,
     merchandise,
     monitoring,
+    nightly,
     profile,
     quality,
     sales,
@@ -694,7 +696,7 @@ def upsert_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     batch = spark.read.parquet(batch_path)
     run_at = warehouse.loaded_at_literal(FEED_RUN_AT)
     for attempt in range(2):
-        loads.upsert_partitions(spark, table, batch, run_at, loads.staging(root, f"attempt-{attempt}"))
+        loads.upsert_partitions(spark, table, batch, loads.staging(root, f"attempt-{attempt}"), run_at)
     return loads.table_rows(spark, table)
 
 
@@ -710,6 +712,18 @@ def hourly_ticket_load(spark: SparkSession, base_dir: str, enforce_gate: bool =
     return ticket_loads.hourly_load(start, t.ticket_feed, f"{base_dir}/{FEED}", t.transaction_items, root, enforce_gate)
 
 
+def nightly_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landing headers and lines night by night into tables that start as the extract; return the ledger of runs."""
+    t = Tables(spark, base_dir)
+    return nightly.nightly_sales_load(t.transactions, t.transaction_items, t.ticket_feed, t.ticket_item_feed, run_dir(spark, "nightly_sales_load"))
+
+
+def dashboard_weekly_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly headline figures and their changes for every choice of a format and a country filter."""
+    t = Tables(spark, base_dir)
+    return dashboard.dashboard_weekly_cube(t.transactions, t.stores)
+
+
 def stream_ticket_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landing feed into the header table, stopping and restarting once; return the table."""
     t = Tables(spark, base_dir)

@@ -36,6 +36,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("loyalty_card", S), ("payment_method", S), ("total_amount", S), ("status", S),
         ("sold_at", TS), ("_loaded_at", TS), ("_source_file", S),
     ),
+    "ticket_item_feed": _schema(
+        ("transaction_item_id", S), ("transaction_id", S), ("item_id", S), ("quantity", S), ("unit_price", S),
+        ("was_on_promo", S), ("_loaded_at", TS), ("_source_file", S),
+    ),
     "stores": _schema(
         ("store_id", S), ("store_name", S), ("country", S), ("city", S), ("format", S),
         ("size_sqm", L), ("opening_date", D), ("region", S),
@@ -100,6 +104,10 @@ class Tables:
     def ticket_feed(self) -> DataFrame:
         return self.get("ticket_feed")
 
+    @cached_property
+    def ticket_item_feed(self) -> DataFrame:
+        return self.get("ticket_item_feed")
+
     @cached_property
     def stores(self) -> DataFrame:
         return self.get("stores")

@@ -66,10 +66,7 @@ def stream_ticket_upsert(
                 os.path.join(quarantine_path, f"batch={batch_id}")
             )
             staged = loads.newest_per_ticket(loads.typed_feed(batch))
-            loads.upsert_partitions(
-                spark, table_path, staged, F.col("_loaded_at"),
-                os.path.join(work_dir, f"staging-{batch_id}"), newer_only=True,
-            )
+            loads.upsert_partitions(spark, table_path, staged, os.path.join(work_dir, f"staging-{batch_id}"))
         finally:
             batch.unpersist()
 

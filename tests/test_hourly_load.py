@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import loads
 from shelfscope.sources import Tables
-from shelfscope.streaming import hourly
+from shelfscope.streaming import hourly, tickets
 
 
 def sorted_rows(df):
@@ -17,13 +17,28 @@ def sorted_rows(df):
 
 @pytest.fixture
 def landing(spark, sf_small, tmp_path):
-    """The feed in two halves by load time; each holds made-up amounts that do not parse, and the second a made-up file without load times."""
+    """The feed in two parts, with made-up rows that a load must not depend on the cut for.
+
+    Each part holds amounts that do not parse. The second also has rows without
+    load times, a file much older than the two days looked back to, new tickets
+    sent again with another amount and date, and rows as new as those of the first part.
+    """
     feed = Tables(spark, sf_small).ticket_feed.select(*loads.FEED_COLUMNS)
     feed = feed.unionByName(feed.filter("hash(transaction_id) % 2 = 0").withColumn("total_amount", F.lit("N/A")))
     middle = feed.select(F.percentile(F.unix_micros("_loaded_at"), 0.5)).first()[0]
     early = F.unix_micros("_loaded_at") <= middle
-    untimed = feed.limit(2).withColumns({"_loaded_at": F.lit(None).cast("timestamp"), "_source_file": F.lit("landing/untimed.parquet")})
-    return str(tmp_path / "landing"), [feed.filter(early), feed.filter(~early).unionByName(untimed)]
+    some = feed.filter(early & (F.pmod(F.hash("transaction_id"), F.lit(5)) == 1))
+    made_up = [
+        some.limit(2).withColumns({"_loaded_at": F.lit(None).cast("timestamp"), "_source_file": F.lit("landing/untimed.parquet")}),
+        some.withColumns({"transaction_id": F.concat(F.lit("LATE"), "transaction_id"), "_source_file": F.lit("landing/late.parquet")}),
+        some.withColumns({"total_amount": F.lit("77.70"), "transaction_date": F.lit("2025-07-01"), "_loaded_at": F.col("_loaded_at") + F.expr("interval 30 days")}),
+        some.withColumns({"status": F.lit("RETURNED"), "_source_file": F.lit("a first file")}),
+        some.withColumns({"total_amount": F.lit("88.80"), "_source_file": F.lit("z last file")}),
+    ]
+    second = feed.filter(~early)
+    for rows in made_up:
+        second = second.unionByName(rows)
+    return str(tmp_path / "landing"), [feed.filter(early), second]
 
 
 def run(spark, sf_small, folder, root, **options):
@@ -67,3 +82,17 @@ def test_unchanged_feed_stages_only_the_lookback(spark, sf_small, landing, tmp_p
     oldest = again.agg(F.min("_loaded_at")).first()[0]
     assert oldest >= newest - timedelta(hours=72)
     assert 0 < again.count() < parts[0].select("transaction_id").distinct().count()
+
+
+def test_stream_gives_the_same_table_in_one_batch_and_in_many(spark, sf_small, landing, tmp_path):
+    folder, parts = landing
+    for part in parts:
+        part.coalesce(2).write.mode("append").parquet(folder)
+    tables = []
+    for name, files in (("one", None), ("many", 1)):
+        root = str(tmp_path / name)
+        loads.write_header_table(loads.header_target(Tables(spark, sf_small).transactions), f"{root}/table")
+        stream = tickets.feed_stream(spark, folder, max_files=files)
+        tickets.stream_ticket_upsert(stream, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint", f"{root}/work").awaitTermination()
+        tables.append(sorted_rows(loads.table_rows(spark, f"{root}/table")))
+    assert tables[0] == tables[1]

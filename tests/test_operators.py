@@ -287,9 +287,9 @@ def test_upsert_partitions_is_idempotent(spark, tmp_path):
     batch = tx_rows(spark, [("T2", D(2025, 5, 21), "S1", None, False, "CASH", Decimal("3.00"), "RETURNED"),
                             ("T9", D(2025, 6, 1), "S1", None, False, "CASH", Decimal("4.00"), "COMPLETED")])
     when = warehouse.loaded_at_literal(dt.datetime(2025, 6, 8, 12, tzinfo=dt.timezone.utc))
-    loads.upsert_partitions(spark, table, batch, when, str(tmp_path / "s1"))
+    loads.upsert_partitions(spark, table, batch, str(tmp_path / "s1"), when)
     first = sorted(map(tuple, loads.table_rows(spark, table).collect()))
-    loads.upsert_partitions(spark, table, batch, when, str(tmp_path / "s2"))
+    loads.upsert_partitions(spark, table, batch, str(tmp_path / "s2"), when)
     second = sorted(map(tuple, loads.table_rows(spark, table).collect()))
     assert first == second and len(first) == 3
     assert {r[0]: r[7] for r in first} == {"T1": "COMPLETED", "T2": "RETURNED", "T9": "COMPLETED"}
