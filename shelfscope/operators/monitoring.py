@@ -1,5 +1,6 @@
 """Store activity monitoring: days whose ticket count collapses against the
-trailing mean, and how late each store's feed rows arrive.
+trailing mean, the outages that such days form, and how late each store's feed
+rows arrive.
 
 The store-day grid is generated per store from its own first eligible day, so
 stores that sent nothing still get zero rows to alert on. The trailing mean is
@@ -8,14 +9,22 @@ a row-frame window partitioned by store; each partition holds one row per day.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import completed
+from shelfscope.session import path_exists, stored_once
 
+ALERTS = "store_id string, day date, tickets long, baseline double, month date"
 
-def store_activity_monitor(tx: DataFrame, stores: DataFrame, days: int = 30, ratio: float = 0.2) -> DataFrame:
-    """Store-days with completed tickets under ``ratio`` × the mean of the previous ``days`` grid days."""
+
+def store_days(tx: DataFrame, stores: DataFrame, days: int = 30, ratio: float = 0.2) -> DataFrame:
+    """Every grid day of every store: (store_id, day, tickets, baseline, is_alert).
+
+    ``baseline`` is the mean of the previous ``days`` grid days, NULL if there are fewer.
+    """
     done = tx.filter(completed())
     bounds = done.agg(F.struct(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))).scalar()
     open_by_then = stores.filter(F.coalesce(F.col("opening_date") <= bounds["last"], F.lit(True)))
@@ -32,11 +41,61 @@ def store_activity_monitor(tx: DataFrame, stores: DataFrame, days: int = 30, rat
         "_mean", F.avg(F.col("tickets").cast("double")).over(trail)
     )
     baseline = F.when(F.col("_cnt") >= days, F.col("_mean"))
-    return scored.select("store_id", "day", "tickets", baseline.alias("baseline")).filter(
-        F.col("baseline").isNotNull() & (F.col("tickets") < F.lit(ratio) * F.col("baseline"))
+    alert = F.coalesce(F.col("tickets") < F.lit(ratio) * F.col("baseline"), F.lit(False))
+    return scored.select("store_id", "day", "tickets", baseline.alias("baseline")).withColumn("is_alert", alert)
+
+
+def store_activity_monitor(tx: DataFrame, stores: DataFrame, days: int = 30, ratio: float = 0.2) -> DataFrame:
+    """Store-days with completed tickets under ``ratio`` × the mean of the previous ``days`` grid days."""
+    return store_days(tx, stores, days, ratio).filter("is_alert").drop("is_alert")
+
+
+def log_alerts(alerts: DataFrame, path: str) -> DataFrame:
+    """Add the alerts that the log at ``path`` lacks, and return the log.
+
+    An alert is known by its store and day. A logged one stays as it was raised,
+    also if late tickets change its figures or lift the day over the threshold.
+    """
+    spark = alerts.sparkSession
+    new = alerts.withColumn("month", F.trunc("day", "month"))
+    if path_exists(spark, path):
+        new = new.join(spark.read.schema(ALERTS).parquet(path).select("store_id", "day"), ["store_id", "day"], "left_anti")
+    # Few rows; computed before the write, which adds files to the folder it compares with.
+    stored_once(new.select("store_id", "day", "tickets", "baseline", "month")).coalesce(1).write.mode("append").partitionBy("month").parquet(path)
+    return spark.read.schema(ALERTS).parquet(path).drop("month")
+
+
+def store_outages(days: DataFrame) -> DataFrame:
+    """Outages over the rows of :func:`store_days`: each starts with an alert and lasts while days are alerts or without tickets.
+
+    A long silence stays one outage, also when the trailing mean has sunk to
+    zero and days no longer raise alerts.
+    """
+    by_store = Window.partitionBy("store_id").orderBy("day")
+    last = days.agg(F.max("day").alias("last_grid_day"))
+    # Days in a row have the same distance to their number.
+    low = days.filter(F.col("is_alert") | (F.col("tickets") == 0)).withColumn("run", F.date_sub("day", F.row_number().over(by_store)))
+    started = F.max("is_alert").over(Window.partitionBy("store_id", "run").orderBy("day"))
+    found = low.withColumn("started", started).filter("started").groupBy("store_id", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").cast("int").alias("days"), F.sum("tickets").alias("tickets"),
+        (F.count("*") * F.min_by("baseline", "day")).alias("expected_tickets"),
+    )
+    return found.select(
+        "store_id", "first_day", "last_day", "days", "tickets", "expected_tickets",
+        (F.col("expected_tickets") - F.col("tickets")).alias("missing_tickets"), (F.col("last_day") == last.scalar()).alias("still_open"),
     )
 
 
+def store_outage_log(tx: DataFrame, stores: DataFrame, root: str) -> DataFrame:
+    """Log new alerts under ``root``, store all outages beside them and return the outages."""
+    spark = tx.sparkSession
+    days = stored_once(store_days(tx, stores))
+    log_alerts(days.filter("is_alert").drop("is_alert"), os.path.join(root, "alerts"))
+    path = os.path.join(root, "outages")
+    store_outages(days).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _lag_hours(later: str | Column, earlier: str | Column) -> Column:
     later = F.col(later) if isinstance(later, str) else later
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier

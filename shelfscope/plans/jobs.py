@@ -775,6 +775,14 @@ def store_activity_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.store_activity_monitor(t.transactions, t.stores)
 
 
+def store_outage_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log the activity monitor's alerts, twice; return the outages that they form."""
+    t = Tables(spark, base_dir)
+    root = run_dir(spark, "store_outage_log")
+    monitoring.store_outage_log(t.transactions, t.stores, root)
+    return monitoring.store_outage_log(t.transactions, t.stores, root)
+
+
 def pseudonymize_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickets with hashed customer ids; the mapping is written apart."""
     data, mapping = governance.pseudonymize(Tables(spark, base_dir).transactions, PSEUDONYM_SALT)
