@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.quantiles import relative_quantiles
 from shelfscope.functions.columns import month_start, money, pct, ratio, round_half_up, valid
 from shelfscope.operators.sales import cutoff, periods
+from shelfscope.session import stored_once
 
 
 def _valid_heads(tx: DataFrame, *cols: str) -> DataFrame:
@@ -227,3 +228,28 @@ def basket_size_distribution(items: DataFrame, tx: DataFrame, stores: DataFrame)
     total = F.sum("tickets").over(Window.partitionBy("format", "month", "measure"))
     return bins.withColumn("share_pct", pct("tickets", total))
 
+
+
+def basket_affinity(tx: DataFrame, items: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """Pairs of items that share at least ``min_support`` of all baskets, and how much more often than chance.
+
+    A pair can't be more frequent than its items, so rare items leave the
+    baskets before pairs are made: at most ``items per basket / min_support``
+    items are left, however long the tail of the catalogue is.
+    """
+    lines = items.filter("quantity > 0").select("transaction_id", "item_id").distinct()
+    baskets = stored_once(lines.join(tx.filter(valid()).select("transaction_id"), "transaction_id", "left_semi"))
+    total = baskets.agg(F.count_distinct("transaction_id")).first()[0]
+    frequent = F.col("baskets") / F.lit(total) >= min_support
+    counts = stored_once(baskets.groupBy("item_id").agg(F.count("*").alias("baskets")).filter(frequent))
+    held = baskets.join(counts.select("item_id"), "item_id", "left_semi").groupBy("transaction_id").agg(F.collect_set("item_id").alias("held"))
+    pairs = held.select(F.explode("held").alias("item_a"), "held").select("item_a", F.explode(F.filter("held", lambda b: b > F.col("item_a"))).alias("item_b"))
+    pairs = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets")).filter(frequent)
+    for side in "ab":
+        pairs = pairs.join(counts.select(F.col("item_id").alias(f"item_{side}"), F.col("baskets").alias(f"n_{side}")), f"item_{side}")
+    share = lambda count: F.col(count) / F.lit(total)
+    return pairs.select(
+        "item_a", "item_b", "baskets", share("baskets").alias("support"),
+        (F.col("baskets") / F.col("n_a")).alias("confidence_ab"), (F.col("baskets") / F.col("n_b")).alias("confidence_ba"),
+        (share("baskets") / (share("n_a") * share("n_b"))).alias("lift"),
+    )

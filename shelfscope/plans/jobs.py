@@ -28,6 +28,7 @@ from shelfscope.operators import (
     profile,
     quality,
     sales,
+    store_studies,
     warehouse,
 )
 from shelfscope.session import run_dir
@@ -382,6 +383,30 @@ def promo_basket_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
     return merchandise.promo_basket_uplift(t.transaction_items, t.transactions, t.products)
 
 
+def basket_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items that share baskets more often than chance."""
+    t = Tables(spark, base_dir)
+    return merchandise.basket_affinity(t.transactions, t.transaction_items)
+
+
+def store_peer_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each store's last full month against its peers of the same format and size band."""
+    t = Tables(spark, base_dir)
+    return store_studies.store_peer_benchmark(t.transactions, t.stores)
+
+
+def store_remodel_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GMV per m² before and after each remodel, against unchanged stores."""
+    t = Tables(spark, base_dir)
+    return store_studies.store_remodel_impact(t.transactions, t.stores, t.snapshots)
+
+
+def store_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily GMV of each store for the next four weeks, and a backtest on the last four."""
+    t = Tables(spark, base_dir)
+    return store_studies.store_sales_forecast(t.transactions, t.stores)
+
+
 def category_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category revenue Pareto."""
     t = Tables(spark, base_dir)
