@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -34,7 +35,7 @@ from shelfscope.llm.boosting import Trees, train
 
 TRAINING_PAGES = 1500
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.S)
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*+)>|<[!?/][^>]*+>""")
 # Elements that start a new line of text, those that show none, and those that end an open one of the listed kinds.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -63,6 +64,52 @@ def _hints(tag: str, attributes: str) -> tuple[int, int]:
     return int(bool(words & MAIN_WORDS)), int(bool(words & OTHER_WORDS))
 
 
+def next_tag(html: str, at: int, last: int) -> tuple[int, int, re.Match | None] | None:
+    """Start and end of the first tag or comment from ``at`` on, with its match if it is a tag.
+
+    ``last`` is the place of the last ``>``. Tags are not looked for beyond it, so broken markup takes no longer than other text.
+    """
+    while (start := html.find("<", at)) >= 0:
+        if start > last:
+            start = html.find("<!--", start)  # still hides the rest
+        if start < 0:
+            return None
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            return start, end + 3 if end >= 0 else len(html), None
+        if tag := TAG.match(html, start):
+            return start, tag.end(), tag
+        at = start + 1
+    return None
+
+
+class Names:
+    """Names of open elements, innermost last, that are looked up in constant time."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.counts: Counter[str] = Counter()
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+    def __contains__(self, name: str) -> bool:
+        return self.counts[name] > 0
+
+    def push(self, name: str) -> None:
+        self.names.append(name)
+        self.counts[name] += 1
+
+    def pop(self) -> str:
+        self.counts[self.names[-1]] -= 1
+        return self.names.pop()
+
+    def close_all(self, name: str) -> None:
+        """Close the outermost element of that name with all it holds."""
+        while name in self:
+            self.pop()
+
+
 class Page:
     """Nodes of a page in document order. ``text`` is None for elements; ``end`` is the node after a node's last descendant."""
 
@@ -70,23 +117,25 @@ class Page:
         self.parent, self.end, self.text, self.links = [], [], [], []
         self.hints: list[tuple[int, int]] = []
         self.attributes: list[str] = []
-        self.open: list[tuple[str, int]] = []
+        self.open: list[int] = []
+        self.names = Names()  # of the open elements
         self.run: list[str] = []
         self.linked, self.in_link = 0, False
-        self.hidden: list[str] = []  # open elements from the outermost hidden one on
+        self.hidden = Names()  # open elements from the outermost hidden one on
         self._add("", "", None)
-        self.open.append(("", 0))
-        at = 0
-        while tag := TAG.search(html, at):
-            self._write(html[at : tag.start()])
-            at = tag.end()
-            if not (name := tag[2]):
+        self._open("", 0)
+        at, last = 0, html.rfind(">")
+        while found := next_tag(html, at, last):
+            start, end, tag = found
+            self._write(html[at:start])
+            at = end
+            if not tag or not (name := tag[2]):
                 continue
             name = name.lower()
             if name in RAW and not tag[1]:
                 if "svg" in self.hidden and tag[3].endswith("/"):
                     continue
-                close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+                close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at, last + 1)
                 at = close.end() if close else len(html)
             elif (self.hidden or name in HIDDEN) and self._hide(name, tag[3], bool(tag[1])):
                 continue
@@ -100,13 +149,17 @@ class Page:
         self._close(0)
 
     def _add(self, tag: str, attributes: str, text: str | None) -> None:
-        self.parent.append(self.open[-1][1] if self.open else 0)
+        self.parent.append(self.open[-1] if self.open else 0)
         self.end.append(len(self.end) + 1)
         self.text.append(text)
         self.links.append(self.linked if text else 0)
         self.hints.append(_hints(tag, attributes))
         self.attributes.append(attributes)
 
+    def _open(self, name: str, node: int) -> None:
+        self.open.append(node)
+        self.names.push(name)
+
     def _write(self, piece: str) -> None:
         if piece and not self.hidden:
             piece = unescape(piece)
@@ -123,21 +176,21 @@ class Page:
                     pass
                 return True
             # The end of an element around it ends a hidden one; inline elements end only those that browsers treat as inline.
-            outer = any(name == o for o, _ in self.open) if name in BLOCKS else bool(hidden) and hidden[0] in ("option", "svg")
+            outer = name in self.names if name in BLOCKS else bool(hidden) and hidden.names[0] in ("option", "svg")
             if outer:
-                hidden.clear()
+                self.hidden = Names()
             return not outer
         if "svg" in hidden:
             if name in BLOCKS and "foreignobject" not in hidden:  # not part of a drawing, so its end tag is missing
-                del hidden[hidden.index("svg") :]
+                hidden.close_all("svg")
                 if not hidden:
                     return False
             elif attributes.endswith("/"):
                 return True
-        if name in ("option", "button") and name in hidden:
-            del hidden[hidden.index(name) :]
+        if name in ("option", "button"):
+            hidden.close_all(name)
         if name not in VOID and not (name == "svg" and attributes.endswith("/")):
-            hidden.append(name)
+            hidden.push(name)
         return True
 
     def _flush(self) -> None:
@@ -149,21 +202,22 @@ class Page:
     def _close(self, depth: int) -> None:
         self._flush()
         while len(self.open) > depth:
-            self.end[self.open.pop()[1]] = len(self.end)
+            self.end[self.open.pop()] = len(self.end)
+            self.names.pop()
 
     def _block(self, name: str, attributes: str, closing: bool) -> None:
         self._flush()
         if closing:
-            depth = next((d for d in range(len(self.open) - 1, 0, -1) if self.open[d][0] == name), None)
-            if depth:
-                self._close(depth)
+            if name in self.names:
+                names = self.names.names
+                self._close(next(d for d in range(len(names) - 1, 0, -1) if names[d] == name))
             return
         ended = ENDS.get(name, set()) | {"p"}
-        while self.open[-1][0] in ended:
+        while self.names.names[-1] in ended:
             self._close(len(self.open) - 1)
         self._add(name, attributes, None)
         if name != "hr":
-            self.open.append((name, len(self.end) - 1))
+            self._open(name, len(self.end) - 1)
 
 
 def features(page: Page) -> np.ndarray:
