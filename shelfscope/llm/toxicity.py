@@ -10,7 +10,8 @@ turns that into a probability.
 
 Fitting uses a bounded sample of labelled rows (``SAMPLE_ROWS``); scoring is one pass over all
 texts. A null or empty text is scored like any other, from features of zero. If
-the labels hold only one class, every score is that class.
+the labels hold only one class, every score is that class. If too few rows are
+left for a calibration, scores are those of the trees.
 """
 
 from __future__ import annotations
@@ -141,6 +142,8 @@ def fit(labelled: DataFrame) -> Callable[[Column], Column]:
             yield pa.array(np.concatenate([np.zeros(0), *(trees.probability(features(c, *tables)) for c in spans.chunks(batch))]))
 
     raw_score = F.arrow_udf(raw, "double")
+    if calibration.select("label").distinct().count() < 2:
+        return raw_score.asNondeterministic()
     steps = IsotonicRegression(featuresCol="raw").fit(calibration.select(raw_score("text").alias("raw"), "label"))
     bounds, values = steps.boundaries.toArray(), steps.predictions.toArray()
 
