@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, line_dedup, main_text, packing, phrases, quality_rules, secret_scan, simhash, token_counts, toxicity, url_filter
+from shelfscope.llm import bpe, line_dedup, main_text, packing, quality_rules, secret_scan, simhash, token_counts, toxicity, url_filter
 
 MAX_TOKENS = 2048
 TOXIC_SCORE = 0.7
@@ -106,31 +106,6 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint of every document and of an edited copy whose second half comes from the next document.
-
-    The likeness to the edited copy and to the next document shows how well
-    fingerprints tell shared passages from unrelated text.
-    """
-    docs = _read(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("fingerprint", phrases.fingerprint(F.col("text")))
-    docs = phrases.with_next(docs, "doc_id", F.xxhash64("text"), ["text", "fingerprint"])
-    size = F.char_length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-    docs = docs.withColumn("edited_fingerprint", phrases.fingerprint(F.col("edited")))
-    return docs.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        phrases.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        phrases.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and places of secrets in every document; ``base_sha256`` is the digest of the places that patterns alone find."""
     docs = _read(spark, sf_dir, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("found"))

@@ -24,6 +24,8 @@ from shelfscope.session import stored_once
 # An absolute or protocol-relative link target up to the end of its host.
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Scores change no more than by this much a round when they are taken as final.
+TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -62,19 +64,23 @@ def host_links(hosts: Column, html: Column, pages: DataFrame) -> DataFrame:
     return found.groupBy("source", "target").agg(F.count("*").alias("pages"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """(host, score) after ``rounds`` of PageRank over ``links(a, b, pages)`` that restarts at ``seeds(host, seed)``."""
+def propagate(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float = TOLERANCE) -> DataFrame:
+    """(host, score) of PageRank over ``links(a, b, pages)`` that restarts at ``seeds(host, seed)``.
+
+    Each round carries on what the one before has brought, until that is less than ``tolerance`` for every host.
+    """
     total = links.groupBy("a").agg(F.sum("pages").alias("total")).select(F.col("a").alias("_a"), "total")
     links = stored_once(links.join(total, F.col("a") == F.col("_a")).select("a", "b", (F.col("pages") / F.col("total")).alias("share")))
-    restart = seeds.filter("seed > 0").select("host", (F.col("seed") * (1 - damping)).alias("score"))
-    scores = seeds.filter("seed > 0").select("host", F.col("seed").alias("score"))
-    for _ in range(rounds if links.head(1) else 1):
-        carried = links.join(scores, F.col("a") == F.col("host")).select(F.col("b").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"))
-        scores = restart.unionByName(carried).groupBy("host").agg(F.sum("score").alias("score"))
-    return scores
+    new = scores = seeds.filter("seed > 0").select("host", (F.col("seed") * (1 - damping)).alias("score"))
+    while True:
+        carried = links.join(new, F.col("a") == F.col("host")).select(F.col("b").alias("host"), (F.col("share") * F.col("score") * damping).alias("score"))
+        new = stored_once(carried.groupBy("host").agg(F.sum("score").alias("score")))
+        if new.filter(F.col("score") >= tolerance).isEmpty():
+            return scores
+        scores = stored_once(scores.unionByName(new).groupBy("host").agg(F.sum("score").alias("score")))
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], rounds: int = 8, damping: float = 0.85, threshold: float = 0.05) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[Rule], damping: float = 0.85, threshold: float = 0.05) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages(page_id, url, html)``.
 
     A host's seed is the share of its pages that rules allow or block. With the
@@ -92,8 +98,8 @@ def filter_urls(pages: DataFrame, rules: list[Rule], rounds: int = 8, damping: f
     links = stored_once(host_links(host(F.col("url")), F.col("html"), pages))
     forward = links.select(F.col("source").alias("a"), F.col("target").alias("b"), "pages")
     backward = links.select(F.col("target").alias("a"), F.col("source").alias("b"), "pages")
-    trust = propagate(forward, seeds.select("host", F.col("allowed").alias("seed")), rounds, damping)
-    distrust = propagate(backward, seeds.select("host", F.col("blocked").alias("seed")), rounds, damping)
+    trust = propagate(forward, seeds.select("host", F.col("allowed").alias("seed")), damping)
+    distrust = propagate(backward, seeds.select("host", F.col("blocked").alias("seed")), damping)
     bad = distrust.join(trust.select(F.col("host").alias("_host"), F.col("score").alias("trust")), F.col("host") == F.col("_host"), "left")
     bad = bad.filter((F.col("score") >= threshold) & (F.col("score") > F.coalesce("trust", F.lit(0.0)))).select(F.col("host").alias("_host"))
 

@@ -163,21 +163,6 @@ def test_line_dedup_of_odd_rows(odd_docs):
     assert line_dedup.dedup_lines(odd_docs.filter("false")).count() == 0
 
 
-def test_next_row_over_buckets(spark):
-    ids = [None, *random.Random(1).sample(range(-500, 5000), 900)]
-    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
-    got = {r.doc_id: r.next_text for r in phrases.with_next(docs, "doc_id", F.xxhash64("text"), ["text"]).collect()}
-    order = [None, *sorted(ids[1:])]
-    assert got == {a: str(b) for a, b in zip(order, order[1:] + order[:1], strict=True)}
-
-
-def test_next_row_of_odd_rows(odd_docs):
-    follow = lambda df: phrases.with_next(df, "doc_id", F.xxhash64("text"), ["text"])
-    assert follow(odd_docs).count() == odd_docs.count()
-    assert follow(odd_docs.filter("doc_id = 7 and text = ''")).collect()[0].next_text in ("", None)
-    assert follow(odd_docs.filter("false")).count() == 0
-
-
 def test_fingerprints_follow_shared_text(spark, odd_docs):
     dice = random.Random(9)
     text = lambda n: " ".join("".join(dice.choices("abcdefghijklm", k=dice.randint(1, 9))) for _ in range(n))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -79,6 +80,13 @@ def test_toxicity_without_both_classes(labelled):
         assert labelled.limit(1).select(score(F.col("text")).alias("s")).first().s == want
 
 
+@pytest.mark.parametrize("each", [1, 2, 3])
+def test_toxicity_with_few_labels(labelled, each):
+    rows = labelled.filter("toxic = 1").limit(each).unionByName(labelled.filter("toxic = 0").limit(each))
+    score = toxicity.fit(rows.select("text", F.col("toxic").alias("label")))
+    assert all(0 <= r.s <= 1 for r in labelled.limit(20).select(score(F.col("text")).alias("s")).collect())
+
+
 RULES = [
     url_filter.Rule("bad", "/", "block"),
     url_filter.Rule("fine.bad", "/en/", "allow"),
@@ -118,15 +126,17 @@ def test_url_parts_and_rules(spark):
 def test_scores_follow_pagerank(spark):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1), ("d", "a", 1)]
     seeds = {"a": 0.5, "d": 1.0, "b": 0.0}
-    want = {h: s for h, s in seeds.items() if s}
-    for _ in range(6):
+    links += [(f"h{n}", f"h{n + 1}", 1) for n in range(12)]  # a long chain, whose far end must not keep what has only passed by
+    seeds["h0"] = 1.0
+    want = {}
+    for _ in range(200):
         new = {h: 0.2 * s for h, s in seeds.items() if s}
         for a, b, n in links:
             if a in want:
                 new[b] = new.get(b, 0) + 0.8 * want[a] * n / sum(m for x, _, m in links if x == a)
         want = new
-    got = url_filter.propagate(spark.createDataFrame(links, "a string, b string, pages long"), spark.createDataFrame(list(seeds.items()), "host string, seed double"), 6, 0.8)
-    assert {r.host: r.score for r in got.collect()} == pytest.approx(want)
+    got = url_filter.propagate(spark.createDataFrame(links, "a string, b string, pages long"), spark.createDataFrame(list(seeds.items()), "host string, seed double"), 0.8, tolerance=1e-4)
+    assert {r.host: r.score for r in got.collect()} == pytest.approx(want, abs=1e-3)
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -179,3 +189,13 @@ def test_decoding_is_the_likeliest_consistent_choice():
             if all(c >> page.parent[i] & 1 or not c >> i & 1 for i in range(n))
         )[1]
         assert main_text.decode(page, p) == [bool(best >> i & 1) for i in range(n)]
+
+
+@pytest.mark.parametrize("html", [
+    "<p" * 500_000, "<" + "a" * 1_000_000, "<p>" + "</i></b>" * 50_000 + "<div" * 100_000, "<div>" * 30_000 + "</span></td>" * 30_000,
+    "<svg>" + "<g>" * 30_000 + "</x></td>" * 30_000, "<script>" + "</script" * 100_000, "<p>text<!-- " * 100_000, "<p '>" * 100_000 + "'",
+])
+def test_broken_pages_take_linear_time(html):
+    start = time.process_time()
+    main_text.Page(html)
+    assert time.process_time() - start < 5
