@@ -5,7 +5,7 @@ adjacent symbol pairs. The root is the lowest rank, leftmost first; applying
 that merge changes three leaves, each updated along its path to the root, until
 no pair can be merged. The trees of many words of similar length advance
 together as numpy arrays. Words repeat, so every worker keeps the ids of the
-words it has met, within a fixed number of words.
+words it has met, within a fixed number of bytes.
 
 Ids are little-endian unsigned 32-bit integers in one binary value per text. A
 null or empty text has no ids and decodes to the empty text.
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.token_counts import plain_tokenizer, words
 
-# Words a worker remembers, about 250 MB at most.
-CACHE_WORDS = 1_000_000
+# What a worker's memory of words may take, and what an entry takes beside its characters and ids.
+CACHE_BYTES, ENTRY_BYTES = 64 << 20, 200
 NONE = np.int64(1) << 62
 
 
@@ -146,18 +146,21 @@ def encode_words(vocabulary: Vocabulary, plain: list[str]) -> list[bytes]:
 
 
 class WordIds(dict):
-    """Ids of each word met, forgotten all at once when there are too many."""
+    """Ids of each word met, forgotten all at once when they take too much memory."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = CACHE_WORDS):
+    def __init__(self, vocabulary: Vocabulary, limit: int = CACHE_BYTES):
         super().__init__()
-        self.vocabulary, self.limit = vocabulary, limit
+        self.vocabulary, self.limit, self.size = vocabulary, limit, 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [words(t) for t in texts]
         needed = set().union(*split)
-        if len(self) + len(needed - self.keys()) > self.limit:
+        if self.size > self.limit:
             self.clear()
-        self.learn(needed - self.keys())
+            self.size = 0
+        new = needed - self.keys()
+        self.learn(new)
+        self.size += sum(ENTRY_BYTES + len(w) + len(self[w]) for w in new)
         return [b"".join(map(self.__getitem__, w)) for w in split]
 
     def learn(self, new: set[str]) -> None:
@@ -175,7 +178,9 @@ class Codec:
 
     def __init__(self, spark: SparkSession, tokenizer_path: str):
         with open(tokenizer_path, encoding="utf-8") as file:
-            self.shared = spark.sparkContext.broadcast(file.read())
+            spec = file.read()
+        self.shared = spark.sparkContext.broadcast(spec)
+        self.tokens = spark.sparkContext.broadcast(Vocabulary(spec).tokens)
 
     def encode(self, text: Column) -> Column:
         """Ids of each text, without added special tokens."""
@@ -193,10 +198,10 @@ class Codec:
 
     def decode(self, ids: Column) -> Column:
         """The tokens of each id sequence joined by blanks, special tokens included."""
-        shared = self.shared
+        shared = self.tokens
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = Vocabulary(shared.value).tokens.__getitem__
+            token = shared.value.__getitem__
             for batch in batches:
                 yield pa.array(
                     (" ".join(map(token, np.frombuffer(i.as_py() or b"", dtype="<u4").tolist())) for i in batch), pa.string()

@@ -6,8 +6,9 @@ planning needs: lengths are placed longest first, each into the pack that is
 shortest so far and still has room, and a pack stands for as many equal
 sequences as the counts allow. The resulting patterns are then joined back to
 the pieces: the r-th piece of a length takes the r-th place that the patterns
-have for that length. Ranks are counted in salted buckets, so no task holds all
-pieces of a length.
+have for that length. Every task numbers the pieces that it cuts, by length, so
+a rank needs only the number of pieces cut by the tasks before, and the token
+ids stay where they were written.
 
 A null or empty text has the end token only.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.session import run_dir
+from shelfscope.llm.line_dedup import lookup
+from shelfscope.session import run_dir, stored_once
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -71,25 +74,30 @@ class ByteTokens(dict):
 
 
 def pieces(spark: SparkSession, text: Column, tokenizer_path: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> Column:
-    """Each text's tokens with ``end_id`` after them, cut into pieces: an array of (start, length, ids, doc_tokens).
+    """Each text's tokens with ``end_id`` after them, cut into pieces: an array of (start, length, ids, doc_tokens, number).
 
-    ``ids`` holds little-endian unsigned 32-bit numbers.
+    ``ids`` holds little-endian unsigned 32-bit numbers. ``number`` counts the
+    pieces of the same length that the task has cut before.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())]))
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("number", pa.int64())]))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, end = ByteTokens(shared.value), array("I", [end_id]).tobytes()
+        tokens, end, seen = ByteTokens(shared.value), array("I", [end_id]).tobytes(), Counter()
         for batch in batches:
             out = []
             for text in batch:
                 ids = tokens.of(text.as_py() or "") + end
                 cut = [ids[a : a + 4 * size] for a in range(0, len(ids), 4 * size)]
-                out.append([(n * size, len(c) // 4, c, len(ids) // 4) for n, c in enumerate(cut)])
+                out.append([])
+                for n, piece in enumerate(cut):
+                    length = len(piece) // 4
+                    out[-1].append((n * size, length, piece, len(ids) // 4, seen[length]))
+                    seen[length] += 1
             yield pa.array(out, kind)
 
-    return F.arrow_udf(run, "array<struct<start:long,length:long,ids:binary,doc_tokens:long>>").asNondeterministic()(text)
+    return F.arrow_udf(run, "array<struct<start:long,length:long,ids:binary,doc_tokens:long,number:long>>").asNondeterministic()(text)
 
 
 def plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[list[int], int]]:
@@ -130,29 +138,17 @@ def places(patterns: list[tuple[list[int], int]]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 4)
 
 
-def ranked(cut: DataFrame, buckets: int) -> DataFrame:
-    """``cut`` with ``rank``: the position of a piece among those of its length, from 0."""
-    cut = cut.withColumn("_crc", F.crc32("ids"))
-    cut = cut.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start", "_crc"), F.lit(buckets)))
-    sizes = cut.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select(F.col("length").alias("_length"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("length", "_bucket").orderBy("doc_id", "start", "_crc", "doc_tokens")
-    cut = cut.withColumn("_row", F.row_number().over(inside))
-    cut = cut.join(sizes, (F.col("length") == F.col("_length")) & (F.col("_bucket") == F.col("_b")))
-    return cut.withColumn("rank", F.col("_before") + F.col("_row") - 1).drop("_crc", "_bucket", "_length", "_b", "_before", "_row")
-
-
 def pack(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The pieces of all documents with their token ids: one row per piece with its sequence and offset there."""
     spark = docs.sparkSession
-    cut = docs.select(F.col(doc_id).alias("doc_id"), F.explode(pieces(spark, F.col(text), tokenizer_path, size)).alias("p"))
-    # Written as a table, which is compressed and lets the histogram read the lengths only.
+    cut = docs.select(F.col(doc_id).alias("doc_id"), F.spark_partition_id().alias("task"), F.explode(pieces(spark, F.col(text), tokenizer_path, size)).alias("p"))
     path = f"{run_dir(spark, 'packing')}/pieces"
-    cut.select("doc_id", "p.*").write.parquet(path)
+    cut.select("doc_id", "task", "p.*").write.parquet(path)
     cut = spark.read.parquet(path)
-    counts = cut.groupBy("length").count().collect()  # at most one row per length up to ``size``
-    table = places(plan({r["length"]: r["count"] for r in counts}, size))
+
+    counts = stored_once(cut.groupBy("task", "length").agg(F.count("*").alias("pieces")))
+    histogram = counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()  # at most one row per length up to ``size``
+    table = places(plan({r["length"]: r["pieces"] for r in histogram}, size))
     shared = spark.sparkContext.broadcast((table[:, 0] << 40 | table[:, 1], table))
 
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
@@ -161,6 +157,8 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, doc_
         row = table[np.searchsorted(keys, length << 40 | rank, "right") - 1]
         return pa.StructArray.from_arrays([pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])], ["sequence_id", "offset"])
 
-    found = F.arrow_udf(place, "sequence_id long, offset long")(F.col("length"), F.col("rank"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return ranked(cut, buckets).withColumn("_at", found).select(*cut.columns, "_at.sequence_id", "_at.offset")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(F.col("task").alias("_task"), F.col("length").alias("_length"), F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("_before"))
+    ranked = cut.join(lookup(stored_once(before)), (F.col("task") == F.col("_task")) & (F.col("length") == F.col("_length")))
+    found = F.arrow_udf(place, "sequence_id long, offset long")(F.col("length"), F.col("_before") + F.col("number"))
+    return ranked.withColumn("_at", found).select("doc_id", "start", "length", "ids", "doc_tokens", "_at.sequence_id", "_at.offset")

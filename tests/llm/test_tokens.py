@@ -42,7 +42,7 @@ def test_merges_follow_rank_order(word_file):
     """Random words of few letters, which have many overlapping merges; a small cache is forgotten in between."""
     library, dice = Tokenizer.from_file(word_file), random.Random(5)
     with open(word_file, encoding="utf-8") as file:
-        known = bpe.WordIds(bpe.Vocabulary(file.read()), limit=50)
+        known = bpe.WordIds(bpe.Vocabulary(file.read()), limit=5000)
     texts = [" ".join("".join(dice.choices("aehnrst'1!", k=dice.randint(1, 40))) for _ in range(20)) for _ in range(60)]
     for start in range(0, 60, 7):
         part = texts[start : start + 7]
