@@ -47,19 +47,19 @@ def line_keys(line: Column, length: Column, max_edits: int, lengths: int = LENGT
     """
     if lengths < max_edits:
         raise ValueError("a range must hold at least max_edits lengths")
-    parts, places, own = max_edits + 1, [], []
+    parts, places, own = max_edits + 1, [], []  # a place: segment, whether it is counted from the end, shift
     for n in range(parts):
         after = max_edits - n
         from_end, reach = n > after, min(n, after)
         own.append(len(places))
         shifts = sorted(range(-reach, reach + 1), key=abs)
-        places += [F.struct(F.lit(n).alias("n"), F.lit(int(from_end)).alias("from_end"), F.lit(shift).alias("shift")) for shift in shifts]
+        places += [(n, from_end, shift) for shift in shifts]
 
     def keys(number: Column) -> Column:
         """Keys for the range ``number``, whose shortest lines are just long enough for all segments."""
         size = F.floor(number * lengths / parts).cast("int")
-        start = lambda p: p["from_end"] * (length - size * parts) + size * p["n"] + p["shift"]
-        return F.transform(F.array(*places), lambda p: F.xxhash64(number, p["n"], F.substring(line, start(p) + 1, size)))
+        begin = lambda n, from_end, shift: (length - size * (parts - n) if from_end else size * n) + (shift + 1)
+        return F.array(*[F.xxhash64(number, F.lit(p[0]), F.substring(line, begin(*p), size)) for p in places])
 
     number = F.floor(length / lengths).cast("int")
     below = F.when(length % lengths < max_edits, keys(number - 1)).otherwise(F.array().cast("array<bigint>"))
@@ -79,23 +79,37 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.char_length("line") >= MIN_CHARS).select("at", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"), "line")
 
 
+def letter_bits(line: Column) -> Column:
+    """A bit for each letter that a line has an odd number of (64 bits, which letters share). An edit changes two bits at most."""
+    bit = lambda letter: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter).bitwiseAND(F.lit(63)))
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, letter: bits.bitwiseXOR(bit(letter)))
+
+
 def near_repeats(lines: DataFrame, contents: DataFrame, own: list[int], mutual: int, max_edits: int) -> DataFrame:
     """(k1, k2) of the contents that are within ``max_edits`` of an earlier one.
 
     ``contents`` holds each different line once, as (k1, k2, first, keys); ``own``
-    and ``mutual`` are described at ``line_keys``. Texts are read from ``lines``
-    for the pairs found only.
+    and ``mutual`` are described at ``line_keys``. Most keys belong to one line.
+    Texts are read from ``lines`` for the others only. Many lines can share a
+    phrase and differ elsewhere, so a pair is made only if the letters of both allow it.
     """
-    contents = contents.filter("keys is not null")
-    index = contents.select(F.col("k1").alias("a"), F.explode(F.array(*[F.col("keys")[n] for n in own])).alias("key_a"))
-    probe = contents.select(F.col("k1").alias("b"), F.posexplode("keys").alias("place", "key_b"))
+    entries = contents.filter("keys is not null").select("k1", "first", F.posexplode("keys").alias("place", "key"))
+    indexed = F.col("place").isin(own)
+    shared = entries.groupBy("key").agg(F.min("k1").alias("low"), F.max("k1").alias("high"), F.max(indexed).alias("indexed"))
+    shared = stored_once(shared.filter("indexed and low <> high").select(F.col("key").alias("_key")))
+    entries = stored_once(entries.join(lookup(shared), F.col("key") == F.col("_key")).select("k1", "first", "place", "key"))
+
+    wanted = stored_once(entries.select(F.col("k1").alias("k"), "first").distinct())
+    found = stored_once(lines.join(lookup(wanted), F.col("at") == F.col("first")).select("k1", "k2", "at", "line", letter_bits(F.col("line")).alias("letters")))
+    letters = stored_once(found.select(F.col("k1").alias("k"), "letters"))
+    entries = entries.join(lookup(letters), F.col("k1") == F.col("k")).select("k1", "place", "key", "letters")
+    index, probe = (entries.select(*[F.col(c).alias(f"{c}_{x}") for c in entries.columns]) for x in "ab")
     # Lines in the same range of lengths find each other; one direction is enough.
-    pairs = index.join(probe, (F.col("key_a") == F.col("key_b")) & ((F.col("a") < F.col("b")) | (F.col("place") >= mutual)))
-    pairs = stored_once(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    once = (F.col("k1_a") < F.col("k1_b")) | ((F.col("place_b") >= mutual) & (F.col("k1_a") != F.col("k1_b")))
+    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * max_edits
+    pairs = index.filter(F.col("place_a").isin(own)).join(probe, (F.col("key_a") == F.col("key_b")) & once & alike)
+    pairs = stored_once(pairs.select(F.least("k1_a", "k1_b").alias("a"), F.greatest("k1_a", "k1_b").alias("b")).distinct())
 
-    wanted = stored_once(pairs.select(F.explode(F.array("a", "b")).alias("k")).distinct())
-    wanted = stored_once(contents.join(lookup(wanted), F.col("k1") == F.col("k")).select("first"))
-    found = stored_once(lines.join(lookup(wanted), F.col("at") == F.col("first")).select("k1", "k2", "at", "line"))
     one, two = (found.select(*[F.col(c).alias(f"{c}_{x}") for c in ("k1", "line")], F.struct("at", "k1", "k2").alias(f"id_{x}")) for x in "ab")
     # Verifying is slow for so few bytes, which would otherwise be read by one task.
     pairs = pairs.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))

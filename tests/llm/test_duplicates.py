@@ -175,3 +175,17 @@ def test_fingerprints_follow_shared_text(spark, odd_docs):
     assert phrases.alike(prints[0], prints[4]) < 0.1
     odd = {r.text: r.f for r in odd_docs.select("text", phrases.fingerprint(F.col("text")).alias("f")).collect()}
     assert odd[None] == odd[""] == "" and all(f for t, f in odd.items() if t)
+
+
+def test_letter_bits_bound_the_edits(spark):
+    dice, rows = random.Random(12), []
+    for _ in range(500):
+        a = dice.choices("abcé漢 \U0001f600", k=dice.randint(0, 30))
+        b = a.copy()
+        for _ in range(2):
+            at = dice.randint(0, len(b))
+            b[at : at + dice.randint(0, 1)] = dice.choices("abcdé漢\U0001f601", k=dice.randint(0, 1))
+        rows.append(("".join(a), "".join(b)))
+    bits = [line_dedup.letter_bits(F.col(c)) for c in "ab"]
+    differ = spark.createDataFrame(rows, "a string, b string").select(F.bit_count(bits[0].bitwiseXOR(bits[1])).alias("n"))
+    assert 0 < differ.agg(F.max("n")).first()[0] <= 4
