@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfscope.llm.token_counts import plain_tokenizer, words
 
 # What a worker's memory of words may take, and what an entry takes beside its characters and ids.
-CACHE_BYTES, ENTRY_BYTES = 64 << 20, 200
+CACHE_BYTES, ENTRY_BYTES = 128 << 20, 200
 NONE = np.int64(1) << 62
 
 
@@ -179,32 +179,49 @@ class Codec:
     def __init__(self, spark: SparkSession, tokenizer_path: str):
         with open(tokenizer_path, encoding="utf-8") as file:
             spec = file.read()
-        self.shared = spark.sparkContext.broadcast(spec)
+        self.spec = spark.sparkContext.broadcast(spec)
         self.tokens = spark.sparkContext.broadcast(Vocabulary(spec).tokens)
 
     def encode(self, text: Column) -> Column:
         """Ids of each text, without added special tokens."""
-        shared = self.shared
+        spec = self.spec
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = WordIds(Vocabulary(shared.value))
+            known = WordIds(Vocabulary(spec.value))
             for batch in batches:
-                out = []
-                for at in range(0, len(batch), 256):
-                    out += known.encode([t or "" for t in batch[at : at + 256].to_pylist()])
-                yield pa.array(out, pa.binary())
+                yield pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(ids, pa.binary()) for ids in encoded(known, batch))])
 
         return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The tokens of each id sequence joined by blanks, special tokens included."""
-        shared = self.tokens
+        tokens = self.tokens
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = shared.value.__getitem__
             for batch in batches:
-                yield pa.array(
-                    (" ".join(map(token, np.frombuffer(i.as_py() or b"", dtype="<u4").tolist())) for i in batch), pa.string()
-                )
+                yield pa.array((decoded(tokens.value, i.as_py() or b"") for i in batch), pa.string())
 
         return F.arrow_udf(run, "string").asNondeterministic()(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """(ids, decoded) of each text in one pass, which takes half the worker memory of ``decode`` after ``encode``."""
+        spec = self.spec
+
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known = WordIds(Vocabulary(spec.value))
+            tokens = known.vocabulary.tokens
+            kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+            for batch in batches:
+                yield pa.concat_arrays([pa.array([], kind), *(pa.array([(i, decoded(tokens, i)) for i in ids], kind) for ids in encoded(known, batch))])
+
+        return F.arrow_udf(run, "ids binary, decoded string").asNondeterministic()(text)
+
+
+def encoded(known: WordIds, texts: pa.Array, size: int = 256) -> Iterator[list[bytes]]:
+    """Ids of the texts, a few texts at a time; a null has none."""
+    for at in range(0, len(texts), size):
+        yield known.encode([t or "" for t in texts[at : at + size].to_pylist()])
+
+
+def decoded(tokens: list[str], ids: bytes) -> str:
+    return " ".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))

@@ -48,8 +48,7 @@ def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text they decode to."""
     codec = bpe.Codec(spark, _tokenizer("word_bpe_49k.json"))
-    docs = _read(spark, sf_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    docs = docs.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+    docs = _read(spark, sf_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("r")).select("doc_id", "r.*")
     return docs.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

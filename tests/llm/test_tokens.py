@@ -31,8 +31,10 @@ def test_counts_equal_library(spark, odd_docs, word_file):
 
 def test_codec_equals_library(spark, odd_docs, word_file):
     library, codec = Tokenizer.from_file(word_file), bpe.Codec(spark, word_file)
-    rows = odd_docs.select("text", codec.encode(F.col("text")).alias("ids")).select("*", codec.decode(F.col("ids")).alias("back")).collect()
+    rows = odd_docs.select("text", codec.encode(F.col("text")).alias("ids"), codec.round_trip(F.col("text")).alias("both"))
+    rows = rows.select("*", codec.decode(F.col("ids")).alias("back")).collect()
     for row in rows:
+        assert tuple(row.both) == (row.ids, row.back)
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert bytes(row.ids) == array("I", ids).tobytes()
         assert row.back == library.decode(ids, skip_special_tokens=False)
