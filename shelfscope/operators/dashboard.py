@@ -1,4 +1,4 @@
-"""Weekly figures for a dashboard with a format and a country filter.
+"""Weekly figures for a dashboard with a format and a country filter, and store KPIs by week, month and quarter.
 
 Each filter can also be set to all, so every figure is needed per format and
 country, per format, per country and for the chain. Sums are added up from
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import iso_week_monday, loyal, money, pct, ratio, valid
+from shelfscope.functions.columns import iso_week_monday, loyal, money, month_start, pct, quarter_start, ratio, valid
+from shelfscope.operators.sales import cutoff
 from shelfscope.session import stored_once
 
 ALL = "ALL"
@@ -85,3 +86,38 @@ def dashboard_weekly_cube(tx: DataFrame, stores: DataFrame) -> DataFrame:
         F.coalesce("loyal_customers", F.lit(0)).cast("long").alias("loyal_customers"),
         *changes, (F.col("loyalty_pct") - before("loyalty_pct")).alias("loyalty_change"),
     )
+
+
+def kpi_period_report(tx: DataFrame, stores: DataFrame, new_months: int = 13, alarm_points: float = 5.0) -> DataFrame:
+    """Space productivity, comparable growth and loyalty penetration per store by week, month and quarter.
+
+    A store's growth against the same month or quarter a year earlier needs
+    sales in both, a period that has ended, and an opening at least
+    ``new_months`` before it. Weeks in which penetration falls by more than
+    ``alarm_points`` since the week before raise an alarm.
+    """
+    card = F.coalesce("loyalty_card", F.lit(False))
+    daily = tx.groupBy("store_id", F.col("transaction_date").alias("day")).agg(
+        money(F.coalesce(F.sum(F.when(valid(), F.col("total_amount"))), F.lit(0))).alias("gmv"), F.count("*").alias("tickets"), F.count_if(card).alias("cards"),
+    )
+    starts = {"WEEK": iso_week_monday("day"), "MONTH": month_start("day"), "QUARTER": quarter_start("day")}
+    period = F.explode(F.array(*[F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]))
+    sums = daily.select("store_id", "gmv", "tickets", "cards", period.alias("p")).groupBy("p.grain", "p.period_start", "store_id")
+    sums = stored_once(sums.agg(money(F.sum("gmv")).alias("gmv"), F.sum("tickets").alias("tickets"), F.sum("cards").alias("cards")))
+    known = stores.select(F.col("store_id").alias("_store"), "size_sqm", "opening_date")
+    rows = sums.join(known, F.col("store_id") == F.col("_store")).withColumn("penetration_pct", pct("cards", "tickets"))
+
+    start, grain = F.col("period_start"), F.col("grain")
+    ago = sums.filter("grain <> 'WEEK'").select(F.col("grain").alias("_grain"), F.add_months("period_start", 12).alias("_start"), F.col("store_id").alias("_id"), F.col("gmv").alias("_gmv"))
+    rows = rows.join(ago, (grain == F.col("_grain")) & (start == F.col("_start")) & (F.col("store_id") == F.col("_id")), "left")
+    ends = F.date_sub(F.add_months(start, F.when(grain == "MONTH", 1).otherwise(3)), 1)
+    comparable = (F.col("gmv") > 0) & (F.col("_gmv") > 0) & (ends <= cutoff(tx)) & (F.col("opening_date") <= F.add_months(start, -new_months))
+
+    order = Window.partitionBy("grain", "store_id").orderBy("period_start")
+    before = F.when(grain == "WEEK", F.date_sub(start, 7)).otherwise(F.add_months(start, F.when(grain == "MONTH", -1).otherwise(-3)))
+    change = F.when(F.lag("period_start").over(order) == before, F.col("penetration_pct") - F.lag("penetration_pct").over(order))
+    return rows.withColumn("penetration_change", change).select(
+        "grain", "period_start", "store_id", "gmv", F.when(F.col("size_sqm") > 0, ratio("gmv", "size_sqm")).alias("gmv_per_sqm"),
+        F.when(comparable, pct(F.col("gmv") - F.col("_gmv"), "_gmv")).alias("comp_growth_pct"), "tickets", "penetration_pct", "penetration_change",
+        F.coalesce((grain == "WEEK") & (F.col("penetration_change") < -alarm_points), F.lit(False)).alias("penetration_alarm"),
+    )

@@ -749,6 +749,12 @@ def dashboard_weekly_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.dashboard_weekly_cube(t.transactions, t.stores)
 
 
+def kpi_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Space productivity, comparable growth and loyalty penetration per store by week, month and quarter."""
+    t = Tables(spark, base_dir)
+    return dashboard.kpi_period_report(t.transactions, t.stores)
+
+
 def stream_ticket_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landing feed into the header table, stopping and restarting once; return the table."""
     t = Tables(spark, base_dir)

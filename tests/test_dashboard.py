@@ -4,7 +4,7 @@ import datetime as dt
 import random
 from itertools import product
 
-from shelfscope.operators.dashboard import dashboard_weekly_cube
+from shelfscope.operators.dashboard import dashboard_weekly_cube, kpi_period_report
 from tests import plain
 
 MONDAY = dt.date(2024, 12, 23)
@@ -64,3 +64,41 @@ def test_a_customer_in_two_countries_counts_once(spark):
 
 def test_no_tickets(spark):
     assert dashboard_weekly_cube(plain.tickets(spark, []), plain.stores(spark, [plain.Store("A")])).count() == 0
+
+
+def months_later(day, n):
+    return dt.date(day.year + (day.month - 1 + n) // 12, (day.month - 1 + n) % 12 + 1, 1)
+
+
+def test_store_periods(spark):
+    """Two years of tickets; one store opens on the last day that still counts, one a day later, and one is closed for months."""
+    dice, first = random.Random(4), dt.date(2023, 11, 5)
+    stores = {s.id: s for s in (plain.Store("A"), plain.Store("B", size=None, opened=dt.date(2023, 12, 1)), plain.Store("C", opened=dt.date(2023, 12, 2)), plain.Store("D"))}
+    tickets = [t for t in plain.random_tickets(dice, [*stores, "unknown"], first, 560, 4000) if t.store != "D" or t.day.month not in (2, 3, 4)]
+    last = max(t.day for t in tickets if t.status == "COMPLETED")
+    start = {
+        "WEEK": lambda d: d - dt.timedelta(days=d.weekday()), "MONTH": lambda d: d.replace(day=1), "QUARTER": lambda d: dt.date(d.year, (d.month - 1) // 3 * 3 + 1, 1),
+    }
+    groups = {}
+    for t in tickets:
+        for grain in start:
+            groups.setdefault((grain, start[grain](t.day), t.store), []).append(t)
+    gmv = {key: sum(t.amount for t in rows if t.valid) for key, rows in groups.items()}
+    share = {key: 100 * sum(t.card is True for t in rows) / len(rows) for key, rows in groups.items()}
+    wanted = []
+    for (grain, day, store), rows in groups.items():
+        if store not in stores:
+            continue
+        now, growth = gmv[grain, day, store], None
+        step = {"MONTH": 1, "QUARTER": 3}.get(grain)
+        if step:
+            old = gmv.get((grain, months_later(day, -12), store), 0)
+            if now and old and months_later(day, step) - dt.timedelta(days=1) <= last and stores[store].opened <= months_later(day, -13):
+                growth = 100 * float(now - old) / float(old)
+        before = share.get((grain, months_later(day, -step) if step else day - dt.timedelta(days=7), store))
+        change = None if before is None else share[grain, day, store] - before
+        area = stores[store].size
+        wanted.append((grain, day, store, now, float(now) / area if area else None, growth, len(rows), share[grain, day, store], change, grain == "WEEK" and change is not None and change < -5))
+    found = kpi_period_report(plain.tickets(spark, tickets), plain.stores(spark, list(stores.values()))).collect()
+    plain.same_rows(found, wanted, 3)
+    assert {r.store_id for r in found if r.comp_growth_pct is not None and r.period_start == dt.date(2025, 1, 1)} == {"A", "B", "D"}
