@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import (
     completed,
+    days_between,
     loyal,
-    month_label,
+    money,
     money_mean,
+    month_label,
     month_start,
     months_apart,
     pct,
@@ -22,6 +24,7 @@ from shelfscope.functions.columns import (
     round_half_up,
     valid,
 )
+from shelfscope.operators.sales import cutoff
 
 SQL_OFFSETS = (0, 1, 2, 3, 6)
 
@@ -156,3 +159,42 @@ def reach_rollup_by_region(sketches: DataFrame, stores: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
         )
     )
+
+
+def loyalty_reactivation_list(tx: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Loyal customers who never came back after their first month, with their last store and favourite category.
+
+    Completed loyal tickets of any amount count. A customer is listed once the
+    month after the first one has ended by the cutoff. The favourite category has the
+    highest revenue over the lines of these tickets; NULL if none of their items is known.
+    """
+    today = cutoff(tx)
+    loyal_tickets = tx.filter(completed() & loyal())
+    latest = F.struct("transaction_date", "transaction_id", "store_id")
+    lapsed = (
+        loyal_tickets.groupBy("customer_id")
+        .agg(
+            F.min("transaction_date").alias("_first"), F.max(latest).alias("_last"),
+            F.count(F.lit(1)).alias("tickets"), money(F.sum("total_amount")).alias("spend"),
+        )
+        .withColumn("cohort_month", month_start("_first"))
+        .filter(F.col("cohort_month") == month_start("_last.transaction_date"))
+        .filter(F.last_day(F.add_months("cohort_month", 1)) <= today)
+    )
+    # Only customers whose first month is their last have lines to look up: few tickets each.
+    theirs = loyal_tickets.select("transaction_id", "customer_id").join(lapsed.select("customer_id"), "customer_id", "left_semi")
+    by_category = (
+        items.select("transaction_id", "item_id", (F.col("quantity") * F.col("unit_price")).alias("revenue"))
+        .join(theirs, "transaction_id")
+        .join(products.select("item_id", "category"), "item_id")
+        .filter(F.col("category").isNotNull())
+        .groupBy("customer_id", "category")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    best = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("revenue"), "category")
+    favourite = by_category.withColumn("_place", F.row_number().over(best)).filter("_place = 1")
+    return lapsed.join(favourite.select("customer_id", F.col("category").alias("favourite_category")), "customer_id", "left").select(
+        "customer_id", "cohort_month", "tickets", "spend",
+        F.col("_last.transaction_date").alias("last_date"), F.col("_last.store_id").alias("last_store_id"),
+        days_between(today, "_last.transaction_date").cast("int").alias("days_away"), "favourite_category",
+    )

@@ -343,6 +343,12 @@ def cohort_ticket(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_ticket(Tables(spark, base_dir).transactions)
 
 
+def loyalty_reactivation_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loyal customers who never came back after their first month."""
+    t = Tables(spark, base_dir)
+    return cohorts.loyalty_reactivation_list(t.transactions, t.transaction_items, t.products)
+
+
 def ticket_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average loyal ticket per offset and its change from the first month."""
     return cohorts.ticket_trend(cohorts.cohort_ticket(Tables(spark, base_dir).transactions))
@@ -431,6 +437,14 @@ def stockout_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return availability.stockout_events(t.transaction_items, t.transactions, t.stores, t.products, t.vendors)
 
 
+def stockout_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the alerts on items that are missing today; return them."""
+    t = Tables(spark, base_dir)
+    path = os.path.join(run_dir(spark, "stockout_watch"), "alerts")
+    availability.stockout_watch(t.transaction_items, t.transactions, t.stores, t.products, t.vendors).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dense_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free daily revenue per store-item pair."""
     t = Tables(spark, base_dir)
