@@ -1,17 +1,22 @@
-"""Approximate quantiles with a relative-error guarantee, as plain DataFrame work.
+"""Quantiles as plain DataFrame work: approximate with a relative-error guarantee, or exact.
 
-Positive values are counted in logarithmic buckets of ratio ``gamma`` (a
+:func:`relative_quantiles` is approximate. Positive values are counted in logarithmic buckets of ratio ``gamma`` (a
 relative-error histogram). Each bucket's representative lies within
 ``(gamma - 1) / (gamma + 1)`` of every value in it, so a quantile linearly
 interpolated between the representatives of its two neighbouring ranks has the
 same relative error. The histogram is a map-side partial aggregate keyed by
 (group, bucket): a group's state is bounded by its number of buckets, however
 many rows it holds.
+
+:func:`exact_quantiles` counts values by range first and ranks only those in
+the few ranges that hold a quantile.
 """
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,3 +64,46 @@ def relative_quantiles(
             for n in probs
         ],
     )
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float], rel_width: float = 0.001) -> DataFrame:
+    """Per group: each named, linearly interpolated quantile of the non-null double ``value``.
+
+    ``probs`` maps output column names to probabilities. The first pass counts values by
+    range; a range spans a ratio of about ``1 + rel_width``, so their number is bounded
+    however many rows a group holds. The second pass counts the distinct values in the at most
+    two ranges that hold each quantile's neighbours. Groups should be few, as
+    their ranges are broadcast. Groups without values are absent; NaN is the largest value.
+    """
+    x = F.col(value)
+    # Grows with the value: negative ones below, zero at 0, positive ones above.
+    reach = F.coalesce(F.signum(x) * F.rint(F.log(F.abs(x)) / math.log1p(rel_width) + 1e6), F.lit(0.0))
+    keyed = df.filter(x.isNotNull()).select(*by, x.alias("_x"), reach.alias("_range"))
+    group = Window.partitionBy(*by)
+    ranges = (
+        keyed.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_above", F.sum("_n").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_total", F.sum("_n").over(group))
+    )
+    position = {name: F.lit(p) * (F.col("_total") - 1) for name, p in probs.items()}
+    ranks = [side(at) for at in position.values() for side in (F.floor, F.ceil)]
+    below = F.col("_above") - F.col("_n")
+    holds = functools.reduce(operator.or_, [(below <= r) & (r < F.col("_above")) for r in ranks])
+    wanted = ranges.filter(holds).select(*by, "_range", below.alias("_below"), "_total")
+    inside = Window.partitionBy(*by, "_range").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        keyed.join(F.broadcast(wanted), [*by, "_range"])
+        .groupBy(*by, "_range", "_below", "_total", "_x").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_above", F.col("_below") + F.sum("_n").over(inside))
+    )
+
+    def at_rank(rank):
+        return F.max(F.when((below <= rank) & (rank < F.col("_above")), F.col("_x")))
+
+    found = ranked.groupBy(*by).agg(
+        *[c for name, at in position.items() for c in (
+            at_rank(F.floor(at)).alias(f"_{name}_a"), at_rank(F.ceil(at)).alias(f"_{name}_b"), F.max(at - F.floor(at)).alias(f"_{name}_f"),
+        )]
+    )
+    between = {n: (1 - F.col(f"_{n}_f")) * F.col(f"_{n}_a") + F.col(f"_{n}_f") * F.col(f"_{n}_b") for n in probs}
+    return found.select(*by, *[F.when(F.col(f"_{n}_f") == 0, F.col(f"_{n}_a")).otherwise(v).alias(n) for n, v in between.items()])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.functions.columns import pct, round_half_up, trimmed
+from shelfscope.functions.quantiles import exact_quantiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -44,37 +45,32 @@ def profile_schema(df: DataFrame) -> DataFrame:
 def profile_numeric(tables: dict[str, tuple[DataFrame, list[str]]], approx: bool = False) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
-    ``tables`` maps a table name to (DataFrame, column names). Exact quartiles
-    keep a value histogram per column; ``approx=True`` uses a bounded sketch
-    instead, for very large tables.
+    ``tables`` maps a table name to (DataFrame, column names). Exact quartiles are found by
+    :func:`~shelfscope.functions.quantiles.exact_quantiles`, which never holds a column's values in one
+    task; ``approx=True`` uses a bounded sketch in the one pass over each table instead.
     """
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     out = None
     for name, (df, cols) in tables.items():
         aggs = []
         for i, col in enumerate(cols):
             x = F.col(col).cast("double")
-            q = (
-                F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 100000)
-                if approx
-                else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            )
             aggs += [
-                F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                F.min(x).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(x).alias(f"hi{i}"),
+                F.count(x).alias(f"count{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
+                F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
+                *[F.percentile_approx(x, p, 100000).alias(f"{q}{i}") for q, p in quartiles.items() if approx],
             ]
+        stats = ["count", "mean", "std", "min", *(quartiles if approx else []), "max"]
         structs = [
-            F.struct(
-                F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
-                F.col(f"n{i}").alias("count"), F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].cast("double").alias("p25"),
-                F.col(f"q{i}")[1].cast("double").alias("p50"),
-                F.col(f"q{i}")[2].cast("double").alias("p75"),
-                F.col(f"hi{i}").alias("max"),
-            )
+            F.struct(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), *[F.col(f"{s}{i}").alias(s) for s in stats])
             for i, col in enumerate(cols)
         ]
         part = df.agg(*aggs).select(_rows(structs))
+        if not approx:
+            values = [F.struct(F.lit(col).alias("column_name"), F.col(col).cast("double").alias("value")) for col in cols]
+            ranked = exact_quantiles(df.select(_rows(values)), ["column_name"], "value", quartiles)
+            part = part.join(ranked, "column_name", "left")
+        part = part.select("table_name", "column_name", "count", "mean", "std", "min", *quartiles, "max")
         out = part if out is None else out.unionByName(part)
     return out
 

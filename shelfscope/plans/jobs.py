@@ -791,7 +791,7 @@ def stream_store_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame
     for _ in range(2):
         ticket_streams.stream_store_daily_activity(
             ticket_streams.feed_stream(spark, f"{base_dir}/{FEED}"),
-            os.path.join(root, "counted"), monitor, os.path.join(root, "_checkpoint"), os.path.join(root, "_work"),
+            monitor, os.path.join(root, "_checkpoint"), os.path.join(root, "_work"),
         ).awaitTermination()
     return spark.read.parquet(monitor).select("store_id", "sale_day", "tickets", "rows")
 

@@ -11,12 +11,9 @@
   replayed or reordered batch changes nothing. No watermark: a return may
   arrive days after the sale and must still apply.
 * :func:`stream_store_daily_activity` counts tickets per store and sale day.
-  A row counts only if it loaded at most ``max_delay`` after the sale, a rule
-  on the row itself, so the result does not depend on arrival order. Each
-  batch stores its counted rows under its batch id (a replay overwrites the
-  same folder), partitioned by sale day, and recomputes only the sale days it
-  touched; reading those days prunes to their partitions, so a batch's cost
-  does not grow with the stream's history.
+  The counts and the ticket ids already seen live in Spark's state store, so a
+  batch reads only its new rows. State of a day is dropped once no row that
+  may still count can arrive for it.
 """
 
 from __future__ import annotations
@@ -29,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.functions.columns import completed, utc_date
 from shelfscope.operators import loads
+from shelfscope.session import path_exists
 from shelfscope.sources.tables import SCHEMAS
 
 
@@ -86,41 +84,56 @@ def counted_rows(batch: DataFrame, max_delay: str = "48 hours") -> DataFrame:
     )
 
 
-def daily_activity(counted: DataFrame) -> DataFrame:
-    """Distinct completed tickets and counted rows per store and sale day."""
-    return counted.groupBy("store_id", "sale_day").agg(
-        F.count_distinct(F.when(completed(), F.col("transaction_id"))).alias("tickets"),
-        F.count(F.lit(1)).alias("rows"),
+def daily_activity(counted: DataFrame, max_delay: str = "48 hours") -> DataFrame:
+    """Distinct completed tickets and counted rows per store and sale day, over a stream of counted rows.
+
+    Tickets are deduplicated within the watermark and added up together with the rows. The
+    watermark trails the newest sale day by ``max_delay`` and a day, since the
+    event time is the start of the sale day: rows that arrive in the order of
+    their load time are never late.
+    """
+    rows = counted.withColumn("_day", F.col("sale_day").cast("timestamp")).withWatermark("_day", f"{max_delay} 1 day")
+    tickets = rows.filter(completed() & F.col("transaction_id").isNotNull()).select("store_id", "_day", "transaction_id")
+    parts = rows.select("store_id", "_day", F.lit(0).alias("ticket"), F.lit(1).alias("row")).unionByName(
+        tickets.dropDuplicates().select("store_id", "_day", F.lit(1).alias("ticket"), F.lit(0).alias("row"))
+    )
+    return parts.groupBy("store_id", "_day").agg(F.sum("ticket").alias("tickets"), F.sum("row").alias("rows")).select(
+        "store_id", F.to_date("_day").alias("sale_day"), "tickets", "rows"
     )
 
 
 def stream_store_daily_activity(
-    stream: DataFrame, counted_path: str, monitor_path: str, checkpoint: str, work_dir: str,
-    max_delay: str = "48 hours",
+    stream: DataFrame, monitor_path: str, checkpoint: str, work_dir: str, max_delay: str = "48 hours",
 ) -> StreamingQuery:
-    """Maintain the store-day activity monitor table from the feed stream."""
+    """Maintain the store-day activity monitor table from the feed stream.
+
+    A batch returns the new totals of the store-days that it changed; they replace
+    those in the monitor, so a replayed batch changes nothing.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = os.path.join(counted_path, f"batch={batch_id}")
-        counted_rows(batch, max_delay).write.mode("overwrite").partitionBy("sale_day").parquet(own)
+        changed_path, stage = (os.path.join(work_dir, f"{name}-{batch_id}") for name in ("changed", "staging"))
+        batch.write.mode("overwrite").parquet(changed_path)
+        changed = spark.read.schema(batch.schema).parquet(changed_path)
         # The distinct sale days of one batch: a short list of dates, bounded by the calendar.
-        touched = [r.sale_day for r in spark.read.parquet(own).select("sale_day").distinct().collect()]
+        touched = [r.sale_day for r in changed.select("sale_day").distinct().collect()]
         if not touched:
             return
-        rows = spark.read.parquet(counted_path).filter(F.col("sale_day").isin(touched))
-        fresh = daily_activity(rows)
-        stage = os.path.join(work_dir, f"staging-{batch_id}")
+        fresh = changed
+        if path_exists(spark, monitor_path):
+            kept = spark.read.schema(batch.schema).parquet(monitor_path).filter(F.col("sale_day").isin(touched))
+            fresh = changed.unionByName(kept.join(changed, ["store_id", "sale_day"], "left_anti"))
         fresh.write.mode("overwrite").parquet(stage)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            spark.read.parquet(stage).write.mode("overwrite").partitionBy("sale_day").parquet(monitor_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (
+            spark.read.schema(batch.schema).parquet(stage).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("sale_day").parquet(monitor_path)
+        )
 
     return (
-        stream.writeStream.foreachBatch(apply)
+        daily_activity(counted_rows(stream, max_delay), max_delay)
+        .writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -93,20 +93,26 @@ def test_stream_daily_activity_over_many_batches(spark, sf_small, tmp_path):
     files = sorted(glob.glob(os.path.join(landing, "part*", "*.parquet")))
     flat = str(tmp_path / "flat")
     os.makedirs(flat)
-    for i, f in enumerate(files):
+    for i, f in enumerate(files[:3]):
         shutil.copy(f, os.path.join(flat, f"feed{i}.parquet"))
     root = str(tmp_path / "run")
-    ticket_streams.stream_store_daily_activity(
-        ticket_streams.feed_stream(spark, flat, max_files=1),
-        os.path.join(root, "counted"), os.path.join(root, "monitor"), os.path.join(root, "_cp"), os.path.join(root, "_work"),
-    ).awaitTermination()
+    monitor, checkpoint, work = (os.path.join(root, name) for name in ("monitor", "_cp", "_work"))
+    read = []
+    # The last file arrives after a stop; the second run goes on from the stored state.
+    late = os.path.join(flat, "feed3.parquet")
+    for present in (False, True):
+        if present:
+            shutil.copy(files[3], late)
+        query = ticket_streams.stream_store_daily_activity(ticket_streams.feed_stream(spark, flat, max_files=1), monitor, checkpoint, work)
+        query.awaitTermination()
+        read.append(sum(p.numInputRows > 0 for p in query.recentProgress))
     got = sorted(map(tuple, spark.read.parquet(os.path.join(root, "monitor")).select("store_id", "sale_day", "tickets", "rows").collect()))
     counted = feed.filter(F.col("store_id").isNotNull() & (F.col("_loaded_at") <= F.col("sold_at") + F.expr("INTERVAL 48 HOURS")))
     expect = counted.groupBy("store_id", F.to_date(F.col("sold_at")).alias("sale_day")).agg(
         F.count_distinct(F.when(F.col("status") == "COMPLETED", F.col("transaction_id"))).alias("tickets"),
         F.count(F.lit(1)).alias("rows"),
     )
-    assert len(files) == 4 == len(glob.glob(os.path.join(root, "counted", "batch=*")))
+    assert len(files) == 4 and read == [3, 1]
     assert got == sorted(map(tuple, expect.collect()))
 
 
