@@ -198,3 +198,30 @@ def loyalty_reactivation_list(tx: DataFrame, items: DataFrame, products: DataFra
         F.col("_last.transaction_date").alias("last_date"), F.col("_last.store_id").alias("last_store_id"),
         days_between(today, "_last.transaction_date").cast("int").alias("days_away"), "favourite_category",
     )
+
+
+def loyalty_lifetime_value(tx: DataFrame) -> DataFrame:
+    """What loyalty customers have spent since joining, by first month and whether they came back in the next one.
+
+    Valid loyal tickets of months that had ended by the cutoff count, and cohorts whose next month had
+    ended too. Every group has a row for each month up to the last ended one; ``spend`` adds up from its first month.
+    """
+    ended = F.add_months(month_start(F.date_add(cutoff(tx), 1)), -1)
+    months = customer_months(tx.filter(month_start("transaction_date") <= ended), require_valid=True)
+    back = F.max(F.col("offset") == 1).over(Window.partitionBy("customer_id"))
+    cells = (
+        months.withColumn("returned", back)
+        .filter(F.add_months("cohort_month", 1) <= ended)
+        .groupBy("cohort_month", "returned", F.col("offset").cast("int").alias("month_offset"))
+        .agg(F.count(F.lit(1)).alias("active"), F.sum("amount").alias("amount"))
+    )
+    # One row per cohort, answer and month from here on; the first month has all customers of the group.
+    group = ["cohort_month", "returned"]
+    offsets = F.sequence(F.lit(0), months_apart("cohort_month", ended).cast("int"))
+    grid = cells.filter("month_offset = 0").select(*group, F.col("active").alias("customers"), F.explode(offsets).alias("month_offset"))
+    so_far = Window.partitionBy(*group).orderBy("month_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        grid.join(cells.drop("active"), [*group, "month_offset"], "left")
+        .withColumn("spend", money(F.sum("amount").over(so_far)))
+        .select(*group, "month_offset", "customers", "spend", (F.col("spend").cast("double") / F.col("customers")).alias("value_per_customer"))
+    )

@@ -349,6 +349,11 @@ def loyalty_reactivation_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.loyalty_reactivation_list(t.transactions, t.transaction_items, t.products)
 
 
+def loyalty_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend since joining per loyalty cohort, for customers who came back in the next month and those who did not."""
+    return cohorts.loyalty_lifetime_value(Tables(spark, base_dir).transactions)
+
+
 def ticket_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average loyal ticket per offset and its change from the first month."""
     return cohorts.ticket_trend(cohorts.cohort_ticket(Tables(spark, base_dir).transactions))

@@ -88,7 +88,37 @@ def test_lapsed_customers(spark):
         plain.same_rows(found.collect(), wanted, 1)
 
 
+def plain_value(tickets):
+    day = max(t.day for t in tickets if t.status == "COMPLETED") + dt.timedelta(days=1)
+    number = lambda d: d.year * 12 + d.month
+    ended, mine = number(day) - 1, defaultdict(list)
+    for t in tickets:
+        if t.valid and t.card and t.customer and t.customer.strip() and number(t.day) <= ended:
+            mine[t.customer].append(t)
+    groups = defaultdict(list)
+    for own in mine.values():
+        first = min(t.day for t in own).replace(day=1)
+        if number(first) < ended:
+            groups[first, any(number(t.day) == number(first) + 1 for t in own)].append(own)
+    for (first, back), members in groups.items():
+        for offset in range(ended - number(first) + 1):
+            spend = sum(t.amount for own in members for t in own if number(t.day) <= number(first) + offset)
+            yield first, back, offset, len(members), spend, float(spend / len(members))
+
+
+def test_value_since_joining(spark):
+    """The last ticket falls on the last day of a month, then on the day before it."""
+    tickets = [*case(7, 150, 400)[0], plain.Ticket(9_000, dt.date(2025, 5, 31), "S0", 5)]
+    for end in (dt.date(2025, 5, 31), dt.date(2025, 5, 30)):
+        rows = [t for t in tickets if t.day <= end]
+        wanted = list(plain_value(rows))
+        found = cohorts.loyalty_lifetime_value(plain.tickets(spark, rows)).collect()
+        assert len(found) == len(wanted) > 10 and {w[1] for w in wanted} == {True, False}
+        plain.same_rows(found, wanted, 3)
+
+
 def test_empty_tables(spark):
     none = plain.tickets(spark, []), spark.createDataFrame([], plain.LINE), spark.createDataFrame([], PRODUCT)
     assert cohorts.loyalty_reactivation_list(*none).count() == 0
+    assert cohorts.loyalty_lifetime_value(none[0]).count() == 0
     assert availability.stockout_watch(none[1], none[0], plain.stores(spark, []), none[2], spark.createDataFrame([], "vendor_id string")).count() == 0
