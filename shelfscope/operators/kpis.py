@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import (
     completed,
+    days_between,
     iso_week,
     iso_week_monday,
     loyal,
@@ -26,7 +27,7 @@ from shelfscope.functions.columns import (
 )
 from shelfscope.operators import availability
 from shelfscope.operators.cohorts import customer_months
-from shelfscope.session import stored_once
+from shelfscope.session import stored_once, stored_table
 
 TICKET_TARGETS = {"HIPERMERCADO": 350.0, "SUPERMERCADO": 250.0, "DESCUENTO": 150.0, "EXPRESS": 120.0}
 
@@ -214,25 +215,19 @@ def kpi_health_index(
     )
 
 
-def vendor_lines(items: DataFrame, tx: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Lines of valid tickets with positive price and cost, of known products and vendors."""
-    heads = tx.filter(valid()).select("transaction_id", "transaction_date")
-    return (
-        items.filter(F.col("unit_price") > 0)
-        .join(heads, "transaction_id")
-        .join(products.filter(F.col("cost") > 0).select("item_id", "vendor_id", "cost"), "item_id")
-        .join(vendors.select("vendor_id"), "vendor_id", "left_semi")
-    )
-
+def kpi_vendor_gmroi(
+    items: DataFrame, tx: DataFrame, products: DataFrame, vendors: DataFrame, item_days: DataFrame | None = None
+) -> DataFrame:
+    """Quarterly GMROI per vendor against a 1.5 target, on sales with positive price and cost of known products and vendors.
 
-def kpi_vendor_gmroi(items: DataFrame, tx: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Quarterly GMROI per vendor against a 1.5 target."""
-    per = vendor_lines(items, tx, products, vendors).groupBy(
-        "vendor_id", quarter_start("transaction_date").alias("quarter")
-    ).agg(
-        money(F.sum(F.col("quantity") * F.col("unit_price"))).alias("gmv"),
-        money(F.sum(F.col("quantity") * F.col("cost"))).alias("cost"),
-        F.count_distinct("item_id").alias("_items"),
+    ``item_days`` may pass an already computed :func:`availability.item_day_totals`.
+    """
+    sold = availability.sale_lines(items.filter(F.col("unit_price") > 0), tx) if item_days is None else availability.priced_days(item_days)
+    per = (
+        sold.join(products.filter(F.col("cost") > 0).select("item_id", "vendor_id", "cost"), "item_id")
+        .join(vendors.select("vendor_id"), "vendor_id", "left_semi")
+        .groupBy("vendor_id", quarter_start("sale_date").alias("quarter"))
+        .agg(money(F.sum("revenue")).alias("gmv"), money(F.sum(F.col("quantity") * F.col("cost"))).alias("cost"))
     )
     g = ratio(F.col("gmv") - F.col("cost"), "cost")
     return per.select(
@@ -251,29 +246,30 @@ def _month_split(df: DataFrame, keys: list[str], lo: str, hi: str, out: str) ->
 
 def kpi_stockout_rate(
     items: DataFrame, tx: DataFrame, stores: DataFrame, products: DataFrame, vendors: DataFrame,
-    min_history: int = 7, min_gap: int = 3,
+    min_history: int = 7, min_gap: int = 3, item_days: DataFrame | None = None,
 ) -> DataFrame:
-    """Monthly stock-out days over expected selling days per vendor."""
-    q = availability.qualifying_daily(items, tx, min_history)
-    spans = q.groupBy("store_id", "item_id").agg(F.min("sale_date").alias("_lo"), F.max("sale_date").alias("_hi"))
+    """Monthly stock-out days over expected selling days per vendor.
+
+    Each sale day stands for itself and the days without sales before it, so
+    one pass over the sale days gives both counts. ``item_days`` may pass an
+    already computed :func:`availability.item_day_totals`.
+    """
     prod = products.select("item_id", "vendor_id").join(vendors.select("vendor_id"), "vendor_id", "left_semi")
-    spans = spans.join(stores.select("store_id"), "store_id", "left_semi").join(prod, "item_id")
-    expected = _month_split(spans, ["vendor_id"], "_lo", "_hi", "_exp").groupBy("vendor_id", "month").agg(
-        F.sum("_exp").alias("expected_days")
-    )
-    runs = (
-        availability.stockout_runs(items, tx, min_history, min_gap)
+    spans = (
+        availability.qualifying_daily(items, tx, min_history, item_days)
         .join(stores.select("store_id"), "store_id", "left_semi")
         .join(prod, "item_id")
+        .select(
+            "vendor_id", F.coalesce(F.date_add("_prev", 1), "sale_date").alias("_lo"), F.col("sale_date").alias("_hi"),
+            month_start("sale_date").alias("_sold"), (days_between("sale_date", "_prev") - 1 >= min_gap).alias("_gap"),
+        )
     )
-    out = _month_split(runs, ["vendor_id"], "gap_start", "gap_end", "_out").groupBy("vendor_id", "month").agg(
-        F.sum("_out").alias("stockout_days")
+    empty = F.col("_days") - F.when(F.col("month") == F.col("_sold"), 1).otherwise(0)  # without the sale day itself
+    per = _month_split(spans, ["vendor_id", "_sold", "_gap"], "_lo", "_hi", "_days").groupBy("vendor_id", "month").agg(
+        F.sum("_days").alias("expected_days"), F.coalesce(F.sum(F.when(F.col("_gap"), empty)), F.lit(0)).cast("bigint").alias("stockout_days")
     )
     rate = pct("stockout_days", "expected_days")
-    return expected.join(out, ["vendor_id", "month"], "left").select(
-        "vendor_id", "month", "expected_days",
-        F.coalesce(F.col("stockout_days"), F.lit(0)).cast("bigint").alias("stockout_days"),
-    ).withColumn("rate_pct", rate).withColumn(
+    return per.withColumn("rate_pct", rate).withColumn(
         "status", _status(F.col("rate_pct"), F.col("rate_pct") < 5, F.col("rate_pct") > 15, bad_label="CRITICO")
     )
 
@@ -346,8 +342,8 @@ def kpi_scorecard(
 ) -> DataFrame:
     """The eight KPIs per entity and month (quarter for GMROI) in one long table.
 
-    The store-month sales and store cohorts that several KPIs share are
-    computed once and kept (:func:`stored_once`).
+    The store-month sales, store cohorts and item days that several KPIs share
+    are computed once and kept, so lines meet their tickets once.
     """
 
     def rows(df, kpi, etype, eid, period, value, target, status):
@@ -362,6 +358,7 @@ def kpi_scorecard(
 
     sm = stored_once(store_month_sales(tx, stores))
     fs = stored_once(first_store_m1(tx))
+    item_days = stored_table(availability.item_day_totals(items, tx))
     gps = kpi_gmv_per_sqm(tx, stores, store_months=sm)
     ticket = (
         tx.filter(valid())
@@ -378,8 +375,8 @@ def kpi_scorecard(
         rows(kpi_m1_retention(tx, fs).withColumn("_chain", F.lit("chain")), "m1_retention", "chain", "_chain", "cohort_month", "m1_pct", F.lit(40.0), F.col("status")),
         rows(kpi_loyalty_penetration(tx), "loyalty_penetration", "store", "store_id", "month", "penetration_pct", F.lit(45.0), on("on_target")),
         rows(kpi_health_index(tx, stores, sm, fs), "health_index", "store", "store_id", "month", "health", F.lit(60.0), F.col("status")),
-        rows(kpi_vendor_gmroi(items, tx, products, vendors), "vendor_gmroi", "vendor", "vendor_id", "quarter", "gmroi", F.lit(1.5), F.col("status")),
-        rows(kpi_stockout_rate(items, tx, stores, products, vendors), "stockout_rate", "vendor", "vendor_id", "month", "rate_pct", F.lit(5.0), F.col("status")),
+        rows(kpi_vendor_gmroi(items, tx, products, vendors, item_days), "vendor_gmroi", "vendor", "vendor_id", "quarter", "gmroi", F.lit(1.5), F.col("status")),
+        rows(kpi_stockout_rate(items, tx, stores, products, vendors, item_days=item_days), "stockout_rate", "vendor", "vendor_id", "month", "rate_pct", F.lit(5.0), F.col("status")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -412,13 +409,15 @@ def kpi_guardrails(
     Count shifts and the sharp ticket rise use ``shift`` (20 %); an unchanged
     category mix means no category share of line revenue moved more than
     ``mix_points`` points on the previous week. Each KPI that several checks
-    read is computed once and kept (:func:`stored_once`).
+    read is computed once and kept (:func:`stored_once`). The checks on items
+    read the lines summed per store, item and day, so lines meet their tickets once.
     """
     out = []
     month = F.col("month")
     chain = F.lit("chain")
     sm = stored_once(store_month_sales(tx, stores))
     fs = stored_once(first_store_m1(tx))
+    item_days = stored_table(availability.item_day_totals(items, tx))
     # GMV per square metre
     gps = kpi_gmv_per_sqm(tx, stores, store_months=sm)
     out.append(_breach(gps.filter(F.col("gmv_per_sqm") < 0), 1, "gmv_per_sqm", "negative", F.col("store_id"), month, F.col("gmv_per_sqm")))
@@ -457,11 +456,10 @@ def kpi_guardrails(
     )
     out.append(_breach(big, 8, "avg_ticket", "ticket_over_5000_in_discount_store", F.col("store_id"), month, F.col("v")))
     mix = (
-        items.join(tx.filter(valid()).select("transaction_id", "store_id", "transaction_date"), "transaction_id")
-        .join(stores.select("store_id", "format"), "store_id")
+        item_days.join(stores.select("store_id", "format"), "store_id")
         .join(products.select("item_id", "category"), "item_id")
-        .groupBy("format", iso_week_monday("transaction_date").alias("week"), "category")
-        .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("_rev"))
+        .groupBy("format", iso_week_monday("sale_date").alias("week"), "category")
+        .agg(F.sum("revenue").alias("_rev"))
         .withColumn("share", pct("_rev", F.sum("_rev").over(Window.partitionBy("format", "week"))))
     )
     mix = _shifted(mix, ["format", "category"], "week", "share", F.date_add("week", 7), "_prev_share")
@@ -497,7 +495,7 @@ def kpi_guardrails(
     out.append(_breach(hi.filter(F.abs(h - F.col("_prev")) > 20), 17, "health_index", "monthly_move_over_20_points",
                        F.col("store_id"), month, h - F.col("_prev")))
     # GMROI
-    gm = stored_once(kpi_vendor_gmroi(items, tx, products, vendors))
+    gm = stored_once(kpi_vendor_gmroi(items, tx, products, vendors, item_days))
     q = F.col("quarter")
     out.append(_breach(gm.filter(F.col("gmroi") < 0), 18, "vendor_gmroi", "negative", F.col("vendor_id"), q, F.col("gmroi")))
     out.append(_breach(gm.filter(F.col("gmroi") > 20), 19, "vendor_gmroi", "over_20", F.col("vendor_id"), q, F.col("gmroi")))
@@ -506,12 +504,13 @@ def kpi_guardrails(
     gone = had.join(gm.select("vendor_id", "quarter"), ["vendor_id", "quarter"], "left_anti")
     out.append(_breach(gone, 20, "vendor_gmroi", "active_items_fall_to_0", F.col("vendor_id"), q, F.lit(0)))
     # Stock-out rate
-    so = stored_once(kpi_stockout_rate(items, tx, stores, products, vendors))
+    so = stored_once(kpi_stockout_rate(items, tx, stores, products, vendors, item_days=item_days))
     out.append(_breach(so.filter(F.col("rate_pct") >= 100), 21, "stockout_rate", "all_items_out", F.col("vendor_id"), month, F.col("rate_pct")))
     tot = so.groupBy("month").agg(F.sum("stockout_days").alias("_out"), F.sum("expected_days").alias("_exp"))
     out.append(_breach(tot.filter((F.col("_out") == 0) & (F.col("_exp") > 0)), 22, "stockout_rate", "zero_everywhere", chain, month, F.lit(0)))
-    q_daily = availability.qualifying_daily(items, tx)
-    pairs = q_daily.groupBy("store_id", "item_id").agg(F.min("sale_date").alias("_lo"), F.max("sale_date").alias("_hi"))
+    pairs = availability.priced_days(item_days).groupBy("store_id", "item_id").agg(
+        F.min("sale_date").alias("_lo"), F.max("sale_date").alias("_hi"), F.count(F.lit(1)).alias("_days")
+    ).filter(F.col("_days") >= 7)
     monitored = _month_split(pairs, ["store_id", "item_id"], "_lo", "_hi", "_d").groupBy("month").agg(F.count(F.lit(1)).alias("n"))
     out.append(_breach(_count_shift(monitored, "month", F.add_months("month", 1), shift), 23, "stockout_rate",
                        "monitored_item_count_shift", chain, month, F.col("n")))
