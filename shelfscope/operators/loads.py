@@ -4,10 +4,9 @@ The feed arrives as text. Rows are typed and checked; rows that do not parse go
 to a quarantine with a reason. Per ticket the newest parsing row wins (greatest
 load time, then greatest file name), chosen with a ``max`` over a struct so the
 choice is a map-side partial aggregate. The header table is kept partitioned by
-sale month and an upsert rewrites only the partitions it touches: the merged
-partitions are first written to a staging folder, which cuts the lineage, and
-then published with dynamic partition overwrite, so no plan overwrites the
-files it is reading.
+sale month and an upsert rewrites only the partitions it touches, once: with
+dynamic partition overwrite Spark puts the new files in place of the old ones
+when all of them are written, so the merged rows may come from the table itself.
 """
 
 from __future__ import annotations
@@ -151,14 +150,18 @@ def write_months(rows: DataFrame, path: str) -> None:
     rows.hint("rebalance", "sale_month").write.mode("overwrite").partitionBy("sale_month").parquet(path)
 
 
-def find_tickets(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """``ids(transaction_id)`` with the month under which ``table`` holds each ticket: (.., ``known``, ``sale_month``, ``_from_feed``).
+def held_tickets(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The tickets of ``ids(transaction_id)`` that ``table`` holds: (``transaction_id``, ``sale_month``, ``_from_feed``).
 
     The ids of the whole table are read once and, for a batch that is small
     enough to broadcast, not shuffled.
     """
-    held = table.select("transaction_id", "sale_month", "_from_feed").join(ids, "transaction_id")
-    held = stored_once(held).select(F.col("transaction_id").alias("_id"), "sale_month", "_from_feed")
+    return stored_once(table.select("transaction_id", "sale_month", "_from_feed").join(ids, "transaction_id"))
+
+
+def find_tickets(held: DataFrame, ids: DataFrame) -> DataFrame:
+    """``ids(transaction_id)`` with the place of each ticket by :func:`held_tickets`: (.., ``known``, ``sale_month``, ``_from_feed``)."""
+    held = held.select(F.col("transaction_id").alias("_id"), "sale_month", "_from_feed")
     found = ids.join(held, F.col("transaction_id") == F.col("_id"), "left")
     return found.select("transaction_id", F.col("_id").isNotNull().alias("known"), "sale_month", "_from_feed")
 
@@ -168,36 +171,40 @@ def in_months(months: list[dt.date | None]) -> F.Column:
     return F.col("sale_month").isin([m for m in months if m is not None]) | (F.col("sale_month").isNull() & F.lit(None in months))
 
 
-def replace_months(rows: DataFrame, table_path: str, staging_path: str, months: list[dt.date | None]) -> None:
-    """Replace the given months of a table partitioned by ``sale_month`` by ``rows``.
+def replace_months(rows: DataFrame, table_path: str, months: list[dt.date | None]) -> None:
+    """Replace the given months of a table partitioned by ``sale_month`` by ``rows``, which may come from the table itself.
 
-    The rows are written to ``staging_path`` first, so they may come from the table itself.
+    Each task writes its share of every month, so a month is not left to one task.
     """
     spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.schema(rows.schema).parquet(staging_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_months(staged, table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    files = lambda: set(spark.read.schema(rows.schema).parquet(table_path).inputFiles())
+    before = files()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_month").parquet(table_path)
     # Dynamic overwrite leaves months alone that have no rows any more.
-    for month in set(months) - {r.sale_month for r in staged.select("sale_month").distinct().collect()}:
-        staged.drop("sale_month").limit(0).write.mode("overwrite").parquet(os.path.join(table_path, f"sale_month={month or '__HIVE_DEFAULT_PARTITION__'}"))
+    left = {os.path.basename(os.path.dirname(f)) for f in before & files()}
+    for folder in left & {f"sale_month={month or '__HIVE_DEFAULT_PARTITION__'}" for month in months}:
+        spark.createDataFrame([], rows.drop("sale_month").schema).write.mode("overwrite").parquet(os.path.join(table_path, folder))
 
 
 def upsert_partitions(
-    spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str, run_at: F.Column | None = None, found: DataFrame | None = None,
+    spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str | None, run_at: F.Column | None = None, found: DataFrame | None = None,
 ) -> None:
     """Merge ``batch`` into the month-partitioned header table at ``table_path``; see :func:`merge_tickets`.
 
     Only the months holding a matched ticket or a new ticket are rewritten.
-    Rerunning the same batch gives the same rows. ``found`` is the result of
-    :func:`find_tickets` for the batch, if the caller has it already.
+    Rerunning the same batch gives the same rows. The batch is read several
+    times, so it is written to ``staging_path`` first, unless that is None since
+    the caller has stored it. ``found`` is the result of :func:`find_tickets`
+    for the batch, if the caller has it already.
     """
+    if staging_path is not None:
+        batch.write.mode("overwrite").parquet(staging_path)
+        batch = spark.read.schema(batch.schema).parquet(staging_path)
     table = header_table(spark, table_path)
-    found = (find_tickets(table, batch.select("transaction_id")) if found is None else found).withColumnRenamed("transaction_id", "_id")
+    if found is None:
+        ids = batch.select("transaction_id")
+        found = find_tickets(held_tickets(table, ids), ids)
+    found = found.withColumnRenamed("transaction_id", "_id")
     months = batch.select("transaction_id", "transaction_date").join(found, F.col("transaction_id") == F.col("_id"))
     # A ticket that is taken whole may have another date than before, which moves it.
     arrives = ~F.col("known") | (F.col("_from_feed") & F.lit(run_at is None))
@@ -206,7 +213,7 @@ def upsert_partitions(
         F.struct(F.lit(False).alias("old"), arrives.alias("new"), F.trunc("transaction_date", "month").alias("sale_month")),
     )).alias("m")).select("m.*").filter("old or new").groupBy("sale_month").agg(F.max("old").alias("old")).collect()  # bounded by the calendar
     merged = merge_tickets(table.filter(in_months([m.sale_month for m in months])).drop("sale_month"), batch, run_at)
-    replace_months(merged.withColumn("sale_month", F.trunc("transaction_date", "month")), table_path, staging_path, [m.sale_month for m in months if m.old])
+    replace_months(merged.withColumn("sale_month", F.trunc("transaction_date", "month")), table_path, [m.sale_month for m in months if m.old])
 
 
 def gmv_consistency_gate(tx: DataFrame, items: DataFrame, tol_pct: float = 0.01) -> DataFrame:
@@ -268,7 +275,3 @@ def header_table(spark: SparkSession, path: str) -> DataFrame:
 def table_rows(spark: SparkSession, path: str) -> DataFrame:
     """The tickets of the header table at ``path``, with their update time."""
     return header_table(spark, path).select(*HEADER_COLUMNS, "_updated_at")
-
-
-def staging(root: str, name: str) -> str:
-    return os.path.join(root, "_staging", name)

@@ -26,6 +26,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.functions.columns import money, pct, trimmed, valid
 from shelfscope.operators import loads
@@ -86,7 +87,7 @@ def start_load(tx: DataFrame, items: DataFrame, root: str) -> None:
     loads.write_months(lines.select(*LINE_COLUMNS, *arrival, "sale_month"), os.path.join(root, "transaction_items"))
 
 
-def merge_lines(spark: SparkSession, table_path: str, lines: DataFrame, staging_path: str) -> None:
+def merge_lines(spark: SparkSession, table_path: str, lines: DataFrame) -> None:
     """Upsert ``lines`` (with their ``sale_month``) into the line table: new lines are added, newer ones replace stored ones."""
     months = [r.sale_month for r in lines.select("sale_month").distinct().collect()]  # bounded by the calendar
     columns = [*LINE_COLUMNS, *ARRIVAL, "sale_month"]
@@ -96,7 +97,7 @@ def merge_lines(spark: SparkSession, table_path: str, lines: DataFrame, staging_
     newer = F.col("transaction_item_id").isNull() | (F.struct(*[f"_new_{c}" for c in ARRIVAL]) > F.struct(*ARRIVAL))
     newer = F.col("_new_transaction_item_id").isNotNull() & newer
     merged = joined.select(*[F.when(newer, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
-    loads.replace_months(merged, table_path, staging_path, months)
+    loads.replace_months(merged, table_path, months)
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +106,25 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RUN_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], RUN_SCHEMA)
 
 
-def nightly_run(headers: DataFrame, lines: DataFrame, root: str, run_at: dt.datetime, lookback: dt.timedelta = LOOKBACK) -> None:
+def ledger_row(spark: SparkSession, *values: object) -> DataFrame:
+    """One row of the ledger."""
+    fields = T.StructType.fromDDL(RUN_SCHEMA)
+    return spark.range(1, numPartitions=1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, fields, strict=True)])
+
+
+def nightly_run(
+    headers: DataFrame, lines: DataFrame, root: str, run_at: dt.datetime, lookback: dt.timedelta = LOOKBACK,
+    held: DataFrame | None = None, last_run: dt.datetime | None = None,
+) -> DataFrame | None:
     """Do the run of ``run_at`` on the load in ``root``, unless the ledger has it already.
 
     ``headers`` and ``lines`` are the landing rows. Only those of the run's
     window are read; lines also from the earliest sale of a new ticket on.
+
+    Returns which tickets of the landing rows the header table holds now, see
+    :func:`loads.held_tickets`. Given as ``held`` to the next run, this saves it
+    from reading the ids of the whole table; the first of several runs looks up
+    the tickets of all runs up to ``last_run``.
     """
     spark = headers.sparkSession
     at = lambda *names: os.path.join(root, *names)
@@ -118,12 +133,15 @@ def nightly_run(headers: DataFrame, lines: DataFrame, root: str, run_at: dt.date
     past = ledger(spark, root).agg(F.max(F.unix_micros("run_at")), F.max(F.when(F.col("passed"), F.unix_micros("run_at")))).first()
     latest, passed = map(moment, past)
     if latest is not None and latest >= run_at:
-        return
+        return held
     since = None if passed is None else min(run_at - lookback, passed)
 
     staged = loads.newest_per_ticket(loads.typed_feed(loaded_between(headers, since, run_at)))
+    if held is None:
+        landed = [loaded_between(feed, since, last_run or run_at).select("transaction_id") for feed in (headers, lines)]
+        held = loads.held_tickets(loads.header_table(spark, at("transactions")), landed[0].unionByName(landed[1]).distinct())
     late = loaded_between(lines, since, run_at).select("transaction_id")
-    found = loads.find_tickets(loads.header_table(spark, at("transactions")), staged.select("transaction_id").unionByName(late).distinct())
+    found = stored_once(loads.find_tickets(held, staged.select("transaction_id").unionByName(late).distinct()))
     places = found.select(F.col("transaction_id").alias("_id"), "known", F.coalesce("_from_feed", F.lit(True)).alias("new"))
     batch = stored_once(staged.join(places, F.col("transaction_id") == F.col("_id")).drop("_id"))
     sale = F.unix_micros(F.coalesce("sold_at", F.timestamp_micros(F.lit(0))))
@@ -139,25 +157,29 @@ def nightly_run(headers: DataFrame, lines: DataFrame, root: str, run_at: dt.date
     result = newest.join(batch.filter(gated).select("transaction_id"), "transaction_id", "left_semi").agg(total(F.col("quantity") * F.col("unit_price")).alias("line_gmv"))
     result = result.withColumn("header_gmv", F.lit(heads.gmv).cast("decimal(38,2)"))
     result = result.withColumn("diff_pct", F.coalesce(pct(F.abs(F.col("line_gmv") - F.col("header_gmv")), "header_gmv"), F.lit(0.0))).first()
-    gate = (run_at, heads.tickets, result.header_gmv, result.line_gmv, result.diff_pct)
+    gate = (loaded_at_literal(run_at), heads.tickets, result.header_gmv, result.line_gmv, result.diff_pct)
     ok = result.diff_pct <= TOLERANCE_PCT
-    record = spark.createDataFrame([(*gate, ok, *((heads.new, heads.tickets - heads.new) if ok else (0, 0)))], RUN_SCHEMA).coalesce(1)
+    record = ledger_row(spark, *gate, ok, *((heads.new, heads.tickets - heads.new) if ok else (0, 0)))
     if ok:
         if path_exists(spark, at("plans", name, "_SUCCESS")):  # interrupted after it had begun to write
             record = spark.read.schema(RUN_SCHEMA).parquet(at("plans", name))
         else:
             record.write.mode("overwrite").parquet(at("plans", name))
-        loads.upsert_partitions(spark, at("transactions"), batch, loads.staging(root, f"{name}-headers"), loaded_at_literal(run_at), found)
+        loads.upsert_partitions(spark, at("transactions"), batch, None, loaded_at_literal(run_at), found)
         own = batch.select(F.col("transaction_id").alias("_id"), F.trunc("transaction_date", "month").alias("_month"))
         placed = found.join(own, F.col("transaction_id") == F.col("_id"), "left").filter(F.col("known") | F.col("_id").isNotNull())
         placed = placed.select(F.col("transaction_id").alias("_id"), F.when(F.col("known"), F.col("sale_month")).otherwise(F.col("_month")).alias("sale_month"))
-        merge_lines(spark, at("transaction_items"), newest.join(placed, F.col("transaction_id") == F.col("_id")), loads.staging(root, f"{name}-lines"))
+        merge_lines(spark, at("transaction_items"), newest.join(placed, F.col("transaction_id") == F.col("_id")))
         # Rows before the last passed run are in its quarantine already.
         for kind, rejected in (("headers", loads.feed_quarantine(loaded_between(headers, passed, run_at))), ("lines", line_quarantine(loaded_between(lines, passed, run_at)))):
             rejected.write.mode("overwrite").parquet(at("quarantine", kind, name))
+        if heads.new:
+            added = batch.filter(~F.col("known")).select("transaction_id", F.trunc("transaction_date", "month").alias("sale_month"), F.lit(True).alias("_from_feed"))
+            held = stored_once(held.unionByName(added))
     else:
         record.select("run_at", "header_gmv", "line_gmv", "diff_pct").write.mode("overwrite").parquet(at("alerts", name))
     record.write.mode("append").parquet(at("runs"))
+    return held
 
 
 def run_times(headers: DataFrame, at: dt.time = RUN_TIME) -> list[dt.datetime]:
@@ -179,6 +201,7 @@ def nightly_sales_load(tx: DataFrame, items: DataFrame, headers: DataFrame, line
     started = os.path.join(root, "transaction_items", "_SUCCESS")
     if not path_exists(spark, started):
         start_load(tx, items, root)
-    for run_at in run_times(headers):
-        nightly_run(headers, lines, root, run_at)
+    runs, held = run_times(headers), None
+    for run_at in runs:
+        held = nightly_run(headers, lines, root, run_at, held=held, last_run=runs[-1])
     return ledger(spark, root)

@@ -75,7 +75,7 @@ def hourly_load(
     land_raw_stream(feed_stream(spark, landing), raw, os.path.join(root, "_checkpoint")).awaitTermination()
     loads.feed_quarantine(fresh).write.mode("overwrite").parquet(of_run("quarantine"))
     staged.write.mode("overwrite").parquet(of_run("staged"))
-    loads.upsert_partitions(spark, table, spark.read.parquet(of_run("staged")), loads.staging(root, f"run={run}"))
+    loads.upsert_partitions(spark, table, spark.read.parquet(of_run("staged")), None)
 
     spark.createDataFrame([(f,) for f in landed], "file string").write.mode("overwrite").parquet(of_run("files"))
     until = feed.agg(F.max("_loaded_at").alias("loaded_until")).first().loaded_until

@@ -121,6 +121,36 @@ def test_equals_the_plain_version(spark, case, tmp_path, monkeypatch):
         assert {r[key] for r in rejected} == bad and all(r.reason for r in rejected)
 
 
+def test_ids_of_the_whole_table_are_read_once_for_several_runs(spark, tmp_path, monkeypatch):
+    """A ticket of the first night is known to the third run, though only the first run looks tickets up in the table."""
+    rows = [header("A", hours(1), "5.00"), header("B", hours(25), "5.00"), header("A", hours(49), "5.00", "RETURNED", "b")]
+    lines = [line(0, "A", hours(1), "1", "5.00"), line(0, "B", hours(25), "1", "5.00")]
+    tables = (
+        plain.tickets(spark, [plain.Ticket(0, dt.date(2025, 5, 20), "S1", 10)]),
+        spark.createDataFrame([("old", "T000000", "I1", 1, Decimal(10), False)], plain.LINE),
+        spark.createDataFrame(rows, SCHEMAS["ticket_feed"]),
+        spark.createDataFrame(lines, SCHEMAS["ticket_item_feed"]),
+    )
+    read, table = [], loads.header_table
+    monkeypatch.setattr(loads, "header_table", lambda *a: read.append(a) or table(*a))
+    runs = sorted(nightly.nightly_sales_load(*tables, str(tmp_path)).collect())
+    assert [(r.passed, r.inserted, r.updated) for r in runs] == [(True, 1, 0), (True, 1, 1), (True, 0, 2)]
+    assert len(read) == 1 + len(runs)  # one search, and one merge per run
+    assert state(spark, str(tmp_path)) == ({"T000000": "COMPLETED", "A": "RETURNED", "B": "COMPLETED"}, {"old", "A-0", "B-0"})
+
+
+def test_months_are_replaced_by_rows_of_the_same_table(spark, tmp_path):
+    """March moves to April, one undated row to May; June is not touched."""
+    path = str(tmp_path / "table")
+    month = lambda n: dt.date(2025, n, 1)
+    loads.write_months(spark.createDataFrame([("a", month(3)), ("b", month(4)), ("c", None), ("d", month(6))], "id string, sale_month date"), path)
+    stored = spark.read.schema("id string, sale_month date").parquet(path)
+    moved = stored.filter("id <> 'd'").selectExpr("id", "case when id = 'c' then date'2025-05-01' else date'2025-04-01' end as sale_month")
+    loads.replace_months(moved, path, [month(3), month(4), None])
+    found = spark.read.schema("id string, sale_month date").parquet(path).collect()
+    assert sorted(map(tuple, found)) == [("a", month(4)), ("b", month(4)), ("c", month(5)), ("d", month(6))]
+
+
 def test_no_landing_rows(spark, tmp_path, case):
     tables, _ = case
     assert nightly.nightly_sales_load(*tables[:2], tables[2].limit(0), tables[3], str(tmp_path)).count() == 0
