@@ -4,6 +4,7 @@ import glob
 import inspect
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -93,8 +94,9 @@ def test_stream_daily_activity_over_many_batches(spark, sf_small, tmp_path):
     files = sorted(glob.glob(os.path.join(landing, "part*", "*.parquet")))
     flat = str(tmp_path / "flat")
     os.makedirs(flat)
+    landed = int(time.time()) - 60  # files are read by their time, so copies of the same moment could come in any order
     for i, f in enumerate(files[:3]):
-        shutil.copy(f, os.path.join(flat, f"feed{i}.parquet"))
+        os.utime(shutil.copy(f, os.path.join(flat, f"feed{i}.parquet")), (landed + i, landed + i))
     root = str(tmp_path / "run")
     monitor, checkpoint, work = (os.path.join(root, name) for name in ("monitor", "_cp", "_work"))
     read = []
@@ -102,7 +104,7 @@ def test_stream_daily_activity_over_many_batches(spark, sf_small, tmp_path):
     late = os.path.join(flat, "feed3.parquet")
     for present in (False, True):
         if present:
-            shutil.copy(files[3], late)
+            os.utime(shutil.copy(files[3], late), (landed + 3, landed + 3))
         query = ticket_streams.stream_store_daily_activity(ticket_streams.feed_stream(spark, flat, max_files=1), monitor, checkpoint, work)
         query.awaitTermination()
         read.append(sum(p.numInputRows > 0 for p in query.recentProgress))
